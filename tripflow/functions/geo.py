@@ -1,9 +1,11 @@
 """Ellipsoidal distance and speed as column expressions.
 
 Distances are geodesic lengths on the WGS-84 ellipsoid by Vincenty's inverse
-solution (1975).  The iteration runs inside Spark as a higher-order
-``aggregate`` over a fixed sequence of steps, so no Python runs per row.  A
-step after convergence leaves the state unchanged.
+solution (1975), iterated until the longitude change is below 1e-12 and
+null when that takes more than 200 steps.  Everything runs as Spark
+expressions: the first steps as compiled projections, and the rare rows that
+have not converged by then in a higher-order ``aggregate`` loop.  No Python
+runs per row.
 
 The iteration is the costly part of a row, so trip-level views compute it
 once per distinct pair of positions (a set bounded by the stations, not by
@@ -40,6 +42,35 @@ def _lit(x: float) -> Column:
     return F.lit(float(x))
 
 
+def _finish(acc: Column) -> Column:
+    """Distance from the state of the last step; 0 for coincident points."""
+    one = _lit(1.0)
+    a2, b2 = WGS84_A**2, WGS84_B**2
+    u_sq = acc["cos2a"] * _lit((a2 - b2) / b2)
+    big_a = one + u_sq / _lit(16384.0) * (
+        _lit(4096.0) + u_sq * (_lit(-768.0) + u_sq * (_lit(320.0) - _lit(175.0) * u_sq))
+    )
+    big_b = u_sq / _lit(1024.0) * (
+        _lit(256.0) + u_sq * (_lit(-128.0) + u_sq * (_lit(74.0) - _lit(47.0) * u_sq))
+    )
+    sin_s, cos_s, cos2sm = acc["sin_s"], acc["cos_s"], acc["cos2sm"]
+    delta = big_b * sin_s * (
+        cos2sm
+        + big_b
+        / _lit(4.0)
+        * (
+            cos_s * (_lit(-1.0) + _lit(2.0) * cos2sm * cos2sm)
+            - big_b
+            / _lit(6.0)
+            * cos2sm
+            * (_lit(-3.0) + _lit(4.0) * sin_s * sin_s)
+            * (_lit(-3.0) + _lit(4.0) * cos2sm * cos2sm)
+        )
+    )
+    metres = _lit(WGS84_B) * big_a * (acc["sigma"] - delta)
+    return F.when(sin_s == 0, _lit(0.0)).otherwise(metres)
+
+
 def vincenty_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Metres between two points given in degrees; null if a coordinate is null
     or the iteration does not converge within ``MAX_STEPS`` steps."""
@@ -91,36 +122,96 @@ def vincenty_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
         return F.when(acc["done"], acc).otherwise(moved)
 
     def finish(acc: Column) -> Column:
-        a2, b2 = WGS84_A**2, WGS84_B**2
-        u_sq = acc["cos2a"] * _lit((a2 - b2) / b2)
-        big_a = one + u_sq / _lit(16384.0) * (
-            _lit(4096.0) + u_sq * (_lit(-768.0) + u_sq * (_lit(320.0) - _lit(175.0) * u_sq))
-        )
-        big_b = u_sq / _lit(1024.0) * (
-            _lit(256.0) + u_sq * (_lit(-128.0) + u_sq * (_lit(74.0) - _lit(47.0) * u_sq))
-        )
-        sin_s, cos_s, cos2sm = acc["sin_s"], acc["cos_s"], acc["cos2sm"]
-        delta = big_b * sin_s * (
-            cos2sm
-            + big_b
-            / _lit(4.0)
-            * (
-                cos_s * (_lit(-1.0) + _lit(2.0) * cos2sm * cos2sm)
-                - big_b
-                / _lit(6.0)
-                * cos2sm
-                * (_lit(-3.0) + _lit(4.0) * sin_s * sin_s)
-                * (_lit(-3.0) + _lit(4.0) * cos2sm * cos2sm)
-            )
-        )
-        metres = _lit(WGS84_B) * big_a * (acc["sigma"] - delta)
-        return F.when(~acc["done"], F.lit(None).cast("double")).when(sin_s == 0, _lit(0.0)).otherwise(metres)
+        return F.when(~acc["done"], F.lit(None).cast("double")).otherwise(_finish(acc))
 
     result = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), init, step, finish)
     any_null = lat1.isNull() | lon1.isNull() | lat2.isNull() | lon2.isNull()
     return F.when(~any_null, result)
 
 
+# Steps run as plain projections before the higher-order loop takes over.
+UNROLLED_STEPS = 8
+
+
+def with_vincenty(
+    df: DataFrame,
+    lat1: str,
+    lon1: str,
+    lat2: str,
+    lon2: str,
+    out: str = "distance_m",
+    unrolled: int = UNROLLED_STEPS,
+) -> DataFrame:
+    """Adds Vincenty's distance as ``out``, fast path first.
+
+    The first ``unrolled`` steps run as successive projections, which
+    whole-stage code generation compiles; city-scale distances converge in
+    three or four.  Only a row whose longitude still moves after them (near
+    antipodal points) is handed to the general loop of ``vincenty_distance``,
+    which is interpreted and so much slower per row.
+    """
+    f = _lit(WGS84_F)
+    one = _lit(1.0)
+    rad = math.pi / 180.0
+    p = "__vincenty_"
+    df = df.withColumns(
+        {
+            f"{p}l": (F.col(lon2) - F.col(lon1)) * _lit(rad),
+            f"{p}u1": F.atan((one - f) * F.tan(F.col(lat1) * _lit(rad))),
+            f"{p}u2": F.atan((one - f) * F.tan(F.col(lat2) * _lit(rad))),
+        }
+    )
+    df = df.withColumns(
+        {
+            f"{p}su1": F.sin(F.col(f"{p}u1")),
+            f"{p}cu1": F.cos(F.col(f"{p}u1")),
+            f"{p}su2": F.sin(F.col(f"{p}u2")),
+            f"{p}cu2": F.cos(F.col(f"{p}u2")),
+            f"{p}lam0": F.col(f"{p}l"),
+        }
+    )
+    su1, cu1, su2, cu2 = (F.col(f"{p}{n}") for n in ("su1", "cu1", "su2", "cu2"))
+    big_l = F.col(f"{p}l")
+    for k in range(unrolled):
+        lam = F.col(f"{p}lam{k}")
+        sin_l, cos_l = F.sin(lam), F.cos(lam)
+        df = df.withColumns(
+            {
+                f"{p}ss": F.sqrt(F.pow(cu2 * sin_l, 2) + F.pow(cu1 * su2 - su1 * cu2 * cos_l, 2)),
+                f"{p}cs": su1 * su2 + cu1 * cu2 * cos_l,
+                f"{p}sl": sin_l,
+            }
+        )
+        sin_s, cos_s = F.col(f"{p}ss"), F.col(f"{p}cs")
+        sin_a = F.when(sin_s == 0, _lit(0.0)).otherwise(cu1 * cu2 * F.col(f"{p}sl") / sin_s)
+        df = df.withColumns({f"{p}sigma": F.atan2(sin_s, cos_s), f"{p}c2a": one - sin_a * sin_a, f"{p}sa": sin_a})
+        cos2a = F.col(f"{p}c2a")
+        df = df.withColumn(
+            f"{p}c2sm", F.when(cos2a == 0, _lit(0.0)).otherwise(cos_s - _lit(2.0) * su1 * su2 / cos2a)
+        )
+        cos2sm, sigma = F.col(f"{p}c2sm"), F.col(f"{p}sigma")
+        c = f / _lit(16.0) * cos2a * (_lit(4.0) + f * (_lit(4.0) - _lit(3.0) * cos2a))
+        new_lam = big_l + (one - c) * f * F.col(f"{p}sa") * (
+            sigma + c * sin_s * (cos2sm + c * cos_s * (_lit(-1.0) + _lit(2.0) * cos2sm * cos2sm))
+        )
+        df = df.withColumn(f"{p}lam{k + 1}", new_lam)
+    last, before = F.col(f"{p}lam{unrolled}"), F.col(f"{p}lam{unrolled - 1}")
+    converged = (F.abs(last - before) < _lit(TOLERANCE)) | (F.col(f"{p}ss") == 0)
+    acc = F.struct(
+        F.col(f"{p}ss").alias("sin_s"),
+        F.col(f"{p}cs").alias("cos_s"),
+        F.col(f"{p}sigma").alias("sigma"),
+        F.col(f"{p}c2a").alias("cos2a"),
+        F.col(f"{p}c2sm").alias("cos2sm"),
+    )
+    fast = _finish(acc)
+    slow = vincenty_distance(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2))
+    any_null = F.col(lat1).isNull() | F.col(lon1).isNull() | F.col(lat2).isNull() | F.col(lon2).isNull()
+    distance = F.when(any_null, F.lit(None).cast("double")).when(converged, fast).otherwise(slow)
+    temp = [c for c in df.columns if c.startswith(p)]
+    return df.withColumn(out, distance).drop(*temp)
+
+
 def station_pair_distances(trips: DataFrame) -> DataFrame:
     """Distance for every distinct pair of start and end positions."""
     pairs = (
@@ -128,7 +219,7 @@ def station_pair_distances(trips: DataFrame) -> DataFrame:
         .dropna(subset=POSITION_COLUMNS)
         .distinct()
     )
-    return pairs.withColumn("distance_m", vincenty_distance(*[F.col(c) for c in POSITION_COLUMNS]))
+    return with_vincenty(pairs, *POSITION_COLUMNS)
 
 
 def with_distance(trips: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
