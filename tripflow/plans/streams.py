@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.plans.ingest import TEXT_TRIPS_CTE, TYPED_TRIPS_CTE
 from tripflow.plans.reports import table
 from tripflow.session import job_dir
 from tripflow.sinks.upsert import UpsertTable
@@ -201,3 +202,87 @@ def trip_statistics_stream(spark: SparkSession, folder: str) -> DataFrame:
         "avenue_min_duration",
         "avenue_stddev_pop_duration",
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+WINDOW_DESTINATION_COUNTS_SQL = TEXT_TRIPS_CTE + """
+SELECT time_bucket(INTERVAL 2 SECOND, arrival_ts) AS window_start,
+       time_bucket(INTERVAL 2 SECOND, arrival_ts) + INTERVAL 2 SECOND AS window_end,
+       end_station_name, count(*)::BIGINT AS trips
+FROM text_trips GROUP BY ALL"""
+
+WINDOW_MIDDLE_TRIP_SQL = TEXT_TRIPS_CTE + """
+, numbered AS (
+  SELECT *, time_bucket(INTERVAL 2 SECOND, arrival_ts) AS window_start,
+         row_number() OVER (PARTITION BY time_bucket(INTERVAL 2 SECOND, arrival_ts)
+                            ORDER BY arrival_ts, "partition", "offset") - 1 AS pos,
+         count(*) OVER (PARTITION BY time_bucket(INTERVAL 2 SECOND, arrival_ts)) AS n
+  FROM text_trips
+)
+SELECT window_start, window_start + INTERVAL 2 SECOND AS window_end, n::BIGINT AS n, "partition", "offset",
+       start_station_latitude, start_station_longitude, end_station_latitude, end_station_longitude, tripduration
+FROM numbered WHERE pos = n // 2"""
+
+_TOP3 = """
+, per_station AS (
+  SELECT time_bucket(INTERVAL {secs} SECOND, arrival_ts) AS window_start, end_station_name, count(*) AS n
+  FROM {source} {where} GROUP BY ALL
+), ranked AS (
+  SELECT window_start, end_station_name, n,
+         row_number() OVER (PARTITION BY window_start ORDER BY n DESC, end_station_name) AS r
+  FROM per_station WHERE end_station_name IS NOT NULL
+), windows AS (SELECT DISTINCT window_start FROM per_station)
+, top3 AS (
+  SELECT w.window_start,
+         coalesce(max(CASE WHEN r = 1 THEN end_station_name END), '') AS station_1,
+         coalesce(max(CASE WHEN r = 1 THEN n END), 0)::BIGINT AS trips_1,
+         coalesce(max(CASE WHEN r = 2 THEN end_station_name END), '') AS station_2,
+         coalesce(max(CASE WHEN r = 2 THEN n END), 0)::BIGINT AS trips_2,
+         coalesce(max(CASE WHEN r = 3 THEN end_station_name END), '') AS station_3,
+         coalesce(max(CASE WHEN r = 3 THEN n END), 0)::BIGINT AS trips_3
+  FROM windows w LEFT JOIN ranked k ON k.window_start = w.window_start
+  GROUP BY w.window_start
+)"""
+
+TOP_DESTINATIONS_STREAM_SQL = TEXT_TRIPS_CTE + _TOP3.format(secs=2, source="text_trips", where="") + """
+SELECT window_start, window_start + INTERVAL 2 SECOND AS window_end,
+       station_1, trips_1, station_2, trips_2, station_3, trips_3
+FROM top3"""
+
+AVENUE_DURATION_STATS_STREAM_SQL = TEXT_TRIPS_CTE + """
+SELECT time_bucket(INTERVAL 2 SECOND, arrival_ts) AS window_start,
+       time_bucket(INTERVAL 2 SECOND, arrival_ts) + INTERVAL 2 SECOND AS window_end,
+       'Avenue' AS end_station, max(tripduration) AS max_duration, min(tripduration) AS min_duration,
+       count(*)::BIGINT AS trips, stddev_pop(tripduration) AS stddev_pop_duration
+FROM text_trips WHERE contains(end_station_name, 'Avenue') AND tripduration IS NOT NULL
+GROUP BY ALL"""
+
+WINDOW_SUMMARY_STREAM_SQL = TYPED_TRIPS_CTE + """
+, counting AS (
+  SELECT * FROM typed_trips WHERE contains(end_station_name, 'Ave') AND tripduration IS NOT NULL
+)""" + _TOP3.format(secs=5, source="counting", where="") + """
+, stats AS (
+  SELECT time_bucket(INTERVAL 5 SECOND, arrival_ts) AS window_start,
+         min(tripduration) AS min_duration, max(tripduration) AS max_duration,
+         avg(tripduration) AS mean_duration, stddev_pop(tripduration) AS stddev_pop_duration
+  FROM counting GROUP BY ALL
+)
+SELECT s.window_start, s.window_start + INTERVAL 5 SECOND AS window_end,
+       min_duration, max_duration, mean_duration, stddev_pop_duration,
+       station_1, trips_1, station_2, trips_2, station_3, trips_3
+FROM stats s JOIN top3 t ON t.window_start = s.window_start"""
+
+PADDED_TOP_DESTINATION_WINDOWS_SQL = TEXT_TRIPS_CTE + _TOP3.format(secs=2, source="text_trips", where="") + """
+, span AS (
+  SELECT time_bucket(INTERVAL 2 SECOND, min("timestamp")) AS lo,
+         time_bucket(INTERVAL 2 SECOND, max("timestamp")) AS hi
+  FROM ride_text_messages
+), starts AS (
+  SELECT unnest(generate_series(lo, hi, INTERVAL 2 SECOND)) AS window_start FROM span
+)
+SELECT s.window_start, s.window_start + INTERVAL 2 SECOND AS window_end,
+       coalesce(station_1, '') AS station_1, coalesce(trips_1, 0)::BIGINT AS trips_1,
+       coalesce(station_2, '') AS station_2, coalesce(trips_2, 0)::BIGINT AS trips_2,
+       coalesce(station_3, '') AS station_3, coalesce(trips_3, 0)::BIGINT AS trips_3
+FROM starts s LEFT JOIN top3 t ON t.window_start = s.window_start"""

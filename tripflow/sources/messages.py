@@ -119,7 +119,7 @@ def reject_reason() -> Column:
         F.when(F.col("value").isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(text), F.lit("value is not UTF-8"))
         .when(
-            F.json_object_keys(text).isNull(),
+            F.json_object_keys(text).isNull() | ~text.rlike(r"\}\s*$"),
             F.when(F.try_parse_json(text).isNotNull(), F.lit("JSON value is not an object")).otherwise(
                 F.lit("value is not valid JSON")
             ),
