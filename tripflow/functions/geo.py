@@ -2,10 +2,12 @@
 
 Distances are geodesic lengths on the WGS-84 ellipsoid by Vincenty's inverse
 solution (1975), iterated until the longitude change is below 1e-12 and
-null when that takes more than 200 steps.  Everything runs as Spark
-expressions: the first steps as compiled projections, and the rare rows that
-have not converged by then in a higher-order ``aggregate`` loop.  No Python
-runs per row.
+null when that takes more than 200 steps.
+
+Two forms compute the same value.  ``vincenty_distance`` is a pure Spark
+expression: the loop is a higher-order ``aggregate``, which Spark interprets
+rather than compiles.  ``vincenty_metres`` is an Arrow-batched pandas UDF that
+iterates whole batches with numpy, several times faster; the jobs use it.
 
 The iteration is the costly part of a row, so trip-level views compute it
 once per distinct pair of positions (a set bounded by the stations, not by
@@ -16,8 +18,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.operators.joins import join_bounded
 
@@ -129,87 +134,63 @@ def vincenty_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     return F.when(~any_null, result)
 
 
-# Steps run as plain projections before the higher-order loop takes over.
-UNROLLED_STEPS = 8
-
-
-def with_vincenty(
-    df: DataFrame,
-    lat1: str,
-    lon1: str,
-    lat2: str,
-    lon2: str,
-    out: str = "distance_m",
-    unrolled: int = UNROLLED_STEPS,
-) -> DataFrame:
-    """Adds Vincenty's distance as ``out``, fast path first.
-
-    The first ``unrolled`` steps run as successive projections, which
-    whole-stage code generation compiles; city-scale distances converge in
-    three or four.  Only a row whose longitude still moves after them (near
-    antipodal points) is handed to the general loop of ``vincenty_distance``,
-    which is interpreted and so much slower per row.
-    """
-    f = _lit(WGS84_F)
-    one = _lit(1.0)
-    rad = math.pi / 180.0
-    p = "__vincenty_"
-    df = df.withColumns(
-        {
-            f"{p}l": (F.col(lon2) - F.col(lon1)) * _lit(rad),
-            f"{p}u1": F.atan((one - f) * F.tan(F.col(lat1) * _lit(rad))),
-            f"{p}u2": F.atan((one - f) * F.tan(F.col(lat2) * _lit(rad))),
-        }
-    )
-    df = df.withColumns(
-        {
-            f"{p}su1": F.sin(F.col(f"{p}u1")),
-            f"{p}cu1": F.cos(F.col(f"{p}u1")),
-            f"{p}su2": F.sin(F.col(f"{p}u2")),
-            f"{p}cu2": F.cos(F.col(f"{p}u2")),
-            f"{p}lam0": F.col(f"{p}l"),
-        }
-    )
-    su1, cu1, su2, cu2 = (F.col(f"{p}{n}") for n in ("su1", "cu1", "su2", "cu2"))
-    big_l = F.col(f"{p}l")
-    for k in range(unrolled):
-        lam = F.col(f"{p}lam{k}")
-        sin_l, cos_l = F.sin(lam), F.cos(lam)
-        df = df.withColumns(
-            {
-                f"{p}ss": F.sqrt(F.pow(cu2 * sin_l, 2) + F.pow(cu1 * su2 - su1 * cu2 * cos_l, 2)),
-                f"{p}cs": su1 * su2 + cu1 * cu2 * cos_l,
-                f"{p}sl": sin_l,
-            }
-        )
-        sin_s, cos_s = F.col(f"{p}ss"), F.col(f"{p}cs")
-        sin_a = F.when(sin_s == 0, _lit(0.0)).otherwise(cu1 * cu2 * F.col(f"{p}sl") / sin_s)
-        df = df.withColumns({f"{p}sigma": F.atan2(sin_s, cos_s), f"{p}c2a": one - sin_a * sin_a, f"{p}sa": sin_a})
-        cos2a = F.col(f"{p}c2a")
-        df = df.withColumn(
-            f"{p}c2sm", F.when(cos2a == 0, _lit(0.0)).otherwise(cos_s - _lit(2.0) * su1 * su2 / cos2a)
+def _solve(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Vincenty's inverse solution over arrays; NaN where it does not converge."""
+    rad = np.pi / 180.0
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    big_l = (lon2 - lon1) * rad
+    u1 = np.arctan((1 - f) * np.tan(lat1 * rad))
+    u2 = np.arctan((1 - f) * np.tan(lat2 * rad))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    n = len(big_l)
+    lam = big_l.copy()
+    done = np.zeros(n, dtype=bool)
+    sin_s, cos_s, sigma = np.zeros(n), np.ones(n), np.zeros(n)
+    cos2a, cos2sm = np.zeros(n), np.zeros(n)
+    with np.errstate(all="ignore"):
+        for _ in range(MAX_STEPS):
+            live = np.flatnonzero(~done)
+            if live.size == 0:
+                break
+            sl, cl = np.sin(lam[live]), np.cos(lam[live])
+            s = np.sqrt((cu2[live] * sl) ** 2 + (cu1[live] * su2[live] - su1[live] * cu2[live] * cl) ** 2)
+            c = su1[live] * su2[live] + cu1[live] * cu2[live] * cl
+            g = np.arctan2(s, c)
+            sa = np.where(s == 0, 0.0, cu1[live] * cu2[live] * sl / s)
+            ca = 1 - sa * sa
+            cm = np.where(ca == 0, 0.0, c - 2 * su1[live] * su2[live] / ca)
+            k = f / 16 * ca * (4 + f * (4 - 3 * ca))
+            new = big_l[live] + (1 - k) * f * sa * (g + k * s * (cm + k * c * (-1 + 2 * cm * cm)))
+            converged = (np.abs(new - lam[live]) < TOLERANCE) | (s == 0)
+            sin_s[live], cos_s[live], sigma[live] = s, c, g
+            cos2a[live], cos2sm[live], lam[live] = ca, cm, new
+            done[live[converged]] = True
+        u_sq = cos2a * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        delta = big_b * sin_s * (
+            cos2sm
+            + big_b
+            / 4
+            * (cos_s * (-1 + 2 * cos2sm * cos2sm) - big_b / 6 * cos2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos2sm * cos2sm))
         )
-        cos2sm, sigma = F.col(f"{p}c2sm"), F.col(f"{p}sigma")
-        c = f / _lit(16.0) * cos2a * (_lit(4.0) + f * (_lit(4.0) - _lit(3.0) * cos2a))
-        new_lam = big_l + (one - c) * f * F.col(f"{p}sa") * (
-            sigma + c * sin_s * (cos2sm + c * cos_s * (_lit(-1.0) + _lit(2.0) * cos2sm * cos2sm))
+        metres = np.where(sin_s == 0, 0.0, b * big_a * (sigma - delta))
+    return np.where(done, metres, np.nan)
+
+
+@F.pandas_udf(T.DoubleType())
+def vincenty_metres(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    """Vectorised Vincenty distance per Arrow batch; null where a coordinate is
+    null or the iteration does not converge."""
+    out = pd.Series(
+        _solve(
+            lat1.to_numpy(dtype=float, na_value=np.nan),
+            lon1.to_numpy(dtype=float, na_value=np.nan),
+            lat2.to_numpy(dtype=float, na_value=np.nan),
+            lon2.to_numpy(dtype=float, na_value=np.nan),
         )
-        df = df.withColumn(f"{p}lam{k + 1}", new_lam)
-    last, before = F.col(f"{p}lam{unrolled}"), F.col(f"{p}lam{unrolled - 1}")
-    converged = (F.abs(last - before) < _lit(TOLERANCE)) | (F.col(f"{p}ss") == 0)
-    acc = F.struct(
-        F.col(f"{p}ss").alias("sin_s"),
-        F.col(f"{p}cs").alias("cos_s"),
-        F.col(f"{p}sigma").alias("sigma"),
-        F.col(f"{p}c2a").alias("cos2a"),
-        F.col(f"{p}c2sm").alias("cos2sm"),
     )
-    fast = _finish(acc)
-    slow = vincenty_distance(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2))
-    any_null = F.col(lat1).isNull() | F.col(lon1).isNull() | F.col(lat2).isNull() | F.col(lon2).isNull()
-    distance = F.when(any_null, F.lit(None).cast("double")).when(converged, fast).otherwise(slow)
-    temp = [c for c in df.columns if c.startswith(p)]
-    return df.withColumn(out, distance).drop(*temp)
+    return out.where(out.notna(), None)
 
 
 def station_pair_distances(trips: DataFrame) -> DataFrame:
@@ -219,7 +200,7 @@ def station_pair_distances(trips: DataFrame) -> DataFrame:
         .dropna(subset=POSITION_COLUMNS)
         .distinct()
     )
-    return with_vincenty(pairs, *POSITION_COLUMNS)
+    return pairs.withColumn("distance_m", vincenty_metres(*[F.col(c) for c in POSITION_COLUMNS]))
 
 
 def with_distance(trips: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:

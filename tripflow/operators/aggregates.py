@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.filters import destination_contains
 
-_DURATION = F.col("tripduration")
+def _duration():
+    return F.col("tripduration")
 
 
 def route_variability(trips: DataFrame) -> DataFrame:
     """Trips and sample deviation of duration per directed pair of station names."""
     return trips.groupBy("start_station_name", "end_station_name").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.stddev_samp(_DURATION).alias("stddev_samp_duration"),
+        F.stddev_samp(_duration()).alias("stddev_samp_duration"),
     )
 
 
@@ -29,7 +30,7 @@ def usertype_duration(trips: DataFrame) -> DataFrame:
     """Trips, mean duration and mean minutes per rider type."""
     return (
         trips.groupBy("usertype")
-        .agg(F.count(F.lit(1)).alias("trips"), F.avg(_DURATION).alias("mean_duration"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg(_duration()).alias("mean_duration"))
         .withColumn("mean_minutes", F.col("mean_duration") / F.lit(60.0))
     )
 
@@ -37,7 +38,7 @@ def usertype_duration(trips: DataFrame) -> DataFrame:
 def cohort_stats(trips: DataFrame) -> DataFrame:
     """Trips and mean duration per birth year."""
     return trips.groupBy("birth_year").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg(_DURATION).alias("mean_duration")
+        F.count(F.lit(1)).alias("trips"), F.avg(_duration()).alias("mean_duration")
     )
 
 
@@ -46,7 +47,7 @@ def destination_stats(trips: DataFrame) -> DataFrame:
     return trips.groupBy("end_station_name").agg(
         F.count("bikeid").alias("bikes_counted"),
         F.count(F.lit(1)).alias("trips"),
-        F.avg(_DURATION).alias("mean_duration"),
+        F.avg(_duration()).alias("mean_duration"),
     )
 
 
@@ -54,19 +55,19 @@ def bike_usage(trips: DataFrame) -> DataFrame:
     """Trips, longest, shortest and total (64-bit) duration per bike and gender."""
     return trips.groupBy("bikeid", "gender").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.max(_DURATION).alias("max_duration"),
-        F.min(_DURATION).alias("min_duration"),
-        F.sum(_DURATION.cast("bigint")).alias("total_duration"),
+        F.max(_duration()).alias("max_duration"),
+        F.min(_duration()).alias("min_duration"),
+        F.sum(_duration().cast("bigint")).alias("total_duration"),
     )
 
 
 def duration_stats(trips: DataFrame, by: Sequence = ()) -> DataFrame:
     """Count, max, min and population deviation of duration over non-null durations."""
-    return trips.filter(_DURATION.isNotNull()).groupBy(*by).agg(
+    return trips.filter(_duration().isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.max(_DURATION).alias("max_duration"),
-        F.min(_DURATION).alias("min_duration"),
-        F.stddev_pop(_DURATION).alias("stddev_pop_duration"),
+        F.max(_duration()).alias("max_duration"),
+        F.min(_duration()).alias("min_duration"),
+        F.stddev_pop(_duration()).alias("stddev_pop_duration"),
     )
 
 
@@ -77,12 +78,12 @@ def duration_stats_containing(trips: DataFrame, contains: str = "Avenue") -> Dat
     zero trips.
     """
     return (
-        trips.filter(destination_contains(contains) & _DURATION.isNotNull())
+        trips.filter(destination_contains(contains) & _duration().isNotNull())
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.max(_DURATION).alias("max_duration"),
-            F.min(_DURATION).alias("min_duration"),
-            F.stddev_pop(_DURATION).alias("stddev_pop_duration"),
+            F.max(_duration()).alias("max_duration"),
+            F.min(_duration()).alias("min_duration"),
+            F.stddev_pop(_duration()).alias("stddev_pop_duration"),
         )
         .select(
             F.lit(contains).alias("contains"),
@@ -103,14 +104,14 @@ def duration_summary(trips: DataFrame, contains: str = "Ave") -> DataFrame:
     the total unambiguously.
     """
     return (
-        trips.filter(destination_contains(contains) & _DURATION.isNotNull())
+        trips.filter(destination_contains(contains) & _duration().isNotNull())
         .rollup("end_station_name")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.min(_DURATION).alias("min_duration"),
-            F.max(_DURATION).alias("max_duration"),
-            F.avg(_DURATION).alias("mean_duration"),
-            F.stddev_pop(_DURATION).alias("stddev_pop_duration"),
+            F.min(_duration()).alias("min_duration"),
+            F.max(_duration()).alias("max_duration"),
+            F.avg(_duration()).alias("mean_duration"),
+            F.stddev_pop(_duration()).alias("stddev_pop_duration"),
         )
     )
 
@@ -125,7 +126,7 @@ def cohort_speed(view: DataFrame) -> DataFrame:
     return view.groupBy("birth_year").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("speed_mps").alias("mean_speed_mps"),
-        F.avg(_DURATION).alias("mean_duration"),
+        F.avg(_duration()).alias("mean_duration"),
     )
 
 
@@ -133,8 +134,8 @@ def usertype_distance(view: DataFrame) -> DataFrame:
     """Trips, longest and shortest duration and total distance per rider type."""
     return view.groupBy("usertype").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.max(_DURATION).alias("max_duration"),
-        F.min(_DURATION).alias("min_duration"),
+        F.max(_duration()).alias("max_duration"),
+        F.min(_duration()).alias("min_duration"),
         F.sum("distance_m").alias("total_distance_m"),
     )
 

@@ -21,7 +21,10 @@ from tripflow.operators.filters import destination_contains
 from tripflow.operators.ranking import pair_columns
 
 TIME_COL = "arrival_ts"
-_DURATION = F.col("tripduration")
+
+
+def _duration():
+    return F.col("tripduration")
 
 
 def window_of(every: str, time_col: str = TIME_COL) -> Column:
@@ -53,13 +56,13 @@ def windowed_duration_stats(
     trips whose end station contains ``contains``; no row for a window
     without such a trip."""
     return (
-        trips.filter(destination_contains(contains) & _DURATION.isNotNull())
+        trips.filter(destination_contains(contains) & _duration().isNotNull())
         .groupBy(window_of(every, time_col))
         .agg(
-            F.max(_DURATION).alias("max_duration"),
-            F.min(_DURATION).alias("min_duration"),
+            F.max(_duration()).alias("max_duration"),
+            F.min(_duration()).alias("min_duration"),
             F.count(F.lit(1)).alias("trips"),
-            F.stddev_pop(_DURATION).alias("stddev_pop_duration"),
+            F.stddev_pop(_duration()).alias("stddev_pop_duration"),
         )
         .select(
             *_bounds(),
@@ -118,15 +121,15 @@ def windowed_summary(
     ``var = sum(n_i * (var_i + (mean_i - mean)^2)) / sum(n_i)``.
     """
     per_station = (
-        trips.filter(destination_contains(contains) & _DURATION.isNotNull())
+        trips.filter(destination_contains(contains) & _duration().isNotNull())
         .groupBy(window_of(every, time_col), "end_station_name")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(_DURATION.cast("bigint")).alias("s"),
-            F.min(_DURATION).alias("mn"),
-            F.max(_DURATION).alias("mx"),
-            F.avg(_DURATION).alias("mean"),
-            F.var_pop(_DURATION).alias("var"),
+            F.sum(_duration().cast("bigint")).alias("s"),
+            F.min(_duration()).alias("mn"),
+            F.max(_duration()).alias("mx"),
+            F.avg(_duration()).alias("mean"),
+            F.var_pop(_duration()).alias("var"),
         )
     )
     per_window = per_station.groupBy("window").agg(
@@ -165,12 +168,12 @@ def trip_statistics(
     matches = destination_contains(contains)
     per_station = trips.groupBy(window_of(every, time_col), "end_station_name").agg(
         F.count(F.lit(1)).alias("n_all"),
-        F.count(_DURATION).alias("n"),
-        F.sum(_DURATION.cast("bigint")).alias("s"),
-        F.min(_DURATION).alias("mn"),
-        F.max(_DURATION).alias("mx"),
-        F.avg(_DURATION).alias("mean"),
-        F.var_pop(_DURATION).alias("var"),
+        F.count(_duration()).alias("n"),
+        F.sum(_duration().cast("bigint")).alias("s"),
+        F.min(_duration()).alias("mn"),
+        F.max(_duration()).alias("mx"),
+        F.avg(_duration()).alias("mean"),
+        F.var_pop(_duration()).alias("var"),
     )
     hit = F.coalesce(matches, F.lit(False)) & (F.col("n") > 0)
     per_window = per_station.groupBy("window").agg(
