@@ -124,3 +124,32 @@ def test_window_with_one_long_trip_is_padded(golden):
     row = win.windowed_summary(only, "Ave", 3, "5 seconds").first()
     assert (row.min_duration, row.max_duration, row.stddev_pop_duration) == (60000, 60000, 0.0)
     assert (row.station_2, row.trips_2, row.station_3, row.trips_3) == ("", 0, "", 0)
+
+
+def test_report_sections_match_the_separate_rankings(spark, data_root):
+    import os
+
+    from tripflow.operators.report import report_lines
+    from tripflow.plans import reports
+
+    path = os.path.join(data_root, "sf0.01")
+    kept = reports.filtered(spark, path)
+    lines = report_lines(kept).collect()
+    by_section = {}
+    for r in lines:
+        by_section.setdefault(r.section, []).append(r)
+    for rows in by_section.values():
+        assert [r.position for r in sorted(rows, key=lambda r: r.position)] == list(range(1, len(rows) + 1))
+        assert all(r.subject in r.line for r in rows if r.subject)
+    route = ranking.steadiest_routes(kept, 1, 2).first()
+    s1 = by_section[1][0]
+    assert s1.subject == f"{route.start_station_name}-{route.end_station_name}"
+    assert (s1.trips, s1.seconds) == (route.trips, pytest.approx(route.stddev_samp_duration))
+    slow = sorted(ranking.slow_usertypes(kept, 600).collect(), key=lambda r: (r.usertype is None, r.usertype))
+    assert [(r.subject, r.trips) for r in sorted(by_section[2], key=lambda r: r.position)] == [(r.usertype, r.trips) for r in slow]
+    cohorts = ranking.rank_cohorts(kept).collect()
+    assert [(int(r.subject), r.trips) for r in sorted(by_section[3], key=lambda r: r.position)] == [(r.birth_year, r.trips) for r in sorted(cohorts, key=lambda r: r.rank)]
+    stations = ranking.rank_destinations(kept).collect()
+    assert [(r.subject, r.trips) for r in sorted(by_section[4], key=lambda r: r.position)] == [(r.end_station_name, r.bikes_counted) for r in sorted(stations, key=lambda r: r.rank)]
+    bike = ranking.top_bikes(kept, 2, 1).first()
+    assert (int(by_section[5][0].subject), by_section[5][0].trips, by_section[5][0].seconds) == (bike.bikeid, bike.trips, float(bike.total_duration))

@@ -30,10 +30,9 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return numbered(df.orderBy(*order).limit(int(k)), order)
 
 
-def steadiest_routes(trips: DataFrame, k: int = 1, min_trips: int = 2) -> DataFrame:
-    """Routes with the lowest sample deviation of duration among those with at
-    least ``min_trips`` trips and a deviation."""
-    candidates = agg.route_variability(trips).filter(
+def steadiest_routes_from(spread: DataFrame, k: int = 1, min_trips: int = 2) -> DataFrame:
+    """Top ``k`` routes of a route-deviation table (``route_variability``)."""
+    candidates = spread.filter(
         (F.col("trips") >= F.lit(int(min_trips))) & F.col("stddev_samp_duration").isNotNull()
     )
     order = [
@@ -41,39 +40,62 @@ def steadiest_routes(trips: DataFrame, k: int = 1, min_trips: int = 2) -> DataFr
         F.col("start_station_name").asc_nulls_last(),
         F.col("end_station_name").asc_nulls_last(),
     ]
-    return top_k(candidates, order, k)
+    return top_k(candidates, order, k).select(
+        "rank", "start_station_name", "end_station_name", "trips", "stddev_samp_duration"
+    )
+
+
+def steadiest_routes(trips: DataFrame, k: int = 1, min_trips: int = 2) -> DataFrame:
+    """Routes with the lowest sample deviation of duration among those with at
+    least ``min_trips`` trips and a deviation."""
+    return steadiest_routes_from(agg.route_variability(trips), k, min_trips)
+
+
+def slow_usertypes_from(usertypes: DataFrame, seconds: float = 600) -> DataFrame:
+    """Rows of a per-rider-type table (``usertype_duration``) above ``seconds``."""
+    return flt.filter_mean_above(usertypes, seconds).select("usertype", "trips", "mean_duration", "mean_minutes")
 
 
 def slow_usertypes(trips: DataFrame, seconds: float = 600) -> DataFrame:
     """Rider types whose mean duration is strictly above ``seconds``."""
-    return flt.filter_mean_above(agg.usertype_duration(trips), seconds)
+    return slow_usertypes_from(agg.usertype_duration(trips), seconds)
 
 
-def rank_cohorts(trips: DataFrame, prefix: str = "199", as_of_year: int = 2013) -> DataFrame:
-    """Birth-year cohorts of one decade by mean duration, longest first, with age."""
-    cohorts = flt.filter_birth_prefix(agg.cohort_stats(trips), prefix).withColumn(
+def rank_cohorts_from(cohorts: DataFrame, prefix: str = "199", as_of_year: int = 2013) -> DataFrame:
+    """Ranks a per-birth-year table (``cohort_stats``) within one decade."""
+    decade = flt.filter_birth_prefix(cohorts, prefix).withColumn(
         "age", F.lit(int(as_of_year)) - F.col("birth_year")
     )
     order = [F.col("mean_duration").desc_nulls_last(), F.col("birth_year").asc()]
-    return numbered(cohorts, order).select("rank", "birth_year", "age", "trips", "mean_duration")
+    return numbered(decade, order).select("rank", "birth_year", "age", "trips", "mean_duration")
 
 
-def rank_destinations(trips: DataFrame, pattern: str = "%Avenue%") -> DataFrame:
-    """End stations matching a ``LIKE`` pattern by mean duration, shortest first."""
-    stations = flt.filter_destination_like(agg.destination_stats(trips), pattern)
+def rank_cohorts(trips: DataFrame, prefix: str = "199", as_of_year: int = 2013) -> DataFrame:
+    """Birth-year cohorts of one decade by mean duration, longest first, with age."""
+    return rank_cohorts_from(agg.cohort_stats(trips), prefix, as_of_year)
+
+
+def rank_destinations_from(stations: DataFrame, pattern: str = "%Avenue%") -> DataFrame:
+    """Ranks a per-end-station table (``destination_stats``) matching a pattern."""
+    matching = flt.filter_destination_like(stations, pattern)
     order = [F.col("mean_duration").asc_nulls_last(), F.col("end_station_name").asc()]
-    return numbered(stations, order).select(
+    return numbered(matching, order).select(
         "rank", "end_station_name", "bikes_counted", "trips", "mean_duration"
     )
 
 
-def top_bikes(trips: DataFrame, gender: int = 2, k: int = 1) -> DataFrame:
-    """Bikes with the longest single trip by riders of a gender, with total time."""
-    usage = flt.filter_gender(agg.bike_usage(trips), gender).filter(
+def rank_destinations(trips: DataFrame, pattern: str = "%Avenue%") -> DataFrame:
+    """End stations matching a ``LIKE`` pattern by mean duration, shortest first."""
+    return rank_destinations_from(agg.destination_stats(trips), pattern)
+
+
+def top_bikes_from(usage: DataFrame, gender: int = 2, k: int = 1) -> DataFrame:
+    """Top ``k`` bikes of a per-bike-and-gender table (``bike_usage``)."""
+    candidates = flt.filter_gender(usage, gender).filter(
         F.col("bikeid").isNotNull() & F.col("max_duration").isNotNull()
     )
     order = [F.col("max_duration").desc(), F.col("bikeid").asc()]
-    return top_k(usage, order, k).select(
+    return top_k(candidates, order, k).select(
         "rank",
         "bikeid",
         "trips",
@@ -83,6 +105,11 @@ def top_bikes(trips: DataFrame, gender: int = 2, k: int = 1) -> DataFrame:
     )
 
 
+def top_bikes(trips: DataFrame, gender: int = 2, k: int = 1) -> DataFrame:
+    """Bikes with the longest single trip by riders of a gender, with total time."""
+    return top_bikes_from(agg.bike_usage(trips), gender, k)
+
+
 def top_destinations(trips: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent non-null end stations, ties by name."""
     counts = agg.destination_counts(trips).filter(F.col("end_station_name").isNotNull())

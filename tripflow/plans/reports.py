@@ -14,7 +14,7 @@ from tripflow.functions.columns import with_locations
 from tripflow.operators import aggregates as agg
 from tripflow.operators import filters as flt
 from tripflow.operators import ranking
-from tripflow.operators.report import report_lines
+from tripflow.operators.report import report_aggregates, report_lines
 from tripflow.session import job_dir
 from tripflow.sinks.files import write_report
 from tripflow.sources.tables import (
@@ -106,10 +106,22 @@ def top_female_bikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds the five-section report, overwrites its text folder, returns its rows."""
-    lines = report_lines(filtered(spark, folder))
-    write_report(lines, job_dir(spark, "trip_report", folder))
-    return lines
+    """Builds the five-section report and returns its rows.
+
+    The trips are scanned once: the aggregates of all five sections (a table
+    bounded by the stations, bikes and cohorts) are written as a table in the
+    job folder, and the sections are ranked from there.  The rows are
+    stored as a table; the text report (one line per row, section then position
+    order) is written from that table, overwriting the previous report.
+    """
+    base = job_dir(spark, "trip_report", folder)
+    trips_kept = filtered(spark, folder)
+    report_aggregates(trips_kept).write.mode("overwrite").parquet(f"{base}/aggregates")
+    shared = spark.read.parquet(f"{base}/aggregates")
+    report_lines(trips_kept, aggregates=shared).write.mode("overwrite").parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    write_report(rows, f"{base}/text")
+    return rows
 
 
 def avenue_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
