@@ -79,9 +79,14 @@ def normalise_header_name(name: Column) -> Column:
     return F.when(snake == F.lit("birthyear"), F.lit("birth_year")).otherwise(snake)
 
 
-def _field_array(text: Column) -> Column:
-    parsed = F.from_csv(text, _FIELDS, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _with_fields(df: DataFrame, *keep: str) -> DataFrame:
+    """Splits each line once into a struct, then lays its fields out as an array.
+
+    The parse is its own projection, so the per-field reads below it reuse one
+    parsed struct instead of parsing the line once per field.
+    """
+    parsed = df.select(*keep, F.from_csv(_text(), _FIELDS, CSV_OPTIONS).alias("_parsed"))
+    return parsed.select(*keep, F.array(*[F.col(f"_parsed.f{i}") for i in range(MAX_FIELDS)]).alias("fields"))
 
 
 def named_rows(lines: DataFrame) -> DataFrame:
@@ -92,13 +97,10 @@ def named_rows(lines: DataFrame) -> DataFrame:
     on ``file_name``, broadcast when the counted number of headed files is
     small and shuffled otherwise.
     """
-    headers = lines.filter(is_header_line()).select(
-        "file_name",
-        F.transform(_field_array(_text()), normalise_header_name).alias("names"),
-    )
-    data = lines.filter((F.col("line_no") > F.lit(1)) & ~_is_blank(_text())).select(
-        "file_name", "line_no", _field_array(_text()).alias("fields")
+    headers = _with_fields(lines.filter(is_header_line()), "file_name").select(
+        "file_name", F.transform(F.col("fields"), normalise_header_name).alias("names")
     )
+    data = _with_fields(lines.filter((F.col("line_no") > F.lit(1)) & ~_is_blank(_text())), "file_name", "line_no")
     joined = join_bounded(data, headers, ["file_name"], "inner", MAX_BROADCAST_FILES)
     values = [
         F.get(F.col("fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - F.lit(1)).alias(c)

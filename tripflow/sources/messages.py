@@ -136,18 +136,16 @@ def _meta() -> list[Column]:
     ]
 
 
-def text_fields() -> list[Column]:
-    """Canonical trip columns from a text-topic message value."""
-    parsed = F.from_json(_value_text(), _TEXT_JSON, _JSON_OPTIONS)
+def text_fields(parsed: Column) -> list[Column]:
+    """Canonical trip columns (still text) from a parsed text-topic value."""
     out = []
     for spaced, canonical in SPACED_TO_CANONICAL.items():
         out.append(parsed[spaced].alias(canonical))
     return out
 
 
-def typed_fields() -> list[Column]:
-    """Canonical trip columns from a typed-topic message value."""
-    parsed = F.from_json(_value_text(), _TYPED_JSON, _JSON_OPTIONS)
+def typed_fields(parsed: Column) -> list[Column]:
+    """Canonical trip columns from a parsed typed-topic value."""
     out = []
     for c in TRIP_COLUMNS:
         v = parsed[c]
@@ -163,10 +161,6 @@ def typed_fields() -> list[Column]:
     return out
 
 
-def with_reject_reason(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("reject_reason", reject_reason())
-
-
 def decode_text_messages(messages: DataFrame) -> DataFrame:
     """Text-topic messages that are JSON objects, as canonical trips.
 
@@ -174,7 +168,8 @@ def decode_text_messages(messages: DataFrame) -> DataFrame:
     are ignored; a missing key or a value that does not convert gives null.
     """
     good = messages.filter(reject_reason().isNull())
-    raw = good.select(*_meta(), *text_fields())
+    parsed = good.select(*_meta(), F.from_json(_value_text(), _TEXT_JSON, _JSON_OPTIONS).alias("_parsed"))
+    raw = parsed.select(*_meta_names(), *text_fields(F.col("_parsed")))
     names = {c: c for c in TRIP_COLUMNS}
     return raw.select(*_meta_names(), *from_text_fields(raw, names))
 
@@ -190,7 +185,8 @@ def decode_typed_messages(messages: DataFrame) -> DataFrame:
     only with a whole number in range), birth year -1 means unknown.
     """
     good = messages.filter(reject_reason().isNull())
-    return good.select(*_meta(), *typed_fields())
+    parsed = good.select(*_meta(), F.from_json(_value_text(), _TYPED_JSON, _JSON_OPTIONS).alias("_parsed"))
+    return parsed.select(*_meta_names(), *typed_fields(F.col("_parsed")))
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
