@@ -17,9 +17,11 @@ the trips) and join the result back.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,6 +180,11 @@ def _solve(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarra
     return np.where(done, metres, np.nan)
 
 
+# Ship the solver's code with each task (pickled by value), so executors need
+# no installed copy of this package to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.DoubleType())
 def vincenty_metres(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
     """Vectorised Vincenty distance per Arrow batch; null where a coordinate is

@@ -216,10 +216,11 @@ def middle_trip(trips: DataFrame, every: str = "2 seconds", time_col: str = TIME
     within its task and spills when a window is large.
     """
     win = trips.withColumn("window", window_of(every, time_col))
-    by_window = Window.partitionBy("window")
-    ordered = by_window.orderBy(F.col(time_col), F.col("partition"), F.col("offset"))
+    ordered = Window.partitionBy("window").orderBy(F.col(time_col), F.col("partition"), F.col("offset"))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both window functions share one partitioning and order, so Spark sorts once.
     picked = (
-        win.withColumn("n", F.count(F.lit(1)).over(by_window))
+        win.withColumn("n", F.count(F.lit(1)).over(whole))
         .withColumn("pos", F.row_number().over(ordered) - F.lit(1))
         .filter(F.col("pos") == F.floor(F.col("n") / F.lit(2)))
     )
