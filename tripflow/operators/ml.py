@@ -40,7 +40,7 @@ def assemble_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def label_index(features: DataFrame) -> DataFrame:
+def index_labels(features: DataFrame) -> DataFrame:
     """Rider types numbered by descending frequency, ties by text ascending.
 
     The ranking numbers the distinct rider types, a handful of rows.
@@ -67,6 +67,39 @@ def hash_split(df: DataFrame, keys: Sequence[str], seed: int = SEED, train_share
     )
 
 
+def split_trips(
+    df: DataFrame, keys: Sequence[str], weights: tuple[float, float] = (0.8, 0.2), seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test shares by the seeded hash of ``keys`` (see ``hash_split``)."""
+    share = weights[0] / (weights[0] + weights[1])
+    marked = hash_split(df, keys, seed, share)
+    train = marked.filter(F.col("split") == "train").drop("split")
+    test = marked.filter(F.col("split") == "test").drop("split")
+    return train, test
+
+
+def windowed_scoring(trips: DataFrame, model: PipelineModel, every: str = "2 seconds", time_col: str = "arrival_ts") -> DataFrame:
+    """Per window: trips scored (usable coordinates), predicted correctly, and
+    their ratio; windows with no scorable trip give no row.  Works on a table
+    and on a stream."""
+    scored = score_trips(trips, model)
+    return (
+        scored.groupBy(F.window(F.col(time_col), every).alias("window"))
+        .agg(
+            F.count("prediction").alias("scored"),
+            F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
+        )
+        .filter(F.col("scored") > 0)
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "scored",
+            "correct",
+            F.try_divide(F.col("correct"), F.col("scored")).cast("double").alias("accuracy"),
+        )
+    )
+
+
 def two_main_types(rows: DataFrame) -> DataFrame:
     """Keeps rows of the two most frequent rider types (ties by text).
 
@@ -120,7 +153,7 @@ def train_classifier(train: DataFrame) -> PipelineModel:
     return model
 
 
-def score(df: DataFrame, model: PipelineModel) -> DataFrame:
+def score_trips(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Adds ``label``, ``prediction`` and ``probability`` (of class 1.0).
 
     Rows without usable coordinates keep null scores; their label is still set.
@@ -136,7 +169,7 @@ def score(df: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def evaluate(scored: DataFrame) -> dict[str, float]:
+def evaluate_classifier(scored: DataFrame) -> dict[str, float]:
     """Area under ROC of hard 0/1 predictions and of the model's scores."""
     hard = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label")
     soft = BinaryClassificationEvaluator(rawPredictionCol="raw_score", labelCol="label")

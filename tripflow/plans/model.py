@@ -7,7 +7,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import aggregates as agg
 from tripflow.operators import ml
 from tripflow.plans.ingest import csv_lines_table, rides_from_text_messages
 from tripflow.plans.reports import table, trips
@@ -25,7 +24,7 @@ def rider_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rider_type_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return ml.label_index(rider_features(spark, folder))
+    return ml.index_labels(rider_features(spark, folder))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +48,7 @@ def rider_type_training(spark: SparkSession, folder: str) -> DataFrame:
     """Trains, evaluates on the hold-out share, saves the model (overwriting)."""
     model, rows = train(spark, folder)
     test = rows.filter(F.col("split") == "test")
-    scores = ml.evaluate(ml.score(test, model))
+    scores = ml.evaluate_classifier(ml.score_trips(test, model))
     counts = rows.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
@@ -74,7 +73,7 @@ def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 def score_rides(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_model(spark, folder)
-    return ml.score(rider_features(spark, folder).drop("features"), model).select(
+    return ml.score_trips(rider_features(spark, folder).drop("features"), model).select(
         *ml.FEATURE_COLUMNS, "usertype", "label", "prediction", "probability"
     )
 
@@ -101,13 +100,13 @@ def rider_type_model_reload(spark: SparkSession, folder: str) -> DataFrame:
     model, rows = train(spark, folder)
     path = model_path(spark, folder)
     features = rider_features(spark, folder).drop("features")
-    before = ml.score(features, model).select(
+    before = ml.score_trips(features, model).select(
         *ml.FEATURE_COLUMNS, "usertype", F.col("prediction").alias("prediction_before")
     )
     ml.save_model(model, path)
     reloaded = ml.load_model(path)
     rows.unpersist()
-    return ml.score(before, reloaded).select(
+    return ml.score_trips(before, reloaded).select(
         *ml.FEATURE_COLUMNS, "usertype", "prediction_before", F.col("prediction").alias("prediction_after")
     )
 
@@ -117,7 +116,7 @@ def rider_type_model_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored_window_builder(model: PipelineModel, every: str = "2 seconds"):
     def build(decoded: DataFrame) -> DataFrame:
-        scored = ml.score(decoded, model)
+        scored = ml.score_trips(decoded, model)
         return (
             scored.groupBy(win.window_of(every))
             .agg(
@@ -164,13 +163,20 @@ def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
 
 
 def window_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
-    job = scoring_job(spark, folder, "window_prediction_counts")
-    job.run_available(spark)
-    return (
-        job.read_results(spark)
-        .filter(F.col("scored") > 0)
-        .select("window_start", "window_end", "scored", "correct", "accuracy")
+    """Per 2 s window of the text topic: trips scored, correct, and accuracy."""
+    model = saved_model(spark, folder)
+    base = job_dir(spark, "window_prediction_counts", folder, fresh=True)
+    job = WindowJob(
+        source=table(folder, TEXT),
+        decode=msg.decode_text_messages,
+        build=lambda t: ml.windowed_scoring(t, model, "2 seconds"),
+        every="2 seconds",
+        results=f"{base}/results",
+        rejects=f"{base}/rejects",
+        checkpoint=f"{base}/checkpoint",
     )
+    job.run_available(spark)
+    return job.read_results(spark).select("window_start", "window_end", "scored", "correct", "accuracy")
 
 
 def monitoring_points(results: DataFrame) -> DataFrame:
@@ -205,6 +211,3 @@ def metric_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     return metric_lines(monitoring_points(job.read_results(spark)))
 
 
-def prediction_totals(scored: DataFrame) -> DataFrame:
-    """Rows scored and correct overall, for any scored table."""
-    return agg.prediction_counts(scored)

@@ -41,40 +41,13 @@ def window_middle_trip(spark: SparkSession, folder: str) -> DataFrame:
     return win.middle_trip(decoded_text(spark, folder), "2 seconds")
 
 
-def window_starts(spark: SparkSession, messages: DataFrame, seconds: int) -> DataFrame:
-    """Every ``seconds``-long window start from the first to the last message.
-
-    Only the two bounds reach the driver; the starts themselves are generated
-    by ``spark.range`` across tasks, however long the span.
-    """
-    bounds = messages.agg(
-        F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.range(0).select(F.timestamp_micros(F.col("id")).alias("window_start"))
-    step = seconds * 1_000_000
-    first, last = (bounds["lo"] // step) * step, (bounds["hi"] // step) * step
-    count = (last - first) // step + 1
-    parts = max(1, min(spark.sparkContext.defaultParallelism, int(count // 100_000) + 1))
-    return spark.range(0, count, numPartitions=parts).select(
-        F.timestamp_micros(F.lit(first) + F.col("id") * F.lit(step)).alias("window_start")
-    )
-
-
 def padded_top_destination_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Top three destinations for every 2 s window of the topic's time span,
     windows without trips filled with ('', 0); stored keyed by window start."""
     messages = msg.read_messages(spark, table(folder, TEXT))
-    starts = window_starts(spark, messages, 2)
+    starts = win.window_starts(spark, messages, 2, "timestamp")
     top = win.windowed_top_destinations(msg.decode_text_messages(messages), 3, "2 seconds")
-    padded = starts.join(top.drop("window_end"), "window_start", "left").select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 2 SECONDS")).alias("window_end"),
-        *[
-            F.coalesce(F.col(c), F.lit("") if c.startswith("station") else F.lit(0).cast("bigint")).alias(c)
-            for c in TOP_COLUMNS
-        ],
-    )
+    padded = win.fill_empty_windows(top, starts, 2)
     out = UpsertTable(job_dir(spark, "padded_top_destination_windows", folder), ["window_start"])
     out.write(padded, 0)
     return out.read(spark).select("window_start", "window_end", *TOP_COLUMNS)

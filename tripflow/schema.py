@@ -187,3 +187,23 @@ def canonical_from_raw() -> list[Column]:
         else:
             out.append(F.col(c))
     return out
+
+
+def parse_trip_times(df):
+    """Parses ``starttime`` and ``stoptime`` text into UTC timestamps (null
+    when the text is not exactly ``yyyy-MM-dd HH:mm:ss`` or names no real time)."""
+    return df.withColumns({c: parse_time(c) for c in TIME_COLUMNS})
+
+
+def normalize_birth_year(df, column: str = "birth_year"):
+    """Reads a birth year given as text (``\\N`` when unknown) or as a number
+    (-1 when unknown) into an integer that is null when unknown."""
+    year = F.col(column).try_cast(T.IntegerType())
+    return df.withColumn(column, F.when(year != F.lit(MISSING_YEAR_NUMBER), year))
+
+
+def cast_trip_columns(df):
+    """Converts trips whose fields are all text (canonical names) into the
+    canonical types; a field that does not convert becomes null."""
+    keep = [c for c in df.columns if c not in TRIP_COLUMNS]
+    return df.select(*keep, *from_text_fields(df, {c: c for c in TRIP_COLUMNS if c in df.columns}))

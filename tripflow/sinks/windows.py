@@ -1,0 +1,48 @@
+"""Writers for windowed results, keyed by ``window_start`` in an upsert table.
+
+Each writes one micro-batch (or one closing batch) of rows with every column,
+nulls included, so an upsert replaces the whole stored row of a window.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tripflow.sinks.upsert import UpsertTable
+
+TOP_PAIRS = ["station_1", "trips_1", "station_2", "trips_2", "station_3", "trips_3"]
+
+DURATION_STATS_COLUMNS = [
+    "window_start",
+    "window_end",
+    "end_station",
+    "max_duration",
+    "min_duration",
+    "trips",
+    "stddev_pop_duration",
+]
+TOP_DESTINATION_COLUMNS = ["window_start", "window_end", *TOP_PAIRS]
+WINDOW_SUMMARY_COLUMNS = [
+    "window_start",
+    "window_end",
+    "min_duration",
+    "max_duration",
+    "mean_duration",
+    "stddev_pop_duration",
+    *TOP_PAIRS,
+]
+
+
+def write_duration_stats(rows: DataFrame, table: UpsertTable, version: int) -> None:
+    """Duration statistics per window: the search text, max, min, count, deviation."""
+    table.write(rows.select(*DURATION_STATS_COLUMNS), version)
+
+
+def write_top_destinations(rows: DataFrame, table: UpsertTable, version: int) -> None:
+    """Top destinations per window as three name and count pairs."""
+    table.write(rows.select(*TOP_DESTINATION_COLUMNS), version)
+
+
+def write_window_summary(rows: DataFrame, table: UpsertTable, version: int) -> None:
+    """Duration summary and top destinations per window."""
+    table.write(rows.select(*WINDOW_SUMMARY_COLUMNS), version)

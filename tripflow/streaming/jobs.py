@@ -163,3 +163,28 @@ def _watermark(progress: list[dict]) -> dt.datetime | None:
                 return value
             return None
     return None
+
+
+def for_each_batch(stream: DataFrame, fn, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Runs ``fn(batch, batch_id)`` on every micro-batch of ``stream``.
+
+    The batch is persisted for the call, so one read can feed several writes,
+    and released afterwards.  ``fn`` should write idempotently per batch id,
+    since a batch that ran without being committed runs again after a restart.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def write_console(stream: DataFrame, output_mode: str = "append", available_now: bool = False) -> StreamingQuery:
+    """Prints each micro-batch's rows in full (no truncation)."""
+    writer = stream.writeStream.format("console").outputMode(output_mode).option("truncate", False)
+    return _trigger(writer, available_now).start()

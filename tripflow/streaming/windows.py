@@ -230,3 +230,38 @@ def middle_trip(trips: DataFrame, every: str = "2 seconds", time_col: str = TIME
 def middle_of_list(rows: Column, n: Column) -> Column:
     """The element at position ``n // 2`` of a list sorted in arrival order."""
     return F.get(F.sort_array(rows), F.floor(n / F.lit(2)).cast("int"))
+
+
+def window_starts(spark, rows: DataFrame, seconds: int, time_col: str = TIME_COL) -> DataFrame:
+    """Every ``seconds``-long window start from the first to the last row.
+
+    Only the two bounds reach the driver; the starts themselves are generated
+    by ``spark.range`` across tasks, however long the span.
+    """
+    micros = F.unix_micros(F.col(time_col))
+    bounds = rows.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.range(0).select(F.timestamp_micros(F.col("id")).alias("window_start"))
+    step = seconds * 1_000_000
+    first, last = (bounds["lo"] // step) * step, (bounds["hi"] // step) * step
+    count = (last - first) // step + 1
+    parts = max(1, min(spark.sparkContext.defaultParallelism, int(count // 100_000) + 1))
+    return spark.range(0, count, numPartitions=parts).select(
+        F.timestamp_micros(F.lit(first) + F.col("id") * F.lit(step)).alias("window_start")
+    )
+
+
+def fill_empty_windows(top: DataFrame, starts: DataFrame, seconds: int, k: int = 3) -> DataFrame:
+    """Top-destination rows for every window start; a window without trips
+    gets ('', 0) pairs.  Both sides hold one row per window, so the join
+    shuffles window rows, never trips."""
+    pairs = [c for i in range(1, k + 1) for c in (f"station_{i}", f"trips_{i}")]
+    joined = starts.join(top.select("window_start", *pairs), "window_start", "left")
+    return joined.select(
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {int(seconds)} SECONDS")).alias("window_end"),
+        *[
+            F.coalesce(F.col(c), F.lit("") if c.startswith("station") else F.lit(0).cast("bigint")).alias(c)
+            for c in pairs
+        ],
+    )
