@@ -7,10 +7,13 @@ import os
 import pytest
 
 from compare import assert_same
-from tripflow.plans import ingest, reports, streams
+from tripflow.plans import ingest, model, reports, streams
 
 CASES = [
     (reports, "filtered_rides"),
+    (reports, "canonical_rides_table"),
+    (model, "rider_features"),
+    (model, "rider_type_labels"),
     (reports, "ride_locations"),
     (reports, "ride_parse_failures"),
     (reports, "route_duration_spread"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import ml
 from tripflow.plans.ingest import csv_lines_table, rides_from_text_messages
-from tripflow.plans.reports import table, trips
+from tripflow.plans.reports import TRIPS_CTE, table, trips
 from tripflow.plans.streams import TEXT
 from tripflow.session import job_dir, model_path
 from tripflow.sinks.metrics import write_metric_lines
@@ -211,3 +211,23 @@ def metric_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     return metric_lines(monitoring_points(job.read_results(spark)))
 
 
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+RIDER_FEATURES_SQL = TRIPS_CTE + """
+SELECT start_station_latitude, start_station_longitude, usertype,
+       [start_station_latitude, start_station_longitude] AS features
+FROM trips
+WHERE start_station_latitude IS NOT NULL AND NOT isnan(start_station_latitude)
+  AND start_station_longitude IS NOT NULL AND NOT isnan(start_station_longitude)"""
+
+RIDER_TYPE_LABELS_SQL = TRIPS_CTE + """
+, counts AS (
+  SELECT usertype, count(*)::BIGINT AS trips FROM trips
+  WHERE start_station_latitude IS NOT NULL AND NOT isnan(start_station_latitude)
+    AND start_station_longitude IS NOT NULL AND NOT isnan(start_station_longitude)
+    AND usertype IS NOT NULL
+  GROUP BY usertype
+)
+SELECT usertype, trips, (row_number() OVER (ORDER BY trips DESC, usertype) - 1)::DOUBLE AS label FROM counts"""

@@ -167,6 +167,8 @@ WITH trips AS (
 
 FILTERED_RIDES_SQL = TRIPS_CTE + "SELECT * FROM filtered"
 
+CANONICAL_RIDES_TABLE_SQL = TRIPS_CTE + "SELECT *, CAST(starttime AS DATE) AS start_date FROM trips"
+
 RIDE_LOCATIONS_SQL = TRIPS_CTE + """
 SELECT *, [[start_station_latitude, start_station_longitude]] AS start_location,
           [[end_station_latitude, end_station_longitude]] AS end_location
