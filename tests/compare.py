@@ -65,8 +65,18 @@ def rows(records) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
 
 
+def _from_spark(v):
+    # Spark returns timestamps as naive datetimes in the local time zone of
+    # the Python process; make them aware so they normalise to UTC.
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc)
+    if isinstance(v, list):
+        return [_from_spark(x) for x in v]
+    return v
+
+
 def spark_rows(sdf) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in sdf.collect()), key=repr)
+    return sorted((tuple(_norm(_from_spark(x)) for x in r) for r in sdf.collect()), key=repr)
 
 
 def assert_same(sdf, folder: str, sql: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import ml
 from tripflow.plans.ingest import csv_lines_table, rides_from_text_messages
 from tripflow.plans.reports import TRIPS_CTE, table, trips
-from tripflow.plans.streams import TEXT
+from tripflow.plans.streams import TEXT, state_partitions
 from tripflow.session import job_dir, model_path
 from tripflow.sinks.metrics import write_metric_lines
 from tripflow.sources import csv_lines
@@ -159,6 +159,7 @@ def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
         results=f"{base}/results",
         rejects=f"{base}/rejects",
         checkpoint=f"{base}/checkpoint",
+        state_partitions=state_partitions(spark),
     )
 
 
@@ -174,6 +175,7 @@ def window_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
         results=f"{base}/results",
         rejects=f"{base}/rejects",
         checkpoint=f"{base}/checkpoint",
+        state_partitions=state_partitions(spark),
     )
     job.run_available(spark)
     return job.read_results(spark).select("window_start", "window_end", "scored", "correct", "accuracy")

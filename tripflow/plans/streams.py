@@ -66,9 +66,19 @@ def _job(spark: SparkSession, folder: str, name: str, topic: str, decode, build,
         results=f"{base}/results",
         rejects=f"{base}/rejects",
         checkpoint=f"{base}/checkpoint",
+        state_partitions=state_partitions(spark),
     )
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Aggregation state partitions for a new stream: one per core of the cluster.
+
+    Per-window state is small (aggregation buffers per window and station), so
+    more partitions than cores only add per-batch overhead.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def avenue_stats_job(spark: SparkSession, folder: str) -> WindowJob:
     return _job(
         spark,

@@ -55,6 +55,8 @@ class WindowJob:
     max_files_per_trigger: int | None = None
     # Extra upsert tables fed from the same rows: folder name -> projection.
     splits: dict | None = None
+    # Partitions of the aggregation state; fixed for the life of a checkpoint.
+    state_partitions: int | None = None
 
     @property
     def table(self) -> UpsertTable:
@@ -111,7 +113,17 @@ class WindowJob:
             .foreachBatch(self.batch_writer())
             .option("checkpointLocation", f"{self.checkpoint}/results")
         )
-        return _trigger(writer, available_now).start()
+        if self.state_partitions is None:
+            return _trigger(writer, available_now).start()
+        # A query takes its shuffle partitions from the session when it starts
+        # (and keeps them in its checkpoint), so set them just for the start.
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(int(self.state_partitions)))
+        try:
+            return _trigger(writer, available_now).start()
+        finally:
+            spark.conf.set(key, previous)
 
     def run_available(self, spark: SparkSession, close_open_windows: bool = True) -> None:
         """Processes everything available now, then stops.
