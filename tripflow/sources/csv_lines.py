@@ -135,7 +135,12 @@ def read_trips_csv(spark: SparkSession, path: str, header: bool = True) -> DataF
 
 
 def read_named_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads headed export files with every value as text and canonical names."""
+    """Reads headed export files with every value as text and canonical names.
+
+    Spark's CSV reader names the columns from the first file's header and
+    skips the first line of every file, so all files must share one header;
+    ``named_rows`` reads each file by its own header instead.
+    """
     raw = spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=False)
     renamed = {}
     for name in raw.columns:
