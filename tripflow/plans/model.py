@@ -114,7 +114,13 @@ def rider_type_model_reload(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring streams
 
 
-def _scored_window_builder(model: PipelineModel, every: str = "2 seconds"):
+def scored_window_counts(model: PipelineModel, every: str = "2 seconds"):
+    """Builder of per-window counts for the monitoring stream.
+
+    The stream keeps aggregation buffers only: decoded trips, scored trips,
+    correct predictions and the topic name per window.
+    """
+
     def build(decoded: DataFrame) -> DataFrame:
         scored = ml.score_trips(decoded, model)
         return (
@@ -122,11 +128,7 @@ def _scored_window_builder(model: PipelineModel, every: str = "2 seconds"):
             .agg(
                 F.count("prediction").alias("scored"),
                 F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
-                F.count(F.lit(1)).alias("n"),
                 F.max("topic").alias("measurement"),
-                F.collect_list(
-                    F.struct("arrival_ts", "partition", "offset", *win.MIDDLE_FIELDS)
-                ).alias("rows"),
             )
             .select(
                 F.col("window.start").alias("window_start"),
@@ -135,31 +137,57 @@ def _scored_window_builder(model: PipelineModel, every: str = "2 seconds"):
                 "scored",
                 "correct",
                 F.try_divide(F.col("correct"), F.col("scored")).cast("double").alias("accuracy"),
-                win.middle_of_list(F.col("rows"), F.col("n")).alias("sample"),
             )
         )
 
     return build
 
 
+def middle_samples(source: str, every: str = "2 seconds"):
+    """Adds each closed window's middle trip, read back from the stored topic.
+
+    The closed windows of a batch span a short time range; the messages of
+    that range are read again (a timestamp filter the Parquet scan prunes by)
+    and the middle trip of each window is picked as in ``window_middle_trip``,
+    so no window's trips are ever held in the stream's state.
+    """
+    fields = ",".join(f"{c}:{'int' if c == 'tripduration' else 'double'}" for c in win.MIDDLE_FIELDS)
+    sample_type = f"struct<{fields}>"
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        bounds = rows.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return rows.withColumn("sample", F.lit(None).cast(sample_type))
+        span = (F.col("timestamp") >= F.lit(bounds["lo"])) & (F.col("timestamp") < F.lit(bounds["hi"]))
+        messages = msg.read_messages(spark, source).filter(span)
+        middle = win.middle_trip(msg.decode_text_messages(messages), every)
+        samples = middle.select("window_start", F.struct(*win.MIDDLE_FIELDS).alias("sample"))
+        return rows.join(samples, "window_start", "left")
+
+    return enrich
+
+
 def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
     """A stream job scoring text-topic trips, one row per 2 s window.
 
-    The model is loaded once, before the query starts.  Each window keeps
-    its counts and the arrival-ordered list of its trips' five sampled fields,
-    from which the middle trip is taken when the window closes.
+    The model is loaded once, before the query starts.  The stream's state
+    holds counts per window; when windows close, their middle trips are added
+    from the stored topic.
     """
     model = saved_model(spark, folder)
     base = job_dir(spark, name, folder, fresh=True)
+    source = table(folder, TEXT)
     return WindowJob(
-        source=table(folder, TEXT),
+        source=source,
         decode=msg.decode_text_messages,
-        build=_scored_window_builder(model),
+        build=scored_window_counts(model),
         every="2 seconds",
         results=f"{base}/results",
         rejects=f"{base}/rejects",
         checkpoint=f"{base}/checkpoint",
         state_partitions=state_partitions(spark),
+        enrich=middle_samples(source),
     )
 
 

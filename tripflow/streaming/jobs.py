@@ -57,6 +57,9 @@ class WindowJob:
     splits: dict | None = None
     # Partitions of the aggregation state; fixed for the life of a checkpoint.
     state_partitions: int | None = None
+    # Adds columns to closed-window rows before they are written (runs as a
+    # batch step on each micro-batch's closed windows).
+    enrich: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def table(self) -> UpsertTable:
@@ -66,17 +69,23 @@ class WindowJob:
         return UpsertTable(f"{self.results.rsplit('/', 1)[0]}/{name}", ["window_start"])
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Writes one batch of window rows to the results and every split."""
-        if not self.splits:
-            self.table.write(rows, version)
-            return
-        rows = rows.persist()
+        """Writes one batch of window rows to the results and every split.
+
+        The batch is persisted while it is written, so enriching it and
+        writing several tables run its plan once.
+        """
+        cached = [rows.persist()]
         try:
-            self.table.write(rows, version)
-            for name, project in self.splits.items():
-                self.split_table(name).write(project(rows), version)
+            out = cached[0]
+            if self.enrich is not None:
+                out = self.enrich(out).persist()
+                cached.append(out)
+            self.table.write(out, version)
+            for name, project in (self.splits or {}).items():
+                self.split_table(name).write(project(out), version)
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def batch_writer(self):
         def write_batch(rows: DataFrame, batch_id: int) -> None:

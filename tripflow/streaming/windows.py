@@ -212,24 +212,38 @@ def middle_trip(trips: DataFrame, every: str = "2 seconds", time_col: str = TIME
     """Per window, the trip at zero-based position ``n // 2`` in
     (arrival, partition, offset) order, with its coordinates and duration.
 
-    A ranking window per event-time window; Spark sorts each window's rows
-    within its task and spills when a window is large.
+    A window may hold any share of the trips, so no window is sorted by a
+    single task.  The trips are range-partitioned and sorted on
+    (window, arrival, partition, offset), which spreads a large window over
+    several tasks, and checkpointed so that every later step sees the same
+    partitions.  A trip's global position is the number of trips in earlier
+    partitions (one count per partition) plus its position in its own.  Per
+    window, the first position and the count (partial aggregates) give the
+    wanted position, which is joined back on that unique key.
     """
-    win = trips.withColumn("window", window_of(every, time_col))
-    ordered = Window.partitionBy("window").orderBy(F.col(time_col), F.col("partition"), F.col("offset"))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Both window functions share one partitioning and order, so Spark sorts once.
-    picked = (
-        win.withColumn("n", F.count(F.lit(1)).over(whole))
-        .withColumn("pos", F.row_number().over(ordered) - F.lit(1))
-        .filter(F.col("pos") == F.floor(F.col("n") / F.lit(2)))
+    spark = trips.sparkSession
+    keys = [time_col, "partition", "offset"]
+    rows = trips.select(window_of(every, time_col), *keys, *MIDDLE_FIELDS).select(
+        *_bounds(), *keys, *MIDDLE_FIELDS
     )
-    return picked.select(*_bounds(), "n", "partition", "offset", *MIDDLE_FIELDS)
-
-
-def middle_of_list(rows: Column, n: Column) -> Column:
-    """The element at position ``n // 2`` of a list sorted in arrival order."""
-    return F.get(F.sort_array(rows), F.floor(n / F.lit(2)).cast("int"))
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    ordered = (
+        rows.repartitionByRange(parts, "window_start", *keys)
+        .sortWithinPartitions("window_start", *keys)
+        .checkpoint()
+    )
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ordered.select("*", F.spark_partition_id().alias("_part"), local.alias("_pos"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # One row per partition: a broadcast bounded by the partition count.
+    ranked = numbered.join(F.broadcast(starts), "_part").withColumn("_rank", F.col("_start") + F.col("_pos"))
+    targets = ranked.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_rank").alias("_first")
+    ).select("window_start", "n", (F.col("_first") + F.floor(F.col("n") / F.lit(2))).alias("_rank"))
+    picked = ranked.join(targets.drop("window_start"), "_rank")
+    return picked.select("window_start", "window_end", "n", "partition", "offset", *MIDDLE_FIELDS)
 
 
 def window_starts(spark, rows: DataFrame, seconds: int, time_col: str = TIME_COL) -> DataFrame:
