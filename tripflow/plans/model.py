@@ -143,13 +143,14 @@ def scored_window_counts(model: PipelineModel, every: str = "2 seconds"):
     return build
 
 
-def middle_samples(source: str, every: str = "2 seconds"):
+def middle_samples(source: str, stage_path: str, every: str = "2 seconds"):
     """Adds each closed window's middle trip, read back from the stored topic.
 
     The closed windows of a batch span a short time range; the messages of
     that range are read again (a timestamp filter the Parquet scan prunes by)
     and the middle trip of each window is picked as in ``window_middle_trip``,
-    so no window's trips are ever held in the stream's state.
+    so no window's trips are ever held in the stream's state.  Each batch
+    stages its numbered trips in ``stage_path``, replacing the previous batch's.
     """
     fields = ",".join(f"{c}:{'int' if c == 'tripduration' else 'double'}" for c in win.MIDDLE_FIELDS)
     sample_type = f"struct<{fields}>"
@@ -161,7 +162,7 @@ def middle_samples(source: str, every: str = "2 seconds"):
             return rows.withColumn("sample", F.lit(None).cast(sample_type))
         span = (F.col("timestamp") >= F.lit(bounds["lo"])) & (F.col("timestamp") < F.lit(bounds["hi"]))
         messages = msg.read_messages(spark, source).filter(span)
-        middle = win.middle_trip(msg.decode_text_messages(messages), every)
+        middle = win.middle_trip(msg.decode_text_messages(messages), every, stage_path=stage_path)
         samples = middle.select("window_start", F.struct(*win.MIDDLE_FIELDS).alias("sample"))
         return rows.join(samples, "window_start", "left")
 
@@ -187,7 +188,7 @@ def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
         rejects=f"{base}/rejects",
         checkpoint=f"{base}/checkpoint",
         state_partitions=state_partitions(spark),
-        enrich=middle_samples(source),
+        enrich=middle_samples(source, f"{base}/middle_stage"),
     )
 
 

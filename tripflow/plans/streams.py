@@ -38,7 +38,8 @@ def window_destination_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_middle_trip(spark: SparkSession, folder: str) -> DataFrame:
-    return win.middle_trip(decoded_text(spark, folder), "2 seconds")
+    stage = f"{job_dir(spark, 'window_middle_trip', folder, fresh=True)}/numbered"
+    return win.middle_trip(decoded_text(spark, folder), "2 seconds", stage_path=stage)
 
 
 def padded_top_destination_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -208,15 +208,19 @@ MIDDLE_FIELDS = [
 ]
 
 
-def middle_trip(trips: DataFrame, every: str = "2 seconds", time_col: str = TIME_COL) -> DataFrame:
+def middle_trip(
+    trips: DataFrame, every: str = "2 seconds", time_col: str = TIME_COL, stage_path: str | None = None
+) -> DataFrame:
     """Per window, the trip at zero-based position ``n // 2`` in
     (arrival, partition, offset) order, with its coordinates and duration.
 
     A window may hold any share of the trips, so no window is sorted by a
     single task.  The trips are range-partitioned and sorted on
     (window, arrival, partition, offset), which spreads a large window over
-    several tasks, and checkpointed so that every later step sees the same
-    partitions.  A trip's global position is the number of trips in earlier
+    several tasks.  Each trip takes its partition number and its position in
+    that partition, and the numbered trips are materialised (to ``stage_path``,
+    overwritten, or else by a checkpoint) so that every later step sees the same
+    numbers.  A trip's global position is the number of trips in earlier
     partitions (one count per partition) plus its position in its own.  Per
     window, the first position and the count (partial aggregates) give the
     wanted position, which is joined back on that unique key.
@@ -227,13 +231,14 @@ def middle_trip(trips: DataFrame, every: str = "2 seconds", time_col: str = TIME
         *_bounds(), *keys, *MIDDLE_FIELDS
     )
     parts = max(1, spark.sparkContext.defaultParallelism)
-    ordered = (
-        rows.repartitionByRange(parts, "window_start", *keys)
-        .sortWithinPartitions("window_start", *keys)
-        .checkpoint()
-    )
+    ordered = rows.repartitionByRange(parts, "window_start", *keys).sortWithinPartitions("window_start", *keys)
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     numbered = ordered.select("*", F.spark_partition_id().alias("_part"), local.alias("_pos"))
+    if stage_path is None:
+        numbered = numbered.checkpoint()
+    else:
+        numbered.write.mode("overwrite").parquet(stage_path)
+        numbered = spark.read.parquet(stage_path)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
