@@ -69,8 +69,9 @@ def read_canonical_rides(spark: SparkSession, path: str) -> DataFrame:
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Raw time and birth-year texts that fail to parse, with their counts.
 
-    One aggregation over the failing fields of each row; the partial aggregate
-    runs before the shuffle, so a frequent bad value costs one row per task.
+    One aggregation over an unpivot of the three checked fields; the partial
+    aggregate runs before the shuffle, so a frequent bad value costs one row
+    per task.
     """
     from tripflow.schema import parse_birth_year, parse_time
 
@@ -85,11 +86,12 @@ def parse_failures(raw: DataFrame) -> DataFrame:
             ((F.col("birthyear") != F.lit("\\N")) & parse_birth_year("birthyear").isNull()).alias("bad"),
         )
     )
-    # Only failing fields are exploded, so valid rows add nothing to the shuffle.
-    failing = F.filter(F.array(*checks), lambda c: c["raw"].isNotNull() & c["bad"])
+    # Explode and filter stay in generated code; valid fields are dropped
+    # before the partial aggregate, so they add nothing to the shuffle.
     return (
-        raw.select(F.explode(failing).alias("c"))
-        .select("c.field", "c.raw")
+        raw.select(F.explode(F.array(*checks)).alias("c"))
+        .select("c.*")
+        .filter(F.col("raw").isNotNull() & F.col("bad"))
         .groupBy("field", "raw")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
