@@ -141,9 +141,17 @@ class WindowJob:
         watermark has not yet passed.
         """
         rejects = self.start_rejects(spark)
-        results = self.start_results(spark)
-        results.awaitTermination()
-        rejects.awaitTermination()
+        try:
+            results = self.start_results(spark)
+            try:
+                results.awaitTermination()
+            finally:
+                if results.isActive:
+                    results.stop()
+            rejects.awaitTermination()
+        finally:
+            if rejects.isActive:
+                rejects.stop()
         if close_open_windows:
             self.close_open_windows(spark, results)
 
