@@ -3,6 +3,8 @@ table and the text topic, and the per-window monitoring points."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +145,13 @@ def scored_window_counts(model: PipelineModel, every: str = "2 seconds"):
     return build
 
 
-def middle_samples(source: str, stage_path: str, every: str = "2 seconds"):
+def middle_samples(
+    source: str | None,
+    stage_path: str,
+    every: str = "2 seconds",
+    source_format: str = "parquet",
+    source_options: dict | None = None,
+):
     """Adds each closed window's middle trip, read back from the stored topic.
 
     The closed windows of a batch span a short time range; the messages of
@@ -160,8 +168,8 @@ def middle_samples(source: str, stage_path: str, every: str = "2 seconds"):
         bounds = rows.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return rows.withColumn("sample", F.lit(None).cast(sample_type))
-        span = (F.col("timestamp") >= F.lit(bounds["lo"])) & (F.col("timestamp") < F.lit(bounds["hi"]))
-        messages = msg.read_messages(spark, source).filter(span)
+        lo, hi = (_aware(bounds["lo"]), _aware(bounds["hi"]))
+        messages = msg.read_message_range(spark, source, lo, hi, source_format, **(source_options or {}))
         middle = win.middle_trip(msg.decode_text_messages(messages), every, stage_path=stage_path)
         samples = middle.select("window_start", F.struct(*win.MIDDLE_FIELDS).alias("sample"))
         return rows.join(samples, "window_start", "left")
@@ -169,6 +177,11 @@ def middle_samples(source: str, stage_path: str, every: str = "2 seconds"):
     return enrich
 
 
+def _aware(value: dt.datetime) -> dt.datetime:
+    # Spark hands timestamps to Python as naive local times.
+    return value.astimezone(dt.timezone.utc) if value.tzinfo is None else value
+
+
 def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
     """A stream job scoring text-topic trips, one row per 2 s window.
 

@@ -105,6 +105,34 @@ def read_message_stream(
     return reader.load(path)
 
 
+def read_message_range(
+    spark: SparkSession,
+    path: str | None,
+    start,
+    end,
+    format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Stored messages with ``start <= timestamp < end``, as a table.
+
+    A folder is read with a timestamp filter that Parquet can prune row groups
+    by; a Kafka topic is read from the offsets of ``start`` to those of ``end``.
+    """
+    if format == "kafka":
+        lo_ms = int(start.timestamp() * 1000)
+        hi_ms = int(end.timestamp() * 1000)
+        messages = (
+            spark.read.format("kafka")
+            .options(**options)
+            .option("startingTimestamp", str(lo_ms))
+            .option("endingTimestamp", str(hi_ms))
+            .load()
+        )
+    else:
+        messages = spark.read.schema(BUS_SCHEMA).format(format).options(**options).load(path)
+    return messages.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+
+
 # ---------------------------------------------------------------- decoding
 
 

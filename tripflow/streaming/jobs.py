@@ -29,6 +29,16 @@ from tripflow.sources import messages as msg
 
 LATENESS = "2 minutes"
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+_FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def _interval(text: str) -> dt.timedelta:
+    """A window length such as ``2 seconds`` or ``5 minutes``."""
+    amount, unit = text.split()
+    return dt.timedelta(seconds=float(amount) * _UNITS[unit.rstrip("s")])
+
 Decoder = Callable[[DataFrame], DataFrame]
 Builder = Callable[[DataFrame], DataFrame]
 
@@ -159,15 +169,13 @@ class WindowJob:
         progress = [p for p in query.recentProgress if p.get("batchId") is not None]
         last_batch = max((int(p["batchId"]) for p in progress), default=-1)
         watermark = _watermark(progress)
-        stored = msg.read_messages(spark, self.source) if self.source_format != "kafka" else None
-        if stored is None:
-            return
-        decoded = self.decode(stored)
-        if watermark is not None:
-            # Rows of windows that end after the watermark; one window length of
-            # slack keeps every row of such a window.
-            decoded = decoded.filter(F.col("arrival_ts") >= F.lit(watermark) - F.expr(f"INTERVAL {self.every}"))
-        rows = self.build(decoded)
+        # Rows of windows that end after the watermark; one window length of
+        # slack keeps every row of such a window.
+        start = (watermark - _interval(self.every)) if watermark is not None else _EPOCH
+        stored = msg.read_message_range(
+            spark, self.source, start, _FAR_FUTURE, self.source_format, **(self.source_options or {})
+        )
+        rows = self.build(self.decode(stored))
         if watermark is not None:
             rows = rows.filter(F.col("window_end") > F.lit(watermark))
         self.write(rows, 2 * last_batch + 1)
