@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import iso_utc_seconds, with_age, with_duration_units, with_emit_time

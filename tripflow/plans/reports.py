@@ -8,7 +8,6 @@ over views named after the tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.functions.columns import with_locations
 from tripflow.operators import aggregates as agg
