@@ -158,7 +158,13 @@ def test_typed_decoding_of_odd_values(spark):
     assert (second.tripduration, second.birth_year, second.start_station_latitude) == (7, 1990, 40.0)
     assert _utc_naive(second.starttime) == dt.datetime(2013, 8, 1, 10, 0, 0)
     reasons = {r["offset"]: r["reason"] for r in msg.message_rejects(df).collect()}
-    assert sorted(reasons) == [2, 3, 4, 5, 6]
+    assert reasons == {
+        2: "value is not valid JSON",
+        3: "JSON value is not an object",
+        4: "value is not UTF-8",
+        5: "null value",
+        6: "value is not valid JSON",
+    }
 
 
 def test_text_decoding_of_odd_values(spark):

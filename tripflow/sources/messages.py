@@ -148,9 +148,12 @@ def reject_reason() -> Column:
         .when(~F.is_valid_utf8(text), F.lit("value is not UTF-8"))
         .when(
             F.json_object_keys(text).isNull() | ~text.rlike(r"\}\s*$"),
-            F.when(F.try_parse_json(text).isNotNull(), F.lit("JSON value is not an object")).otherwise(
-                F.lit("value is not valid JSON")
-            ),
+            # Text that opens an object but is not one is broken JSON; other
+            # parseable text is JSON of another kind (an array, a string ...).
+            F.when(
+                F.try_parse_json(text).isNotNull() & ~text.rlike(r"^\s*\{"),
+                F.lit("JSON value is not an object"),
+            ).otherwise(F.lit("value is not valid JSON")),
         )
     )
 
