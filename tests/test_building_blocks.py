@@ -96,3 +96,14 @@ def test_for_each_batch_feeds_two_outputs(spark, tmp_path):
     query.awaitTermination()
     assert spark.read.parquet(out_a).count() == 3
     assert sorted(r.offset for r in spark.read.parquet(out_b).collect()) == [0, 1, 2]
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
+    from tripflow.__main__ import jobs, main
+
+    assert len(jobs()) == 52
+    assert main(["list"]) == 0
+    assert "trip_report_batch" in capsys.readouterr().out
+    out = str(tmp_path / "steadiest")
+    assert main(["run", "steadiest_routes", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1

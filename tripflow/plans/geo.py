@@ -25,3 +25,12 @@ def cohort_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 def usertype_distance(spark: SparkSession, folder: str) -> DataFrame:
     return agg.usertype_distance(geo.trip_speed_view(filtered(spark, folder)))
+
+
+# The jobs this module offers, by name.
+JOBS = [
+    "station_pair_distances",
+    "trip_speed_view",
+    "cohort_speed",
+    "usertype_distance",
+]

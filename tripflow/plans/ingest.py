@@ -209,3 +209,16 @@ SELECT topic, "partition", "offset", arrival_ts, value, reason
 FROM (SELECT *, {_REASON} AS reason FROM checked) AS r
 WHERE reason IS NOT NULL
 """
+
+
+# The jobs this module offers, by name.
+JOBS = [
+    "rides_from_positional_csv",
+    "rides_from_named_csv",
+    "rides_from_text_messages",
+    "rides_from_typed_messages",
+    "message_rejects",
+    "unified_trips",
+    "text_message_replay",
+    "typed_message_replay",
+]

@@ -275,3 +275,18 @@ RIDER_TYPE_LABELS_SQL = TRIPS_CTE + """
   GROUP BY usertype
 )
 SELECT usertype, trips, (row_number() OVER (ORDER BY trips DESC, usertype) - 1)::DOUBLE AS label FROM counts"""
+
+
+# The jobs this module offers, by name.
+JOBS = [
+    "rider_features",
+    "rider_type_labels",
+    "train_test_split",
+    "rider_type_training",
+    "score_rides",
+    "prediction_counts",
+    "rider_type_model_reload",
+    "window_prediction_counts",
+    "rider_type_scoring_stream",
+    "metric_point_lines",
+]

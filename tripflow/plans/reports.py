@@ -291,3 +291,28 @@ SELECT coalesce(max(CASE WHEN rank = 1 THEN end_station_name END), '') AS statio
        coalesce(max(CASE WHEN rank = 3 THEN end_station_name END), '') AS station_3,
        coalesce(max(CASE WHEN rank = 3 THEN trips END), 0)::BIGINT AS trips_3
 FROM ranked"""
+
+
+# The jobs this module offers, by name.
+JOBS = [
+    "filtered_rides",
+    "canonical_rides_table",
+    "ride_locations",
+    "preview_filtered_rides",
+    "ride_parse_failures",
+    "route_duration_spread",
+    "steadiest_routes",
+    "usertype_mean_duration",
+    "birth_year_cohorts",
+    "ranked_cohorts",
+    "destination_duration_stats",
+    "ranked_avenue_destinations",
+    "bike_gender_usage",
+    "top_female_bikes",
+    "trip_report_batch",
+    "avenue_duration_stats",
+    "ave_duration_summary",
+    "destination_counts",
+    "top_destinations",
+    "top_destinations_wide",
+]

@@ -270,3 +270,15 @@ SELECT s.window_start, s.window_start + INTERVAL 2 SECOND AS window_end,
        coalesce(station_2, '') AS station_2, coalesce(trips_2, 0)::BIGINT AS trips_2,
        coalesce(station_3, '') AS station_3, coalesce(trips_3, 0)::BIGINT AS trips_3
 FROM starts s LEFT JOIN top3 t ON t.window_start = s.window_start"""
+
+
+# The jobs this module offers, by name.
+JOBS = [
+    "window_destination_counts",
+    "window_middle_trip",
+    "padded_top_destination_windows",
+    "avenue_duration_stats_stream",
+    "top_destinations_stream",
+    "window_summary_stream",
+    "trip_statistics_stream",
+]

@@ -117,3 +117,11 @@ HOURLY_USERTYPE_MIX_SQL = TRIPS_CTE + """
 )
 SELECT hour, usertype, trips, mean_duration, trips / sum(trips) OVER (PARTITION BY hour) AS share
 FROM counts"""
+
+
+# The jobs this module offers, by name.
+JOBS = [
+    "station_daily_flow",
+    "hourly_usertype_mix",
+    "route_duration_quantiles",
+]
