@@ -2,7 +2,7 @@
 
     python -m tripflow list
     python -m tripflow run trip_report_batch /data/trips --show 30
-    spark-submit --py-files tripflow.zip -m tripflow run score_rides /data/trips --out /data/out/scores
+    spark-submit --py-files tripflow.zip tripflow/__main__.py run score_rides /data/trips --out /data/out/scores
 
 A job's result is shown (``--show``) or written as Parquet (``--out``,
 replacing that folder).  The session comes from ``SparkSession.builder``, so
