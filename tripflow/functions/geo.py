@@ -210,7 +210,7 @@ def station_pair_distances(trips: DataFrame) -> DataFrame:
     return pairs.withColumn("distance_m", vincenty_metres(*[F.col(c) for c in POSITION_COLUMNS]))
 
 
-def with_distance(trips: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def with_distance(trips: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Adds ``distance_m`` by a join with the distances of distinct position pairs.
 
     The pair table grows with the square of the stations, not with the trips;
