@@ -107,3 +107,15 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "steadiest")
     assert main(["run", "steadiest_routes", f"{data_root}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_bounded_join_gives_the_same_rows_either_way(spark):
+    from tripflow.operators.joins import join_bounded
+
+    big = spark.range(1000).select((F.col("id") % 37).alias("k"), F.col("id").alias("v"))
+    small = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    broadcast = join_bounded(big, small, ["k"], "left", 1000)
+    shuffled = join_bounded(big, small, ["k"], "left", 0)
+    assert broadcast.count() == 1000
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
