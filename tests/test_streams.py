@@ -142,3 +142,13 @@ def test_trip_statistics_equal_the_separate_results(spark, data_root):
         | (F.abs(F.col("avenue_stddev_pop_duration") - F.col("stddev_pop_duration")) > 1e-6)
     )
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("max_task_rows", [0, 1_000_000])
+def test_middle_trip_paths_agree_with_duckdb(spark, data_root, max_task_rows):
+    from compare import assert_same
+    from tripflow.plans import streams
+
+    path = os.path.join(data_root, "odd")
+    picked = win.middle_trip(streams.decoded_text(spark, path), "2 seconds", max_task_rows=max_task_rows)
+    assert_same(picked, path, streams.WINDOW_MIDDLE_TRIP_SQL)

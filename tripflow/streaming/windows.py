@@ -208,28 +208,57 @@ MIDDLE_FIELDS = [
 ]
 
 
+# Largest window, in trips, that one task may sort when picking middle trips.
+MAX_WINDOW_ROWS_PER_TASK = 1_000_000
+
+
 def middle_trip(
-    trips: DataFrame, every: str = "2 seconds", time_col: str = TIME_COL, stage_path: str | None = None
+    trips: DataFrame,
+    every: str = "2 seconds",
+    time_col: str = TIME_COL,
+    stage_path: str | None = None,
+    max_task_rows: int = MAX_WINDOW_ROWS_PER_TASK,
 ) -> DataFrame:
     """Per window, the trip at zero-based position ``n // 2`` in
     (arrival, partition, offset) order, with its coordinates and duration.
 
-    A window may hold any share of the trips, so no window is sorted by a
-    single task.  The trips are range-partitioned and sorted on
-    (window, arrival, partition, offset), which spreads a large window over
-    several tasks.  Each trip takes its partition number and its position in
-    that partition, and the numbered trips are materialised (to ``stage_path``,
-    overwritten, or else by a checkpoint) so that every later step sees the same
-    numbers.  A trip's global position is the number of trips in earlier
-    partitions (one count per partition) plus its position in its own.  Per
-    window, the first position and the count (partial aggregates) give the
-    wanted position, which is joined back on that unique key.
+    The window sizes are counted first (a partial aggregate).  When the
+    largest window is within ``max_task_rows``, each window is sorted by one
+    task (a ranking window function, which spills).  Otherwise no window is
+    sorted by a single task: see ``_middle_by_global_position``.
     """
-    spark = trips.sparkSession
     keys = [time_col, "partition", "offset"]
     rows = trips.select(window_of(every, time_col), *keys, *MIDDLE_FIELDS).select(
         *_bounds(), *keys, *MIDDLE_FIELDS
     )
+    largest = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest is not None and largest > max_task_rows:
+        return _middle_by_global_position(rows, keys, stage_path)
+    ordered = Window.partitionBy("window_start").orderBy(*[F.col(k) for k in keys])
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both window functions share one partitioning and order, so Spark sorts once.
+    picked = (
+        rows.withColumn("n", F.count(F.lit(1)).over(whole))
+        .withColumn("_pos", F.row_number().over(ordered) - F.lit(1))
+        .filter(F.col("_pos") == F.floor(F.col("n") / F.lit(2)))
+    )
+    return picked.select("window_start", "window_end", "n", "partition", "offset", *MIDDLE_FIELDS)
+
+
+def _middle_by_global_position(rows: DataFrame, keys: list[str], stage_path: str | None) -> DataFrame:
+    """Middle trips when a window is too large for one task.
+
+    The trips are range-partitioned and sorted on (window, arrival, partition,
+    offset), which spreads a large window over several tasks.  Each trip takes
+    its partition number and its position in that partition, and the numbered
+    trips are materialised (to ``stage_path``, overwritten, or else by a
+    checkpoint) so that every later step sees the same numbers.  A trip's
+    global position is the number of trips in earlier partitions (one count
+    per partition) plus its position in its own.  Per window, the first
+    position and the count (partial aggregates) give the wanted position,
+    which is joined back on that unique key.
+    """
+    spark = rows.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(parts, "window_start", *keys).sortWithinPartitions("window_start", *keys)
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
