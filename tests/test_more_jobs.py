@@ -92,3 +92,14 @@ def test_metric_lines_read_back_as_the_points(spark, small):
             assert "tripduration" not in parsed
         if point.start_station_latitude is not None:
             assert float(parsed["start_station_latitude"]) == point.start_station_latitude
+
+
+def test_text_report_lines_follow_section_and_position(spark, odd):
+    from tripflow.session import job_dir
+
+    rows = reports.trip_report_batch(spark, odd).orderBy("section", "position").collect()
+    folder = f"{job_dir(spark, 'trip_report', odd)}/text".replace("file:", "")
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    written = [line for p in parts for line in open(os.path.join(folder, p), encoding="utf-8").read().splitlines()]
+    assert written == [r.line for r in rows]
+    assert [r.section for r in rows] == sorted(r.section for r in rows)
