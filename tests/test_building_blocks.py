@@ -119,3 +119,18 @@ def test_bounded_join_gives_the_same_rows_either_way(spark):
     assert broadcast.count() == 1000
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_canonical_table_replaces_every_earlier_date(spark, tmp_path):
+    from tripflow.sources.tables import read_canonical_rides, write_canonical_rides
+
+    out = str(tmp_path / "canonical")
+    first = spark.createDataFrame([(dt.datetime(2013, 8, 1, 10, tzinfo=dt.timezone.utc),)], "starttime timestamp")
+    second = spark.createDataFrame([(dt.datetime(2013, 8, 2, 10, tzinfo=dt.timezone.utc),)], "starttime timestamp")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_canonical_rides(first, out)
+        write_canonical_rides(second, out)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [str(r.start_date) for r in read_canonical_rides(spark, out).collect()] == ["2013-08-02"]

@@ -56,6 +56,9 @@ def write_canonical_rides(trips: DataFrame, path: str) -> None:
         with_start_date(trips)
         .hint("rebalance", "start_date")
         .write.mode("overwrite")
+        # Replace the whole table, also where the session overwrites
+        # partitions dynamically.
+        .option("partitionOverwriteMode", "static")
         .partitionBy("start_date")
         .parquet(path)
     )
