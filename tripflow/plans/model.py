@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,9 @@ def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
     path = model_path(spark, folder)
     try:
         return ml.load_model(path)
-    except Exception:
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
         rider_type_training(spark, folder)
         return ml.load_model(path)
 
