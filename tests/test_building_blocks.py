@@ -101,7 +101,7 @@ def test_for_each_batch_feeds_two_outputs(spark, tmp_path):
 def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     from tripflow.__main__ import jobs, main
 
-    assert len(jobs()) == 52
+    assert len(jobs()) == 53
     assert main(["list"]) == 0
     assert "trip_report_batch" in capsys.readouterr().out
     out = str(tmp_path / "steadiest")

@@ -13,7 +13,7 @@ from tripflow.plans.reports import TRIPS_CTE
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["station_daily_flow", "hourly_usertype_mix"])
+@pytest.mark.parametrize("name", ["station_daily_flow", "hourly_usertype_mix", "station_name_history"])
 def test_matches_duckdb(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     assert_same(getattr(usage, name)(spark, path), path, getattr(usage, name.upper() + "_SQL"))

@@ -7,6 +7,9 @@
 * ``route_duration_quantiles``: per route of the filtered trips, the median and
   90th percentile of duration, steadier than the mean under the long tail of
   durations.
+* ``station_name_history``: station ids that appear under more than one name,
+  with the first and last day of each name, so reports can group by a stable
+  station key and cleaning rules can map old names to new ones.
 
 Each is one aggregation with partial aggregation before its shuffle.
 """
@@ -88,6 +91,43 @@ def route_quantiles(trips_df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
     )
 
 
+def station_names(trips_df: DataFrame) -> DataFrame:
+    """Per station id and exact name: trips seen (as start or end), first and
+    last UTC day, for ids that carry more than one name.
+
+    Every trip contributes its start and its end station.  The per-(id, name)
+    table is bounded by the stations and their names; the names per id are
+    counted with a window over it.
+    """
+    ends = trips_df.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"),
+                    F.col("start_station_name").alias("station_name"),
+                    utc_date("starttime").alias("day"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"),
+                    F.col("end_station_name").alias("station_name"),
+                    utc_date("stoptime").alias("day"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_name = (
+        ends.filter(F.col("station_id").isNotNull() & F.col("station_name").isNotNull())
+        .groupBy("station_id", "station_name")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+    )
+    names = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
+    return per_name.withColumn("names", names).filter(F.col("names") > 1).drop("names")
+
+
 def station_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
     return station_flow(trips(spark, folder))
 
@@ -100,6 +140,10 @@ def route_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return route_quantiles(filtered(spark, folder))
 
 
+def station_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return station_names(trips(spark, folder))
+
+
 STATION_DAILY_FLOW_SQL = TRIPS_CTE + """
 , events AS (
   SELECT CAST(starttime AS DATE) AS day, start_station_name AS station_name, 1 AS departure, 0 AS arrival FROM trips
@@ -110,6 +154,20 @@ SELECT day, station_name, sum(departure)::BIGINT AS departures, sum(arrival)::BI
        (sum(arrival) - sum(departure))::BIGINT AS net_flow
 FROM events WHERE day IS NOT NULL GROUP BY day, station_name"""
 
+STATION_NAME_HISTORY_SQL = TRIPS_CTE + """
+, ends AS (
+  SELECT start_station_id AS station_id, start_station_name AS station_name, CAST(starttime AS DATE) AS day FROM trips
+  UNION ALL
+  SELECT end_station_id, end_station_name, CAST(stoptime AS DATE) FROM trips
+), per_name AS (
+  SELECT station_id, station_name, count(*)::BIGINT AS trips, min(day) AS first_day, max(day) AS last_day
+  FROM ends WHERE station_id IS NOT NULL AND station_name IS NOT NULL
+  GROUP BY station_id, station_name
+)
+SELECT station_id, station_name, trips, first_day, last_day FROM (
+  SELECT *, count(*) OVER (PARTITION BY station_id) AS names FROM per_name
+) WHERE names > 1"""
+
 HOURLY_USERTYPE_MIX_SQL = TRIPS_CTE + """
 , counts AS (
   SELECT hour(starttime) AS hour, usertype, count(*)::BIGINT AS trips, avg(tripduration) AS mean_duration
@@ -124,4 +182,5 @@ JOBS = [
     "station_daily_flow",
     "hourly_usertype_mix",
     "route_duration_quantiles",
+    "station_name_history",
 ]
