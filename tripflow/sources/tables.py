@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripflow.schema import RAW_TRIP_SCHEMA, TIME_COLUMNS, canonical_from_raw
+from tripflow.schema import RAW_TRIP_SCHEMA, TIME_COLUMNS, TRIP_SCHEMA, canonical_from_raw
 
 
 def read_raw_rides(spark: SparkSession, path: str) -> DataFrame:
@@ -64,9 +65,16 @@ def write_canonical_rides(trips: DataFrame, path: str) -> None:
     )
 
 
+CANONICAL_TABLE_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField("start_date", T.DateType())])
+
+
 def read_canonical_rides(spark: SparkSession, path: str) -> DataFrame:
-    """Reads the stored canonical table; filters on ``start_date`` prune folders."""
-    return spark.read.parquet(path)
+    """Reads the stored canonical table; filters on ``start_date`` prune folders.
+
+    The schema is given, so the partition column is a date whatever the
+    session's partition type inference.
+    """
+    return spark.read.schema(CANONICAL_TABLE_SCHEMA).parquet(path)
 
 
 def parse_failures(raw: DataFrame) -> DataFrame:
