@@ -152,3 +152,17 @@ def test_middle_trip_paths_agree_with_duckdb(spark, data_root, max_task_rows):
     path = os.path.join(data_root, "odd")
     picked = win.middle_trip(streams.decoded_text(spark, path), "2 seconds", max_task_rows=max_task_rows)
     assert_same(picked, path, streams.WINDOW_MIDDLE_TRIP_SQL)
+
+
+def test_upsert_table_keeps_the_highest_version(spark, scratch):
+    from tripflow.sinks.upsert import UpsertTable
+
+    table = UpsertTable(f"{scratch}/table", ["window_start"])
+    stamp = dt.datetime(2013, 9, 2, 8, 0, 0)
+    for version, trips in ((9, 1), (10, 2), (3, 7)):
+        table.write(spark.createDataFrame([(stamp, trips)], "window_start timestamp, trips bigint"), version)
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        assert [r.trips for r in table.read(spark).collect()] == [2]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionColumnTypeInference.enabled")

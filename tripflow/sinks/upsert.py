@@ -37,7 +37,9 @@ class UpsertTable:
         """The current rows: per key, the row of the highest version."""
         stored = spark.read.parquet(self.path)
         value_cols = [c for c in stored.columns if c not in self.keys and c != "version"]
+        # The version is compared as a number even where the session reads
+        # partition values as text.
         latest = stored.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*value_cols), F.col("version")).alias("row")
+            F.max_by(F.struct(*value_cols), F.col("version").cast("long")).alias("row")
         )
         return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in value_cols])
