@@ -134,3 +134,23 @@ def test_canonical_table_replaces_every_earlier_date(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [str(r.start_date) for r in read_canonical_rides(spark, out).collect()] == ["2013-08-02"]
+
+
+def test_empty_inputs(spark):
+    from tripflow.operators import aggregates as agg
+    from tripflow.operators import ranking
+    from tripflow.operators.report import report_lines
+    from tripflow.schema import TRIP_SCHEMA
+    from tripflow.streaming import windows as win
+
+    trips = spark.createDataFrame([], TRIP_SCHEMA)
+    assert report_lines(trips).count() == 0
+    row = agg.duration_stats_containing(trips, "Avenue").first()
+    assert (row.trips, row.max_duration, row.stddev_pop_duration) == (0, None, None)
+    wide = ranking.widen_top_destinations(ranking.top_destinations(trips, 3), 3).collect()
+    assert [tuple(r) for r in wide] == [("", 0, "", 0, "", 0)]
+    timed = trips.withColumns({"arrival_ts": F.col("starttime"), "partition": F.lit(0), "offset": F.lit(0).cast("bigint")})
+    assert win.windowed_summary(timed, "Ave", 3, "5 seconds").count() == 0
+    assert win.middle_trip(timed, "2 seconds").count() == 0
+    messages = spark.createDataFrame([], msg.BUS_SCHEMA)
+    assert win.window_starts(spark, messages, 2, "timestamp").count() == 0
