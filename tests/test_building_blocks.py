@@ -84,6 +84,7 @@ def test_read_named_csv_and_positional_csv_files(spark, tmp_path):
 
 def test_for_each_batch_feeds_two_outputs(spark, tmp_path):
     folder = str(tmp_path / "topic")
+    # Three made-up messages.
     rows = [(None, b'{"tripduration": "5"}', "t", 0, i, dt.datetime(2013, 9, 2, 8, 0, i)) for i in range(3)]
     spark.createDataFrame(rows, msg.BUS_SCHEMA).write.parquet(folder)
     out_a, out_b = str(tmp_path / "a"), str(tmp_path / "b")

@@ -111,6 +111,7 @@ def test_restart_and_replayed_batch_leave_one_row_per_window(spark, scratch):
 
 
 def test_top_destinations_pad_and_skip_null_names(spark):
+    # Made-up messages: two stations tied in one window, a nameless trip in the next.
     rows = [
         (None, _trip(1, "B St"), "t", 0, 0, BASE + dt.timedelta(seconds=1)),
         (None, _trip(1, "A St"), "t", 0, 1, BASE + dt.timedelta(seconds=1)),
