@@ -167,3 +167,20 @@ def test_upsert_table_keeps_the_highest_version(spark, scratch):
         assert [r.trips for r in table.read(spark).collect()] == [2]
     finally:
         spark.conf.unset("spark.sql.sources.partitionColumnTypeInference.enabled")
+
+
+def test_started_job_writes_closed_windows_as_data_arrives(spark, scratch):
+    folder = f"{scratch}/topic"
+    job = _job(scratch, folder, lateness="0 seconds")
+    _write_file(spark, folder, _rows([(0, 1), (1, 7)]))
+    rejects, results = job.start(spark)
+    try:
+        results.processAllAvailable()
+        # A later file moves the watermark past the first two windows.
+        _write_file(spark, folder, _rows([(2, 12)]))
+        results.processAllAvailable()
+        rejects.processAllAvailable()
+    finally:
+        results.stop()
+        rejects.stop()
+    assert _counts(spark, job) == {0: 1, 5: 1}

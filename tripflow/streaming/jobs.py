@@ -144,6 +144,19 @@ class WindowJob:
         finally:
             spark.conf.set(key, previous)
 
+    def start(self, spark: SparkSession) -> tuple[StreamingQuery, StreamingQuery]:
+        """Starts the job for good: both queries run every 2 seconds until
+        stopped, and a window is written once the watermark passes it.
+
+        Returns the rejects query and the results query.
+        """
+        rejects = self.start_rejects(spark, available_now=False)
+        try:
+            return rejects, self.start_results(spark, available_now=False)
+        except Exception:
+            rejects.stop()
+            raise
+
     def run_available(self, spark: SparkSession, close_open_windows: bool = True) -> None:
         """Processes everything available now, then stops.
 
