@@ -97,7 +97,11 @@ def _repeated_positions(docs: DataFrame) -> DataFrame:
 
 
 def judged(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Each document as a struct ``doc``, its measurements and its ``failed_rules`` bits."""
+    """Each document as a struct ``doc``, its measurements and its ``failed_rules`` bits.
+
+    The observed count also keeps the optimizer from moving a later filter below the
+    measurements, where it would take every one of them again for each use.
+    """
     rows = docs.select(F.struct("*").alias("doc"))
     rows = rows.withColumn("body", F.coalesce(F.col("doc").getField(text), F.lit("")))
     rows = rows.withColumn("words", split_words(F.col("body"))).withColumn(
@@ -123,7 +127,8 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     bits = F.lit(0).cast("long")
     for place, condition in enumerate(RULES.values()):
         bits = bits + F.when(F.expr(condition), F.lit(1 << place)).otherwise(F.lit(0))
-    return measured.withColumn("failed_rules", bits)
+    counted = measured.observe("quality rules", F.count("*").alias("judged"))
+    return counted.withColumn("failed_rules", bits)
 
 
 def ledger(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -137,13 +142,8 @@ def passes(policy: Policy) -> Column:
 
 
 def keep(docs: DataFrame, policy: Policy = STRICT, text: str = "text") -> DataFrame:
-    """The documents that a policy keeps, with their own columns.
-
-    The observed count also keeps the optimizer from moving the filter below the
-    measurements, where it would take every one of them again for each use.
-    """
-    rows = judged(docs, text).observe("quality rules", F.count("*").alias("judged"))
-    return rows.filter(passes(policy)).select("doc.*")
+    """The documents that a policy keeps, with their own columns."""
+    return judged(docs, text).filter(passes(policy)).select("doc.*")
 
 
 def ablation(rows: DataFrame, policy: Policy) -> DataFrame:
