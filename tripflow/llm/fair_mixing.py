@@ -31,7 +31,7 @@ from tripflow.llm.words import count_words
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 #: Rows that one task sorts; slices of this size follow the input, so it sets tasks, not results.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 1_000
 
 
 def targets(sources: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
