@@ -110,16 +110,35 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(out).count() == 1
 
 
-def test_bounded_join_gives_the_same_rows_either_way(spark):
-    from tripflow.operators.joins import join_bounded
-
-    big = spark.range(1000).select((F.col("id") % 37).alias("k"), F.col("id").alias("v"))
-    small = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    broadcast = join_bounded(big, small, ["k"], "left", 1000)
-    shuffled = join_bounded(big, small, ["k"], "left", 0)
-    assert broadcast.count() == 1000
-    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+def test_join_stored_sees_new_rows(spark, tmp_path):
+    from tripflow.operators.joins import join_stored
+
+    big, path = spark.createDataFrame([(1,), (2,), (2,)], "k int"), str(tmp_path / "side")
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(path)
+    first = join_stored(big, spark.read.parquet(path), ["k"], "left")
+    assert sorted(r["v"] or "" for r in first.collect()) == ["", "", "a"]
+    spark.createDataFrame([(2, "b")], "k int, v string").write.mode("append").parquet(path)
+    assert join_stored(big, spark.read.parquet(path), ["k"], "inner").count() == 3
+
+
+def test_numbers_are_whole_texts(spark):
+    from tripflow.schema import parse_double
+
+    texts = ["40.7", " -73.96 ", "1e3", ".5", "40.7d", "0x1p3", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", parse_double("t").alias("x")).orderBy("i").collect()
+    assert [r["x"] for r in found] == [40.7, -73.96, 1000.0, 0.5, None, None, None, None]
+
+
+def test_wide_header_keeps_all_fields(spark):
+    from tripflow.schema import TRIP_COLUMNS
+    from tripflow.sources.csv_lines import named_rows
+
+    names = ["tripduration", *(f"extra{i}" for i in range(40)), *(c for c in TRIP_COLUMNS if c != "tripduration")]
+    lines = [("f", 1, ",".join(names)), ("f", 2, ",".join(f"v{i}" for i in range(len(names))))]
+    row = named_rows(spark.createDataFrame(lines, "file_name string, line_no long, line string")).first()
+    assert all(row[name] == f"v{i}" for i, name in enumerate(names) if name in TRIP_COLUMNS)
+
 
 
 def test_canonical_table_replaces_every_earlier_date(spark, tmp_path):

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.operators.joins import join_bounded
+from tripflow.operators.joins import join_stored
 
 # WGS-84 semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
@@ -204,22 +204,21 @@ def station_pair_distances(trips: DataFrame) -> DataFrame:
     """Distance for every distinct pair of start and end positions."""
     pairs = (
         trips.select(*POSITION_COLUMNS)
-        .dropna(subset=POSITION_COLUMNS)
+        .filter(" AND ".join(f"{c} IS NOT NULL" for c in POSITION_COLUMNS))
         .distinct()
     )
     return pairs.withColumn("distance_m", vincenty_metres(*[F.col(c) for c in POSITION_COLUMNS]))
 
 
-def with_distance(trips: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def with_distance(trips: DataFrame) -> DataFrame:
     """Adds ``distance_m`` by a join with the distances of distinct position pairs.
 
-    The pair table grows with the square of the stations, not with the trips;
-    it is broadcast only when its counted size is under ``max_broadcast_rows``,
-    else joined by a shuffle.  Positions compare by value, so ``-0.0`` and
+    The pair table grows with the square of the stations, not with the trips.
+    Positions compare by value, so ``-0.0`` and
     ``0.0`` meet, as Spark normalises floating-point join keys.
     """
     distances = station_pair_distances(trips)
-    return join_bounded(trips, distances, POSITION_COLUMNS, "left", max_broadcast_rows)
+    return join_stored(trips, distances, POSITION_COLUMNS, "left")
 
 
 def with_speed(trips: DataFrame) -> DataFrame:

@@ -1,28 +1,23 @@
-"""Joins with a small side whose size is checked before it is broadcast."""
+"""Joins with a side that is worked out once and stored before it is joined."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tripflow.session import work_dir
 
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str,
-    max_broadcast_rows: int,
-) -> DataFrame:
-    """Joins ``big`` with ``small``, broadcasting ``small`` only when it is small.
 
-    ``small`` is persisted and counted first.  Under the row bound it is
-    broadcast, so ``big`` is never shuffled; over it, the join falls back to
-    a shuffle join (adaptive execution then splits skewed key ranges).
+def join_stored(big: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Joins ``big`` with ``small`` after writing ``small`` to a new folder.
+
+    Spark then knows its size in bytes and broadcasts it only below its own
+    threshold; beyond that, adaptive execution splits skewed keys.  Every call
+    works ``small`` out anew, so rows that arrived since the last one are in it.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.count()
-    side = F.broadcast(small) if rows <= max_broadcast_rows else small
-    return big.join(side, list(on), how)
+    spark = big.sparkSession
+    path = f"{work_dir(spark)}/join-sides/{uuid.uuid4().hex}"
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), list(on), how)

@@ -144,9 +144,15 @@ def classifier() -> Pipeline:
     )
 
 
-def train_classifier(train: DataFrame) -> PipelineModel:
-    """Fits the pipeline, then lets its label index map unseen types to 2.0."""
-    model = classifier().fit(train)
+def train_classifier(train: DataFrame, kept: DataFrame | None = None) -> PipelineModel:
+    """Fits the pipeline, then lets its label index map unseen types to 2.0.
+
+    The label index orders types by frequency over ``kept``, all rows before
+    the split, or over ``train`` if not given.
+    """
+    counted = train if kept is None else kept
+    stages = [s.fit(counted) if isinstance(s, StringIndexer) else s for s in classifier().getStages()]
+    model = Pipeline(stages=stages).fit(train)
     for stage in model.stages:
         if isinstance(stage, StringIndexerModel):
             stage.setHandleInvalid("keep")

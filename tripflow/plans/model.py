@@ -43,7 +43,7 @@ def _training_split(spark: SparkSession, folder: str) -> DataFrame:
 def train(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
     """Fits the model on the training share; returns it with the split rows."""
     rows = _training_split(spark, folder).persist()
-    model = ml.train_classifier(rows.filter(F.col("split") == "train"))
+    model = ml.train_classifier(rows.filter(F.col("split") == "train"), rows)
     return model, rows
 
 

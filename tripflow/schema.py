@@ -137,7 +137,9 @@ def parse_int(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    return _col(c).try_cast(T.DoubleType())
+    """The number (or ``NaN``) that the whole text is; type suffixes and hexadecimal give null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$|^\s*NaN\s*$"), c.try_cast(T.DoubleType()))
 
 
 def parse_birth_year(c: str | Column) -> Column:

@@ -34,7 +34,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def dataset_tag(path: str) -> str:
     """A short stable tag for an input folder, to keep outputs of inputs apart."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    full = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(full.encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, source: str, fresh: bool = False) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.operators.joins import join_bounded
+from tripflow.operators.joins import join_stored
 from tripflow.schema import (
     RAW_TRIP_SCHEMA,
     TRIP_COLUMNS,
@@ -24,16 +24,9 @@ from tripflow.schema import (
     from_text_fields,
 )
 
-# Widest line the readers split; fields past it are ignored.
-MAX_FIELDS = 40
-# Header files that are broadcast to the lines of their file at most.
-MAX_BROADCAST_FILES = 100_000
-
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# Schemas for from_csv, as DDL text: MAX_FIELDS generic fields, and the
-# fifteen trip fields by position.
-_FIELDS = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+# Schema for from_csv, as DDL text: the fifteen trip fields by position.
 _POSITIONAL = ", ".join(f"{c} string" for c in TRIP_COLUMNS)
 
 
@@ -79,14 +72,15 @@ def normalise_header_name(name: Column) -> Column:
     return F.when(snake == F.lit("birthyear"), F.lit("birth_year")).otherwise(snake)
 
 
-def _with_fields(df: DataFrame, *keep: str) -> DataFrame:
-    """Splits each line once into a struct, then lays its fields out as an array.
+def _with_fields(df: DataFrame, width: int, *keep: str) -> DataFrame:
+    """Splits each line once into a struct of ``width`` fields, then lays its fields out as an array.
 
     The parse is its own projection, so the per-field reads below it reuse one
     parsed struct instead of parsing the line once per field.
     """
-    parsed = df.select(*keep, F.from_csv(_text(), _FIELDS, CSV_OPTIONS).alias("_parsed"))
-    return parsed.select(*keep, F.array(*[F.col(f"_parsed.f{i}") for i in range(MAX_FIELDS)]).alias("fields"))
+    fields = ", ".join(f"f{i} string" for i in range(width))
+    parsed = df.select(*keep, F.from_csv(_text(), fields, CSV_OPTIONS).alias("_parsed"))
+    return parsed.select(*keep, F.array(*[F.col(f"_parsed.f{i}") for i in range(width)]).alias("fields"))
 
 
 def named_rows(lines: DataFrame) -> DataFrame:
@@ -94,14 +88,15 @@ def named_rows(lines: DataFrame) -> DataFrame:
     file's own header.
 
     The header table has one row per file; it meets the data lines by a join
-    on ``file_name``, broadcast when the counted number of headed files is
-    small and shuffled otherwise.
+    on ``file_name``.  Lines are split as wide as the widest header.
     """
-    headers = _with_fields(lines.filter(is_header_line()), "file_name").select(
+    commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
+    width = (lines.filter(is_header_line()).agg(F.max(commas)).first()[0] or 0) + 1
+    headers = _with_fields(lines.filter(is_header_line()), width, "file_name").select(
         "file_name", F.transform(F.col("fields"), normalise_header_name).alias("names")
     )
-    data = _with_fields(lines.filter((F.col("line_no") > F.lit(1)) & ~_is_blank(_text())), "file_name", "line_no")
-    joined = join_bounded(data, headers, ["file_name"], "inner", MAX_BROADCAST_FILES)
+    data = _with_fields(lines.filter((F.col("line_no") > F.lit(1)) & ~_is_blank(_text())), width, "file_name", "line_no")
+    joined = join_stored(data, headers, ["file_name"], "inner")
     values = [
         F.get(F.col("fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - F.lit(1)).alias(c)
         for c in TRIP_COLUMNS
