@@ -174,3 +174,84 @@ def test_empty_inputs(spark):
     assert win.middle_trip(timed, "2 seconds").count() == 0
     messages = spark.createDataFrame([], msg.BUS_SCHEMA)
     assert win.window_starts(spark, messages, 2, "timestamp").count() == 0
+
+
+def _messages(spark, values):
+    """Messages with made-up values, the offset being the place in the list."""
+    rows = [(v if v is None or isinstance(v, bytes) else v.encode(), i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "value binary, offset bigint")
+    return df.select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit("topic").alias("topic"),
+        F.lit(0).alias("partition"),
+        "offset",
+        F.timestamp_seconds(F.lit(0)).alias("timestamp"),
+    )
+
+
+def test_only_one_whole_json_object_is_a_trip(spark):
+    broken, other = "value is not valid JSON", "JSON value is not an object"
+    cases = {  # deliberately corrupted for the test
+        '{"bikeid": "7"}': None,
+        " {} ": None,
+        '{"bikeid": "7"}{"bikeid": "8"}': broken,
+        '{"bikeid": "7"} x}': broken,
+        '{"bikeid": "7"}, {"bikeid": "8"}': broken,
+        '{"bikeid": "7"}], [{"bikeid": "8"}': broken,
+        "{'bikeid': '7'}": broken,
+        '{"usertype": "a\nb"}': broken,
+        '{"bikeid": "7"': broken,
+        "{oops": broken,
+        "": broken,
+        '[{"bikeid": "7"}]': other,
+        '"text"': other,
+        "12": other,
+        b"\xff{}": "value is not UTF-8",
+        None: "null value",
+    }
+    messages = _messages(spark, list(cases))
+    reasons = {r.offset: r.reason for r in msg.message_rejects(messages).collect()}
+    assert reasons == {i: reason for i, reason in enumerate(cases.values()) if reason}
+    for decode in (msg.decode_text_messages, msg.decode_typed_messages):
+        assert {r.offset for r in decode(messages).collect()} == set(range(len(cases))) - set(reasons)
+
+
+def test_typed_fields_take_only_their_json_type(spark):
+    values = [
+        '{"end_station_name": 12, "usertype": true, "starttime": 5, "start_station_latitude": "NaN", "bikeid": 7}',
+        '{"end_station_name": "12", "usertype": "a", "start_station_latitude": 40.5, "bikeid": "7", "gender": 1.0}',
+    ]
+    wrong, right = msg.decode_typed_messages(_messages(spark, values)).orderBy("offset").collect()
+    assert (wrong.end_station_name, wrong.usertype, wrong.starttime, wrong.start_station_latitude) == (None,) * 4
+    assert wrong.bikeid == 7
+    assert (right.end_station_name, right.usertype, right.start_station_latitude) == ("12", "a", 40.5)
+    assert (right.bikeid, right.gender) == (None, 1)
+
+
+def test_a_second_publish_continues_the_offsets(spark, tmp_path):
+    encoded = _messages(spark, ["{}", "{}"]).select("key", "value").coalesce(1)
+    for _ in range(2):
+        msg.write_messages(encoded, "topic", str(tmp_path / "topic"))
+    stored = msg.read_messages(spark, str(tmp_path / "topic")).collect()
+    assert sorted((r.partition, r.offset) for r in stored) == [(0, 0), (0, 1), (0, 2), (0, 3)]
+
+
+def test_utc_hours_in_the_gap_of_the_session_zone(spark):
+    from tripflow.plans.usage import usertype_mix
+
+    # 02:30 UTC on this day is an hour that New York's clocks skip as local time.
+    trips = spark.createDataFrame([(1362882600, "a", 60)], "at long, usertype string, tripduration int")
+    trips = trips.withColumn("starttime", F.timestamp_seconds("at"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [tuple(r) for r in usertype_mix(trips).collect()] == [(2, "a", 1, 60.0, 1.0)]
+        assert trips.select(iso_utc_seconds("starttime")).first()[0] == "2013-03-10T02:30:00Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stored_state_is_under_the_configured_folder(spark):
+    from tripflow.session import model_path
+
+    assert model_path(spark, "/data").startswith(spark.conf.get("spark.checkpoint.dir") + "/models/")

@@ -145,16 +145,27 @@ def test_trip_statistics_equal_the_separate_results(spark, data_root):
     assert bad.count() == 0
 
 
-@pytest.mark.parametrize("max_task_rows", [0, 1_000_000])
-def test_middle_trip_paths_agree_with_duckdb(spark, data_root, max_task_rows):
+def test_middle_trip_agrees_with_duckdb(spark, data_root):
     from compare import assert_same
     from tripflow.plans import streams
 
     path = os.path.join(data_root, "odd")
-    picked = win.middle_trip(streams.decoded_text(spark, path), "2 seconds", max_task_rows=max_task_rows)
+    picked = win.middle_trip(streams.decoded_text(spark, path), "2 seconds")
     assert_same(picked, path, streams.WINDOW_MIDDLE_TRIP_SQL)
 
 
+def test_middle_trip_among_equal_arrivals(spark):
+    start = dt.datetime(2013, 9, 2, 8, 0, 0)
+    late = start + dt.timedelta(seconds=1)
+    # One early trip, then nine that arrive together over three partitions.
+    rows = [(start, 5, 0)] + [(late, i % 3, i) for i in range(9)]
+    trips = spark.createDataFrame(rows, "arrival_ts timestamp, partition int, offset bigint")
+    trips = trips.withColumns({c: F.lit(1.0) for c in win.MIDDLE_FIELDS})
+    expected = sorted(rows)[len(rows) // 2]
+    picked = win.middle_trip(trips, "2 seconds").collect()
+    assert [(r.n, r.partition, r.offset) for r in picked] == [(10, *expected[1:])]
+
+
 def test_upsert_table_keeps_the_highest_version(spark, scratch):
     from tripflow.sinks.upsert import UpsertTable
 

@@ -41,6 +41,6 @@ def with_emit_time(df: DataFrame, column: str = "emitted_at") -> DataFrame:
 
 def iso_utc_seconds(column: str):
     """A timestamp as ISO-8601 UTC text to the second, e.g. ``2013-09-02T08:00:00Z``."""
-    return F.date_format(
-        F.to_utc_timestamp(F.col(column), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"
-    )
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(F.col(column)))
+    utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z"))

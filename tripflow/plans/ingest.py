@@ -133,9 +133,8 @@ def _typed_field(name: str, kind: str) -> str:
         )
     if kind == "double":
         return f"CASE WHEN {number} THEN CAST({j} AS DOUBLE) END"
-    if kind == "time":
-        return _TIME.format(x=f"json_extract_string(obj, '$.{name}')")
-    return f"json_extract_string(obj, '$.{name}')"
+    text = f"CASE WHEN json_type({j}) = 'VARCHAR' THEN json_extract_string(obj, '$.{name}') END"
+    return _TIME.format(x=f"({text})") if kind == "time" else text
 
 
 _KINDS = {

@@ -19,7 +19,7 @@ from tripflow.sinks.metrics import write_metric_lines
 from tripflow.sources import csv_lines
 from tripflow.sources import messages as msg
 from tripflow.streaming import windows as win
-from tripflow.streaming.jobs import WindowJob
+from tripflow.streaming.jobs import EPOCH, WindowJob
 
 
 def rider_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,6 @@ def scored_window_counts(model: PipelineModel, every: str = "2 seconds"):
 
 def middle_samples(
     source: str | None,
-    stage_path: str,
     every: str = "2 seconds",
     source_format: str = "parquet",
     source_options: dict | None = None,
@@ -160,31 +159,26 @@ def middle_samples(
     The closed windows of a batch span a short time range; the messages of
     that range are read again (a timestamp filter the Parquet scan prunes by)
     and the middle trip of each window is picked as in ``window_middle_trip``,
-    so no window's trips are ever held in the stream's state.  Each batch
-    stages its numbered trips in ``stage_path``, replacing the previous batch's.
+    so no window's trips are ever held in the stream's state.
     """
     fields = ",".join(f"{c}:{'int' if c == 'tripduration' else 'double'}" for c in win.MIDDLE_FIELDS)
     sample_type = f"struct<{fields}>"
 
     def enrich(rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        bounds = rows.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        # As numbers, since Spark hands timestamps to Python as local times without a zone.
+        bounds = rows.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_end"))).first()
+        if bounds[0] is None:
             return rows.withColumn("sample", F.lit(None).cast(sample_type))
-        lo, hi = (_aware(bounds["lo"]), _aware(bounds["hi"]))
+        lo, hi = (EPOCH + dt.timedelta(microseconds=micros) for micros in bounds)
         messages = msg.read_message_range(spark, source, lo, hi, source_format, **(source_options or {}))
-        middle = win.middle_trip(msg.decode_text_messages(messages), every, stage_path=stage_path)
+        middle = win.middle_trip(msg.decode_text_messages(messages), every)
         samples = middle.select("window_start", F.struct(*win.MIDDLE_FIELDS).alias("sample"))
         return rows.join(samples, "window_start", "left")
 
     return enrich
 
 
-def _aware(value: dt.datetime) -> dt.datetime:
-    # Spark hands timestamps to Python as naive local times.
-    return value.astimezone(dt.timezone.utc) if value.tzinfo is None else value
-
-
 def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
     """A stream job scoring text-topic trips, one row per 2 s window.
 
@@ -204,7 +198,7 @@ def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
         rejects=f"{base}/rejects",
         checkpoint=f"{base}/checkpoint",
         state_partitions=state_partitions(spark),
-        enrich=middle_samples(source, f"{base}/middle_stage"),
+        enrich=middle_samples(source),
     )
 
 

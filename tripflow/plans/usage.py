@@ -66,7 +66,7 @@ def usertype_mix(trips_df: DataFrame) -> DataFrame:
     The share divides by the hour's total with a window over the aggregate,
     which holds at most 24 hours times the rider types.
     """
-    hour = F.hour(F.to_utc_timestamp(F.col("starttime"), F.current_timezone()))
+    hour = F.pmod(F.floor(F.unix_seconds("starttime") / 3600), F.lit(24)).cast("int")
     counts = (
         trips_df.filter(F.col("starttime").isNotNull())
         .groupBy(hour.alias("hour"), "usertype")

@@ -16,20 +16,19 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored results of this session."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    """The shared folder for checkpoints and stored results, the same in every session with one setting."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
+    if configured:
+        return configured.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
-        configured = tempfile.mkdtemp(prefix="tripflow-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
+    # Spark appends a folder of its own for each session.
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def dataset_tag(path: str) -> str:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ from tripflow.schema import (
     MISSING_YEAR_NUMBER,
     MISSING_YEAR_TEXT,
     SPACED_NAMES,
+    STRING_COLUMNS,
+    TIME_COLUMNS,
     TRIP_COLUMNS,
     from_text_fields,
     parse_time,
@@ -57,18 +60,22 @@ SPACED_TO_CANONICAL = dict(zip(SPACED_NAMES, TRIP_COLUMNS))
 _TEXT_JSON = T.StructType([T.StructField(n, T.StringType()) for n in SPACED_NAMES])
 
 # Typed topic schema.  Integer fields are read as doubles so that a whole
-# number in any notation converts and a fraction or a non-number does not.
+# number in any notation converts and a fraction or a non-number does not;
+# text fields keep their JSON type, so that only strings fill them.
 _TYPED_JSON = T.StructType(
     [
         T.StructField(
             c,
-            T.DoubleType() if (c in INT_COLUMNS or c in DOUBLE_COLUMNS or c == "birth_year") else T.StringType(),
+            T.DoubleType() if (c in INT_COLUMNS or c in DOUBLE_COLUMNS or c == "birth_year") else T.VariantType(),
         )
         for c in TRIP_COLUMNS
     ]
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+# Enough to tell whether a message is an object; the parser skips its other fields.
+_ANY_OBJECT = T.StructType([T.StructField(TRIP_COLUMNS[0], T.StringType())])
+
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 # ---------------------------------------------------------------- reading
@@ -140,20 +147,30 @@ def _value_text() -> Column:
     return F.col("value").cast("string")
 
 
+def _json_value(kind: T.DataType) -> Column:
+    """An array of the message's one JSON value and an empty object, of another size or null for other text.
+
+    Spark's parser stops after a complete value.  With the array around it, text that
+    follows the value breaks the array or changes its size.
+    """
+    return F.from_json(F.concat(F.lit("["), _value_text(), F.lit(",{}]")), T.ArrayType(kind), _JSON_OPTIONS)
+
+
+def _is_one_value(parsed: Column) -> Column:
+    return F.coalesce(F.size(parsed) == 2, F.lit(False))
+
+
 def reject_reason() -> Column:
     """Why a message cannot become a trip, or null when it can."""
-    text = _value_text()
+    found = _json_value(_ANY_OBJECT)
     return (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(~F.is_valid_utf8(text), F.lit("value is not UTF-8"))
+        .when(~F.is_valid_utf8(_value_text()), F.lit("value is not UTF-8"))
         .when(
-            F.json_object_keys(text).isNull() | ~text.rlike(r"\}\s*$"),
-            # Text that opens an object but is not one is broken JSON; other
-            # parseable text is JSON of another kind (an array, a string ...).
-            F.when(
-                F.try_parse_json(text).isNotNull() & ~text.rlike(r"^\s*\{"),
-                F.lit("JSON value is not an object"),
-            ).otherwise(F.lit("value is not valid JSON")),
+            ~_is_one_value(found) | F.get(found, F.lit(0)).isNull(),
+            F.when(_is_one_value(_json_value(T.VariantType())), F.lit("JSON value is not an object")).otherwise(
+                F.lit("value is not valid JSON")
+            ),
         )
     )
 
@@ -185,13 +202,21 @@ def typed_fields(parsed: Column) -> list[Column]:
             out.append(F.when(year != F.lit(MISSING_YEAR_NUMBER), year).alias(c))
         elif c in INT_COLUMNS:
             out.append(whole_int(v).alias(c))
-        elif c in ("starttime", "stoptime"):
-            out.append(parse_time(v).alias(c))
+        elif c in TIME_COLUMNS:
+            out.append(parse_time(_json_string(v)).alias(c))
+        elif c in STRING_COLUMNS:
+            out.append(_json_string(v).alias(c))
         else:
-            out.append(v.alias(c))
+            # JSON has no such number, so it was the string "NaN" or "Infinity".
+            out.append(F.when(F.abs(v) < F.lit(float("inf")), v).alias(c))
     return out
 
 
+def _json_string(value: Column) -> Column:
+    """The text of a JSON string; null for a value of another type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def decode_text_messages(messages: DataFrame) -> DataFrame:
     """Text-topic messages that are JSON objects, as canonical trips.
 
@@ -199,7 +224,7 @@ def decode_text_messages(messages: DataFrame) -> DataFrame:
     are ignored; a missing key or a value that does not convert gives null.
     """
     good = messages.filter(reject_reason().isNull())
-    parsed = good.select(*_meta(), F.from_json(_value_text(), _TEXT_JSON, _JSON_OPTIONS).alias("_parsed"))
+    parsed = good.select(*_meta(), F.get(_json_value(_TEXT_JSON), F.lit(0)).alias("_parsed"))
     raw = parsed.select(*_meta_names(), *text_fields(F.col("_parsed")))
     names = {c: c for c in TRIP_COLUMNS}
     return raw.select(*_meta_names(), *from_text_fields(raw, names))
@@ -216,7 +241,7 @@ def decode_typed_messages(messages: DataFrame) -> DataFrame:
     only with a whole number in range), birth year -1 means unknown.
     """
     good = messages.filter(reject_reason().isNull())
-    parsed = good.select(*_meta(), F.from_json(_value_text(), _TYPED_JSON, _JSON_OPTIONS).alias("_parsed"))
+    parsed = good.select(*_meta(), F.get(_json_value(_TYPED_JSON), F.lit(0)).alias("_parsed"))
     return parsed.select(*_meta_names(), *typed_fields(F.col("_parsed")))
 
 
@@ -271,25 +296,38 @@ def encode_typed_messages(raw_trips: DataFrame, key: Column | str = TYPED_KEY) -
     return raw_trips.select(F.encode(key_col, "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
-def with_bus_columns(encoded: DataFrame, topic: str) -> DataFrame:
+def with_bus_columns(encoded: DataFrame, topic: str, first_offset: int = 0) -> DataFrame:
     """Adds bus columns to encoded rows: each task is one bus partition and its
-    rows get consecutive offsets from 0, stamped with the publishing time."""
+    rows get consecutive offsets from ``first_offset``, stamped with the publishing time."""
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return encoded.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        within.alias("offset"),
+        (within + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
 
 
+def _next_offset(spark: SparkSession, path: str, format: str) -> int:
+    """The offset after all that a folder holds; 0 for a new folder."""
+    try:
+        stored = spark.read.schema(BUS_SCHEMA).format(format).load(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return 0
+    highest = stored.agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
+
+
 def write_messages(encoded: DataFrame, topic: str, path: str | None = None, format: str = "parquet", **options: str) -> None:
     """Publishes encoded rows to a topic, or to a folder in the bus layout.
 
     With ``format='kafka'`` the rows go to the topic through the Kafka sink;
-    otherwise they are appended as Parquet files with the bus columns.
+    otherwise they are appended as files with the bus columns, with offsets
+    above those that the folder already holds.
     """
     if format == "kafka":
         (
@@ -300,4 +338,5 @@ def write_messages(encoded: DataFrame, topic: str, path: str | None = None, form
             .save()
         )
         return
-    with_bus_columns(encoded, topic).write.mode("append").format(format).options(**options).save(path)
+    first_offset = _next_offset(encoded.sparkSession, path, format)
+    with_bus_columns(encoded, topic, first_offset).write.mode("append").format(format).options(**options).save(path)

@@ -29,7 +29,7 @@ from tripflow.sources import messages as msg
 
 LATENESS = "2 minutes"
 
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 _FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
@@ -90,6 +90,9 @@ class WindowJob:
             if self.enrich is not None:
                 out = self.enrich(out).persist()
                 cached.append(out)
+            # The first batch gives the tables their columns; later ones without a closed window add nothing.
+            if version > 0 and out.isEmpty():
+                return
             self.table.write(out, version)
             for name, project in (self.splits or {}).items():
                 self.split_table(name).write(project(out), version)
@@ -184,7 +187,7 @@ class WindowJob:
         watermark = _watermark(progress)
         # Rows of windows that end after the watermark; one window length of
         # slack keeps every row of such a window.
-        start = (watermark - _interval(self.every)) if watermark is not None else _EPOCH
+        start = (watermark - _interval(self.every)) if watermark is not None else EPOCH
         stored = msg.read_message_range(
             spark, self.source, start, _FAR_FUTURE, self.source_format, **(self.source_options or {})
         )

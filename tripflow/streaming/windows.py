@@ -208,78 +208,39 @@ MIDDLE_FIELDS = [
 ]
 
 
-# Largest window, in trips, that one task may sort when picking middle trips.
-MAX_WINDOW_ROWS_PER_TASK = 1_000_000
-
-
-def middle_trip(
-    trips: DataFrame,
-    every: str = "2 seconds",
-    time_col: str = TIME_COL,
-    stage_path: str | None = None,
-    max_task_rows: int = MAX_WINDOW_ROWS_PER_TASK,
-) -> DataFrame:
+def middle_trip(trips: DataFrame, every: str = "2 seconds", time_col: str = TIME_COL) -> DataFrame:
     """Per window, the trip at zero-based position ``n // 2`` in
     (arrival, partition, offset) order, with its coordinates and duration.
 
-    The window sizes are counted first (a partial aggregate).  When the
-    largest window is within ``max_task_rows``, each window is sorted by one
-    task (a ranking window function, which spills).  Otherwise no window is
-    sorted by a single task: see ``_middle_by_global_position``.
+    Trips are first counted per window and arrival millisecond, which finds the
+    millisecond that holds the position.  Only the trips of that millisecond
+    are ranked, so no task sorts a whole window.
     """
-    keys = [time_col, "partition", "offset"]
-    rows = trips.select(window_of(every, time_col), *keys, *MIDDLE_FIELDS).select(
-        *_bounds(), *keys, *MIDDLE_FIELDS
+    order = [time_col, "partition", "offset"]
+    rows = trips.select(window_of(every, time_col), *order, *MIDDLE_FIELDS).select(
+        *_bounds(), F.unix_millis(F.col(time_col)).alias("milli"), *order, *MIDDLE_FIELDS
+    )
+    counts = rows.groupBy(F.col("window_start").alias("start"), F.col("milli").alias("at")).agg(
+        F.count(F.lit(1)).alias("held")
     )
-    largest = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if largest is not None and largest > max_task_rows:
-        return _middle_by_global_position(rows, keys, stage_path)
-    ordered = Window.partitionBy("window_start").orderBy(*[F.col(k) for k in keys])
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Both window functions share one partitioning and order, so Spark sorts once.
+    whole = Window.partitionBy("start")
+    earlier = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("held").over(earlier), F.lit(0))
+    wanted = (
+        counts.withColumn("n", F.sum("held").over(whole))
+        .withColumn("place", F.floor(F.col("n") / F.lit(2)) - before)
+        .filter((F.col("place") >= 0) & (F.col("place") < F.col("held")))
+        .drop("held")
+    )
+    in_order = Window.partitionBy("window_start").orderBy(*order)
     picked = (
-        rows.withColumn("n", F.count(F.lit(1)).over(whole))
-        .withColumn("_pos", F.row_number().over(ordered) - F.lit(1))
-        .filter(F.col("_pos") == F.floor(F.col("n") / F.lit(2)))
+        rows.join(wanted, (F.col("window_start") == F.col("start")) & (F.col("milli") == F.col("at")))
+        .withColumn("turn", F.row_number().over(in_order) - F.lit(1))
+        .filter(F.col("turn") == F.col("place"))
     )
     return picked.select("window_start", "window_end", "n", "partition", "offset", *MIDDLE_FIELDS)
 
 
-def _middle_by_global_position(rows: DataFrame, keys: list[str], stage_path: str | None) -> DataFrame:
-    """Middle trips when a window is too large for one task.
-
-    The trips are range-partitioned and sorted on (window, arrival, partition,
-    offset), which spreads a large window over several tasks.  Each trip takes
-    its partition number and its position in that partition, and the numbered
-    trips are materialised (to ``stage_path``, overwritten, or else by a
-    checkpoint) so that every later step sees the same numbers.  A trip's
-    global position is the number of trips in earlier partitions (one count
-    per partition) plus its position in its own.  Per window, the first
-    position and the count (partial aggregates) give the wanted position,
-    which is joined back on that unique key.
-    """
-    spark = rows.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ordered = rows.repartitionByRange(parts, "window_start", *keys).sortWithinPartitions("window_start", *keys)
-    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = ordered.select("*", F.spark_partition_id().alias("_part"), local.alias("_pos"))
-    if stage_path is None:
-        numbered = numbered.checkpoint()
-    else:
-        numbered.write.mode("overwrite").parquet(stage_path)
-        numbered = spark.read.parquet(stage_path)
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    # One row per partition: a broadcast bounded by the partition count.
-    ranked = numbered.join(F.broadcast(starts), "_part").withColumn("_rank", F.col("_start") + F.col("_pos"))
-    targets = ranked.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_rank").alias("_first")
-    ).select("window_start", "n", (F.col("_first") + F.floor(F.col("n") / F.lit(2))).alias("_rank"))
-    picked = ranked.join(targets.drop("window_start"), "_rank")
-    return picked.select("window_start", "window_end", "n", "partition", "offset", *MIDDLE_FIELDS)
-
-
 def window_starts(spark, rows: DataFrame, seconds: int, time_col: str = TIME_COL) -> DataFrame:
     """Every ``seconds``-long window start from the first to the last row.
 
