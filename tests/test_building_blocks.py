@@ -255,3 +255,24 @@ def test_stored_state_is_under_the_configured_folder(spark):
     from tripflow.session import model_path
 
     assert model_path(spark, "/data").startswith(spark.conf.get("spark.checkpoint.dir") + "/models/")
+
+
+def test_command_line_takes_the_bounds_of_a_report(spark, tmp_path):
+    from tripflow.__main__ import main
+    from tripflow.schema import RAW_TRIP_SCHEMA
+
+    day = "2013-08-{} 08:00:00".format
+    rows = [
+        (600, day(16), day(16), 1, "A", 40.72, -73.97, 2, "B", 40.7, -73.97, bike, "Subscriber", "1980", 1)
+        for bike in (1, 2)
+    ]
+    rows[1] = (*rows[1][:1], day(21), day(21), *rows[1][3:])
+    spark.createDataFrame(rows, RAW_TRIP_SCHEMA).write.parquet(str(tmp_path / "rides.parquet"))
+    for options, bikes in (
+        ([], {1, 2}),
+        (["--set", f"started_after={day(20)}"], {2}),
+        (["--set", "min_start_lat=40.75"], set()),
+    ):
+        out = str(tmp_path / "out")
+        assert main(["run", "filtered_rides", str(tmp_path), "--out", out, *options]) == 0
+        assert {r.bikeid for r in spark.read.parquet(out).collect()} == bikes

@@ -2,10 +2,12 @@
 
     python -m tripflow list
     python -m tripflow run trip_report_batch /data/trips --show 30
+    python -m tripflow run trip_report_batch /data/trips --set min_start_lat=40.75 --set "started_after=2013-08-20 00:00:00"
+    python -m tripflow run avenue_duration_stats_stream /data/trips --set contains=Street --set "every=10 seconds"
     spark-submit --py-files tripflow.zip tripflow/__main__.py run score_rides /data/trips --out /data/out/scores
 
 A job's result is shown (``--show``) or written as Parquet (``--out``,
-replacing that folder).  The session comes from ``SparkSession.builder``, so
+replacing that folder).  ``--set`` gives a job's keyword arguments.  The session comes from ``SparkSession.builder``, so
 master, memory and ``spark.checkpoint.dir`` come from the usual Spark settings.
 """
 
@@ -29,6 +31,17 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def setting(text: str) -> tuple[str, float | str]:
+    """``name=value`` as a pair; a value that is a number becomes one."""
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    try:
+        return name, float(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tripflow", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding the tables (rides.parquet, ...)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--out", help="write the result here as Parquet, replacing the folder")
+    run.add_argument("--set", type=setting, action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -48,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m tripflow list'")
     spark = SparkSession.builder.appName(f"tripflow {args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **dict(args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -35,18 +35,22 @@ def trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_rides(spark, table(folder, "rides"))
 
 
-def filtered(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips passing the report filter, with a pushable prefilter on the start text."""
-    rides = read_rides(spark, table(folder, "rides"), started_after=flt.STARTED_AFTER)
-    return flt.filter_trips(rides)
+def filtered(spark: SparkSession, folder: str, started_after: str = flt.STARTED_AFTER, **bounds: float) -> DataFrame:
+    """Trips passing the report filter, with a pushable prefilter on the start text.
+
+    The report jobs pass on the bounds of ``filter_trips``: ``min_start_lat``,
+    ``max_end_lon`` and ``started_after``.
+    """
+    rides = read_rides(spark, table(folder, "rides"), started_after=started_after)
+    return flt.filter_trips(rides, started_after=started_after, **bounds)
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def filtered_rides(spark: SparkSession, folder: str) -> DataFrame:
+def filtered_rides(spark: SparkSession, folder: str, **bounds) -> DataFrame:
     """Trips north of 40.70, west of -73.96 at the end, started after 2013-08-15."""
-    return filtered(spark, folder)
+    return filtered(spark, folder, **bounds)
 
 
 def canonical_rides_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,51 +64,51 @@ def ride_locations(spark: SparkSession, folder: str) -> DataFrame:
     return with_locations(trips(spark, folder))
 
 
-def preview_filtered_rides(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.preview_trips(filtered(spark, folder), 50)
+def preview_filtered_rides(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return ranking.preview_trips(filtered(spark, folder, **bounds), 50)
 
 
 def ride_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return parse_failures(read_raw_rides(spark, table(folder, "rides")))
 
 
-def route_duration_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.route_variability(filtered(spark, folder))
+def route_duration_spread(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return agg.route_variability(filtered(spark, folder, **bounds))
 
 
-def steadiest_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.steadiest_routes(filtered(spark, folder), k=1, min_trips=2)
+def steadiest_routes(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return ranking.steadiest_routes(filtered(spark, folder, **bounds), k=1, min_trips=2)
 
 
-def usertype_mean_duration(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.slow_usertypes(filtered(spark, folder), 600)
+def usertype_mean_duration(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return ranking.slow_usertypes(filtered(spark, folder, **bounds), 600)
 
 
-def birth_year_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.cohort_stats(filtered(spark, folder))
+def birth_year_cohorts(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return agg.cohort_stats(filtered(spark, folder, **bounds))
 
 
-def ranked_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.rank_cohorts(filtered(spark, folder), "199", 2013)
+def ranked_cohorts(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return ranking.rank_cohorts(filtered(spark, folder, **bounds), "199", 2013)
 
 
-def destination_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.destination_stats(filtered(spark, folder))
+def destination_duration_stats(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return agg.destination_stats(filtered(spark, folder, **bounds))
 
 
-def ranked_avenue_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.rank_destinations(filtered(spark, folder), "%Avenue%")
+def ranked_avenue_destinations(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return ranking.rank_destinations(filtered(spark, folder, **bounds), "%Avenue%")
 
 
-def bike_gender_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.bike_usage(filtered(spark, folder))
+def bike_gender_usage(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return agg.bike_usage(filtered(spark, folder, **bounds))
 
 
-def top_female_bikes(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.top_bikes(filtered(spark, folder), gender=2, k=1)
+def top_female_bikes(spark: SparkSession, folder: str, **bounds) -> DataFrame:
+    return ranking.top_bikes(filtered(spark, folder, **bounds), gender=2, k=1)
 
 
-def trip_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+def trip_report_batch(spark: SparkSession, folder: str, **bounds) -> DataFrame:
     """Builds the five-section report and returns its rows.
 
     The trips are scanned once: the aggregates of all five sections (a table
@@ -114,7 +118,7 @@ def trip_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     order) is written from that table, overwriting the previous report.
     """
     base = job_dir(spark, "trip_report", folder)
-    trips_kept = filtered(spark, folder)
+    trips_kept = filtered(spark, folder, **bounds)
     report_aggregates(trips_kept).write.mode("overwrite").parquet(f"{base}/aggregates")
     shared = spark.read.parquet(f"{base}/aggregates")
     report_lines(trips_kept, aggregates=shared).write.mode("overwrite").parquet(f"{base}/rows")
@@ -123,12 +127,12 @@ def trip_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def avenue_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.duration_stats_containing(trips(spark, folder), "Avenue")
+def avenue_duration_stats(spark: SparkSession, folder: str, contains: str = "Avenue") -> DataFrame:
+    return agg.duration_stats_containing(trips(spark, folder), contains)
 
 
-def ave_duration_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.duration_summary(trips(spark, folder), "Ave")
+def ave_duration_summary(spark: SparkSession, folder: str, contains: str = "Ave") -> DataFrame:
+    return agg.duration_summary(trips(spark, folder), contains)
 
 
 def destination_counts(spark: SparkSession, folder: str) -> DataFrame:

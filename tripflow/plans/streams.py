@@ -79,35 +79,39 @@ def state_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
-def avenue_stats_job(spark: SparkSession, folder: str) -> WindowJob:
+def avenue_stats_job(
+    spark: SparkSession, folder: str, contains: str = "Avenue", every: str = "2 seconds"
+) -> WindowJob:
     return _job(
         spark,
         folder,
         "avenue_duration_stats_stream",
         TEXT,
         msg.decode_text_messages,
-        lambda t: win.windowed_duration_stats(t, "Avenue", "2 seconds"),
-        "2 seconds",
+        lambda t: win.windowed_duration_stats(t, contains, every),
+        every,
     )
 
 
-def avenue_duration_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
-    job = avenue_stats_job(spark, folder)
+def avenue_duration_stats_stream(
+    spark: SparkSession, folder: str, contains: str = "Avenue", every: str = "2 seconds"
+) -> DataFrame:
+    job = avenue_stats_job(spark, folder, contains, every)
     job.run_available(spark)
     return job.read_results(spark).select(
         "window_start", "window_end", "end_station", "max_duration", "min_duration", "trips", "stddev_pop_duration"
     )
 
 
-def top_destinations_stream(spark: SparkSession, folder: str) -> DataFrame:
+def top_destinations_stream(spark: SparkSession, folder: str, every: str = "2 seconds") -> DataFrame:
     job = _job(
         spark,
         folder,
         "top_destinations_stream",
         TEXT,
         msg.decode_text_messages,
-        lambda t: win.windowed_top_destinations(t, 3, "2 seconds"),
-        "2 seconds",
+        lambda t: win.windowed_top_destinations(t, 3, every),
+        every,
     )
     job.run_available(spark)
     return job.read_results(spark).select("window_start", "window_end", *TOP_COLUMNS)
