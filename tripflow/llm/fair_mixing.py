@@ -32,6 +32,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 #: Rows that one task sorts; slices of this size follow the input, so it sets tasks, not results.
 SLICE_ROWS = 1_000
+#: Steps that a span of virtual time is cut into when looking for the place where the budget runs out.
+STEPS = 4_096
 
 
 def targets(sources: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -83,6 +85,35 @@ def shuffle_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def _within_budget(sent: DataFrame, budget: float, slice_rows: int) -> DataFrame:
+    """The rows of a stored table that come first by ``stamp`` and hold ``budget`` words, to within half a row.
+
+    Words are summed by step of virtual time.  The step in which the budget runs out is
+    cut into steps again, until one task can sort its rows.
+    """
+    edge, earlier, left = sent, [], budget
+    span = sent.agg(F.min("stamp").alias("low"), F.max("stamp").alias("high"), F.count("*").alias("rows")).first()
+    while span["rows"] > slice_rows and span["low"] < span["high"]:
+        step = F.floor((F.col("stamp") - span["low"]) / (span["high"] - span["low"]) * STEPS)
+        by_step = edge.groupBy(step.alias("step")).agg(
+            F.sum("size").alias("words"),
+            F.min("stamp").alias("low"),
+            F.max("stamp").alias("high"),
+            F.count("*").alias("rows"),
+        )
+        upto = F.sum("words").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
+        span = by_step.withColumn("upto", upto).filter(F.col("upto") > F.floor(F.lit(left))).orderBy("step").first()
+        if span is None:
+            return sent
+        earlier.append(edge.filter(step < span["step"]))
+        edge = edge.filter(step == span["step"])
+        left -= span["upto"] - span["words"]
+    in_time = Window.orderBy("stamp", F.col("source").asc_nulls_last(), "pass", "key")
+    upto = F.sum("size").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    edge = edge.withColumn("upto", upto).filter(F.col("upto") - F.col("size") / 2 <= left).drop("upto")
+    return functools.reduce(DataFrame.unionByName, earlier, edge)
+
+
 def plan_mix(
     sized: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
@@ -114,27 +145,7 @@ def plan_mix(
     )
     sent = staged(sent, "mix-stamps")
     budget = sources.agg(F.sum("target")).first()[0] or 0.0
-    # Sources send at even rates, so equal steps of virtual time hold about equal numbers of words.
-    steps = max(1, largest // slice_rows) * 64
-    by_step = sent.groupBy(F.floor(F.col("stamp") * steps).alias("step")).agg(F.sum("size").alias("words"))
-    upto = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    over = (
-        by_step.withColumn("upto", F.sum("words").over(upto))
-        .filter(F.col("upto") > F.floor(F.lit(budget)))
-        .orderBy("step")
-        .select("step", (F.col("upto") - F.col("words")).alias("before"))
-        .first()
-    )
-    if over is not None:
-        step = F.floor(F.col("stamp") * steps)
-        in_time = Window.orderBy("stamp", F.col("source").asc_nulls_last(), "pass", "key")
-        edge = (
-            sent.filter(step == over["step"])
-            .withColumn("upto", F.sum("size").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-            .filter(F.col("upto") - F.col("size") / 2 <= budget - over["before"])
-            .drop("upto")
-        )
-        sent = sent.filter(step < over["step"]).unionByName(edge)
+    sent = _within_budget(sent, budget, slice_rows)
     cuts = sent.groupBy(F.col("source").alias("of")).agg(F.max(F.struct("pass", "key")).alias("last"))
     return staged(
         sources.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
