@@ -123,6 +123,16 @@ def test_token_store_round_trip(spark, docs, texts):
     assert found == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
 
 
+def test_words_encode_as_whole_texts_do():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_store.WordEncoder(file.read())
+    rng = random.Random(4)
+    parts = ["a", "The", "don't", "7", "!!", "é", "e\u0301", "İ", "中文", "<|endoftext|>", *" \n\x0b\x1c\x1f\x85\xa0\u180e\u200b\u2028\u3000"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000)]
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(e.ids, encoder.kind).tobytes() for e in plain]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(3).integers(0, 1 << 63, 5000).astype(np.uint64)
     assert sorted(PerfectHash.build(keys)(keys)) == list(range(5000))

@@ -17,7 +17,6 @@ alike; an empty table gives an empty result.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,14 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripflow.llm.batches import by_text
+from tripflow.llm.words import unicode_words
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a task remembers; at the limit it starts anew.
 REMEMBERED_WORDS = 1_000_000
-#: White space by Unicode; ``str.split`` would also cut at the separators U+001C to U+001F.
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 @dataclass(frozen=True)
@@ -51,12 +48,6 @@ class UnigramVocabulary:
         return cls(tuple(scored), "<0x00>" in pieces and "<0xFF>" in pieces)
 
 
-def words_of(text: str | None) -> list[str]:
-    if not text:
-        return []
-    return [w for w in _SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
-
-
 class Counter:
     """Solves words under one vocabulary and remembers their counts."""
 
@@ -104,7 +95,7 @@ class Counter:
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text."""
-        split = [words_of(text) for text in texts]
+        split = [unicode_words(text) for text in texts]
         new = set(itertools.chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()

@@ -41,6 +41,7 @@ from tokenizers import Tokenizer
 
 from tripflow.llm.batches import by_text
 from tripflow.llm.perfect_hash import PerfectHash
+from tripflow.llm.words import unicode_words
 
 END_ID = 1
 SHARD_TEXT_BYTES = 32 << 20
@@ -86,7 +87,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as raw bytes."""
-        split = [(text or "").split() for text in texts]
+        split = [unicode_words(text) for text in texts]
         new = set(itertools.chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
