@@ -9,7 +9,10 @@ pivots).  Distances obey the triangle inequality, so a pair whose rows differ by
 than ``d`` anywhere is discarded; what survives is verified on the bits.
 
 A bucket yields links that connect what belongs together, not all its pairs, so a
-group of thousands of near copies costs as many links as it has members.
+group of thousands of near copies costs as many links as it has members.  A crowded
+bucket is dealt out again, in the same way, by the bits that its members don't share;
+what then meets agrees on all but 15 bits, so no task ever holds more than 32,768 of a
+bucket's fingerprints, however many near copies there are.
 
 Defined results: null and blank texts have the fingerprint zero and link like any
 other; repeated rows share their component; an empty table gives an empty result.
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
-from tripflow.llm.stage import staged
+from tripflow.llm.stage import lookup, staged
 from tripflow.llm.words import python_words
 
 SHINGLE_WORDS = 3
@@ -35,6 +38,8 @@ MAX_DISTANCE = 3
 BLOCKS = 5
 N_PIVOTS = 32
 SEED = 42
+#: Fingerprints from which a bucket is dealt out again; sets the size of tasks, not what links.
+CROWDED = 1 << 15
 #: Fingerprints compared at once; bounds memory, not what is compared.
 CHUNK = 1 << 16
 
@@ -99,17 +104,48 @@ def bucket_links(codes: np.ndarray, pivots: np.ndarray, most: int) -> list[tuple
     return links
 
 
-def links(codes: DataFrame, most: int = MAX_DISTANCE, blocks: int = BLOCKS, n_pivots: int = N_PIVOTS) -> DataFrame:
+def _agreeing(places: list[int], parts: int, most: int) -> list[int]:
+    """Masks over some bit places, cut into parts: codes that differ in ``most`` of them are equal under one."""
+    edges = np.linspace(0, len(places), parts + 1).astype(int)
+    masks = [sum(1 << place for place in places[lo:hi]) for lo, hi in itertools.pairwise(edges)]
+    return [sum(pick) for pick in itertools.combinations(masks, parts - most)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _buckets(codes: DataFrame, most: int, blocks: int, crowded: int) -> DataFrame:
+    """``mask``, ``bucket`` and ``fingerprint``: every two codes within ``most`` bits share some bucket."""
+    masks = _agreeing(list(range(64)), blocks, most)
+    dealt = codes.select("fingerprint", F.explode(F.lit(list(map(_signed, masks)))).alias("mask"))
+    dealt = dealt.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    full = staged(dealt.groupBy("mask", "bucket").count().filter(F.col("count") > crowded), "crowded-buckets")
+    if full.isEmpty():
+        return dealt
+    finer = [
+        (_signed(mask), _signed(mask | more))
+        for mask in masks
+        for more in _agreeing([place for place in range(64) if not mask >> place & 1], 2 * most + 2, most)
+    ]
+    finer = F.broadcast(codes.sparkSession.createDataFrame(finer, "mask long, finer long"))
+    full = lookup(full.select("mask", "bucket"))
+    again = dealt.join(full, ["mask", "bucket"], "left_semi").join(finer, "mask")
+    again = again.select(
+        "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bucket")
+    )
+    return dealt.join(full, ["mask", "bucket"], "left_anti").unionByName(again)
+
+
+def links(
+    codes: DataFrame,
+    most: int = MAX_DISTANCE,
+    blocks: int = BLOCKS,
+    n_pivots: int = N_PIVOTS,
+    crowded: int = CROWDED,
+) -> DataFrame:
     """Links ``a``, ``b`` among distinct fingerprints (column ``fingerprint``)."""
-    edges = np.linspace(0, 64, blocks + 1).astype(int)
-    masks = [((1 << int(hi)) - 1) ^ ((1 << int(lo)) - 1) for lo, hi in zip(edges, edges[1:])]
-    chosen = [sum(pick) for pick in itertools.combinations(masks, blocks - most)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in chosen]
     pivots = np.random.default_rng(SEED).integers(0, 1 << 64, n_pivots, np.uint64, endpoint=False)
-    buckets = codes.select(
-        "fingerprint",
-        F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed))).alias("table", "bucket"),
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -120,7 +156,8 @@ def links(codes: DataFrame, most: int = MAX_DISTANCE, blocks: int = BLOCKS, n_pi
         pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    members = buckets.groupBy("table", "bucket").agg(F.collect_list("fingerprint").alias("members"))
+    buckets = _buckets(codes, most, blocks, crowded)
+    members = buckets.groupBy("mask", "bucket").agg(F.collect_list("fingerprint").alias("members"))
     return members.filter(F.size("members") > 1).select("members").mapInArrow(run, "a long, b long")
 
 
