@@ -276,3 +276,17 @@ def test_command_line_takes_the_bounds_of_a_report(spark, tmp_path):
         out = str(tmp_path / "out")
         assert main(["run", "filtered_rides", str(tmp_path), "--out", out, *options]) == 0
         assert {r.bikeid for r in spark.read.parquet(out).collect()} == bikes
+
+
+def test_command_line_reports_on_export_files(spark, tmp_path):
+    from tripflow.__main__ import main
+
+    # Made-up export lines: two fast trips to one station, one that the bounds leave out.
+    header = "tripduration,starttime,stoptime,start_station_id,start_station_name,start_lat,start_lon,end_station_id,end_station_name,end_lat,end_lon,bikeid,usertype,birth_year,gender"
+    line = "{},2013-08-20 08:00:00,2013-08-20 08:10:00,1,A,{},-73.97,2,\"B, north\",40.7,-73.97,7,Subscriber,\\N,1".format
+    (tmp_path / "trips.csv").write_text("\n".join([header, line(600, 40.76), line(800, 40.77), line(5, 40.72)]) + "\n")
+    out = str(tmp_path / "out")
+    options = ["--set", f"exports={tmp_path}/trips.csv", "--set", "min_start_lat=40.75"]
+    assert main(["run", "destination_duration_stats", str(tmp_path), "--out", out, *options]) == 0
+    row = spark.read.parquet(out).first().asDict()
+    assert "B, north" in row.values() and 700.0 in row.values()

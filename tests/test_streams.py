@@ -181,8 +181,15 @@ def test_upsert_table_keeps_the_highest_version(spark, scratch):
 
 
 def test_started_job_writes_closed_windows_as_data_arrives(spark, scratch):
+    from tripflow.sinks.metrics import write_metric_points
+
+    def publish(rows, version):
+        named = rows.select("window_start", F.lit("trips").alias("measurement"), F.col("trips").alias("predictions"))
+        write_metric_points(named, f"{scratch}/metrics", version)
+
     folder = f"{scratch}/topic"
     job = _job(scratch, folder, lateness="0 seconds")
+    job.publish = publish
     _write_file(spark, folder, _rows([(0, 1), (1, 7)]))
     rejects, results = job.start(spark)
     try:
@@ -191,7 +198,10 @@ def test_started_job_writes_closed_windows_as_data_arrives(spark, scratch):
         _write_file(spark, folder, _rows([(2, 12)]))
         results.processAllAvailable()
         rejects.processAllAvailable()
+        points = [r.value for r in spark.read.text(f"{scratch}/metrics").collect()]
     finally:
         results.stop()
         rejects.stop()
     assert _counts(spark, job) == {0: 1, 5: 1}
+    start = int(BASE.timestamp())
+    assert sorted(points) == [f"trips predictions=1i {start + at}000000000" for at in (0, 5)]

@@ -3,6 +3,7 @@
     python -m tripflow list
     python -m tripflow run trip_report_batch /data/trips --show 30
     python -m tripflow run trip_report_batch /data/trips --set min_start_lat=40.75 --set "started_after=2013-08-20 00:00:00"
+    python -m tripflow run trip_report_batch /data/trips --set "exports=/data/exports/2013-*.csv"
     python -m tripflow run avenue_duration_stats_stream /data/trips --set contains=Street --set "every=10 seconds"
     spark-submit --py-files tripflow.zip tripflow/__main__.py run score_rides /data/trips --out /data/out/scores
 

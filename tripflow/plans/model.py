@@ -15,7 +15,7 @@ from tripflow.plans.ingest import csv_lines_table, rides_from_text_messages
 from tripflow.plans.reports import TRIPS_CTE, table, trips
 from tripflow.plans.streams import TEXT, state_partitions
 from tripflow.session import job_dir, model_path
-from tripflow.sinks.metrics import write_metric_lines
+from tripflow.sinks.metrics import metric_lines, write_metric_points
 from tripflow.sources import csv_lines
 from tripflow.sources import messages as msg
 from tripflow.streaming import windows as win
@@ -184,7 +184,7 @@ def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
 
     The model is loaded once, before the query starts.  The stream's state
     holds counts per window; when windows close, their middle trips are added
-    from the stored topic.
+    from the stored topic, and their monitoring points go to the metrics folder.
     """
     model = saved_model(spark, folder)
     base = job_dir(spark, name, folder, fresh=True)
@@ -199,6 +199,7 @@ def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
         checkpoint=f"{base}/checkpoint",
         state_partitions=state_partitions(spark),
         enrich=middle_samples(source),
+        publish=lambda rows, version: write_metric_points(monitoring_points(rows), f"{base}/metrics", version),
     )
 
 
@@ -234,26 +235,20 @@ def monitoring_points(results: DataFrame) -> DataFrame:
 def rider_type_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One monitoring point per 2 s window: the middle trip and the counts.
 
-    Points also go to the metrics folder as time-series text lines.
+    Points also go to the metrics folder as time-series text lines, as windows close.
     """
     job = scoring_job(spark, folder, "rider_type_scoring_stream")
     job.run_available(spark)
-    points = monitoring_points(job.read_results(spark))
-    write_metric_lines(points, f"{job.results.rsplit('/', 1)[0]}/metrics")
-    return points
+    return monitoring_points(job.read_results(spark))
 
 
 def metric_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The monitoring points rendered as time-series text-protocol lines."""
-    from tripflow.sinks.metrics import metric_lines
-
     job = scoring_job(spark, folder, "metric_point_lines")
     job.run_available(spark)
     return metric_lines(monitoring_points(job.read_results(spark)))
 
 
-
-
 # ---------------------------------------------------------------- DuckDB statements
 
 RIDER_FEATURES_SQL = TRIPS_CTE + """

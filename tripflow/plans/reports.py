@@ -16,6 +16,7 @@ from tripflow.operators import ranking
 from tripflow.operators.report import report_aggregates, report_lines
 from tripflow.session import job_dir
 from tripflow.sinks.files import write_report
+from tripflow.sources.csv_lines import read_trips_csv
 from tripflow.sources.tables import (
     parse_failures,
     read_canonical_rides,
@@ -35,13 +36,23 @@ def trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_rides(spark, table(folder, "rides"))
 
 
-def filtered(spark: SparkSession, folder: str, started_after: str = flt.STARTED_AFTER, **bounds: float) -> DataFrame:
+def filtered(
+    spark: SparkSession,
+    folder: str,
+    started_after: str = flt.STARTED_AFTER,
+    exports: str | None = None,
+    **bounds: float,
+) -> DataFrame:
     """Trips passing the report filter, with a pushable prefilter on the start text.
 
     The report jobs pass on the bounds of ``filter_trips``: ``min_start_lat``,
-    ``max_end_lon`` and ``started_after``.
+    ``max_end_lon`` and ``started_after``.  With ``exports``, a path or pattern of
+    export files with a header line, they report on those instead of the trip table.
     """
-    rides = read_rides(spark, table(folder, "rides"), started_after=started_after)
+    if exports:
+        rides = read_trips_csv(spark, exports)
+    else:
+        rides = read_rides(spark, table(folder, "rides"), started_after=started_after)
     return flt.filter_trips(rides, started_after=started_after, **bounds)
 
 

@@ -42,14 +42,10 @@ def metric_lines(points: DataFrame, time_col: str = "window_start") -> DataFrame
     return points.select(time_col, line.alias("line"))
 
 
-def write_metric_lines(points: DataFrame, path: str) -> None:
-    """Overwrites a folder of text-protocol lines, in time order."""
-    metric_lines(points).orderBy("window_start").select("line").write.mode("overwrite").text(path)
+def write_metric_points(points: DataFrame, path: str, version: int) -> None:
+    """Writes one batch of points as text-protocol lines, in time order, to its own folder under ``path``.
 
-
-def write_metric_points(points: DataFrame, path: str, measurement: str | None = None) -> None:
-    """Writes monitoring points as text-protocol lines; ``measurement``, when
-    given, names them all (by default each point's own ``measurement``)."""
-    if measurement is not None:
-        points = points.withColumn("measurement", F.lit(measurement))
-    write_metric_lines(points, path)
+    A batch that runs again replaces its own lines, so none is there twice.
+    """
+    lines = metric_lines(points).orderBy("window_start").select("line")
+    lines.write.mode("overwrite").text(f"{path}/version={int(version)}")

@@ -70,6 +70,8 @@ class WindowJob:
     # Adds columns to closed-window rows before they are written (runs as a
     # batch step on each micro-batch's closed windows).
     enrich: Callable[[DataFrame], DataFrame] | None = None
+    # Gets each batch's written rows and its version; a batch that runs again has the same version.
+    publish: Callable[[DataFrame, int], None] | None = None
 
     @property
     def table(self) -> UpsertTable:
@@ -96,6 +98,8 @@ class WindowJob:
             self.table.write(out, version)
             for name, project in (self.splits or {}).items():
                 self.split_table(name).write(project(out), version)
+            if self.publish is not None:
+                self.publish(out, version)
         finally:
             for df in cached:
                 df.unpersist()
