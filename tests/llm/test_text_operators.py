@@ -51,13 +51,24 @@ def test_rule_measurements(docs, texts):
         covered = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
         lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
         symbols = len(re.findall(r"[#*$%&|<>]", text))
-        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+        chars = sum(map(len, words))
+        again = chars - len(re.sub(r"[\x20\x09-\x0D]", "", "".join(set(lines))))
+        return len(words), chars, symbols, len(lines) - len(set(lines)), again, len(covered)
 
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars", "n_repeat_words"]
     found = {r["doc_id"]: tuple(r[c] for c in columns) for r in rule_ledger.ledger(docs).collect()}
     assert found == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_repeated_lines_count_by_their_length(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"A short line\n{long}\nA short line"), (2, f"{long}\nA short line\n{long}")]
+    found = rule_ledger.ledger(spark.createDataFrame(rows, "doc_id long, text string"))
+    only_lines = rule_ledger.Policy(3, ("repeated_lines",))
+    assert [r[0] for r in found.filter(rule_ledger.passes(only_lines)).select("doc_id").collect()] == [1]
+    assert [r[0] for r in found.filter(rule_ledger.passes(rule_ledger.STRICT)).select("doc_id").collect()] == [1]
+
+
 def test_policies_and_ablation(docs):
     rows = rule_ledger.ledger(docs)
     kept = rule_ledger.keep(docs)

@@ -5,6 +5,9 @@ and one bit per failed rule, so a policy (a named set of rules that reject) is
 applied, compared or changed later with bitwise operations alone, without
 reading a text again.
 
+Repeated lines count by their share of the text, not of its lines: a short line that
+occurs twice says little about a text of three long ones.
+
 Defined results: a null or blank text has zero words and fails ``few_words``;
 repeated rows are judged alike, one by one; an empty table gives an empty ledger.
 """
@@ -16,14 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.words import split_words
+from tripflow.llm.words import SPACE_RUN, split_words
 
 #: Name and failing condition of each rule, over the measurements. A rule's bit is its place here.
 RULES = {
     "few_words": "n_words < 50",
     "repeated_windows": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * dup_line_chars > 3 * word_chars",
     "word_length": "word_chars < 2 * n_words OR word_chars > 25 * n_words",
     "capitals": "2 * n_capitals > word_chars",
     "exclamations": "10 * n_exclamations > n_words",
@@ -35,6 +38,7 @@ MEASUREMENTS = (
     "n_symbols",
     "n_lines",
     "n_dup_lines",
+    "dup_line_chars",
     "n_repeat_words",
     "n_capitals",
     "n_exclamations",
@@ -113,13 +117,16 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.transform(
         "twice", lambda p, i: F.least(F.lit(3).cast("long"), F.get("twice", i + 1) - p)
     )
+    word_chars = F.length(F.array_join("words", "")).cast("long")
+    once = F.regexp_replace(F.array_join(F.array_distinct("lines"), ""), SPACE_RUN, "")
     measured = rows.select(
         "doc",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        word_chars.alias("word_chars"),
         _characters(F.col("body"), "[#*$%&|<>]+").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (word_chars - F.length(once)).alias("dup_line_chars"),
         F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_repeat_words"),
         _characters(F.col("body"), "[A-Z]+").alias("n_capitals"),
         _characters(F.col("body"), "!+").alias("n_exclamations"),
