@@ -8,13 +8,14 @@ too large are summed again with more bits.
 
 Defined results: a null text has 0 bytes; a document larger than the limit ends in a
 shard of its own; rows that are equal in id and text share a path that no bit can
-split, so a shard of nothing but such copies is dealt out evenly to numbered parts;
+split, so a shard of nothing but such copies is dealt out evenly to numbered parts, each
+of as many whole copies as fit the limit at most, and ``shard_bytes`` is the part's own;
 an empty table has no shards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.stage import lookup, staged
@@ -23,6 +24,11 @@ SHARD_BYTES = 64 << 20
 #: A cell has so many bits more than it takes to give every shard the limit on average.
 SPARE_BITS = 3
 PATH_BITS = 63
+#: Bytes of a copy times the copies that a part gets when they take turns.
+PART_BYTES = """
+    found.shard_bytes div found.copies
+    * (found.copies div found.parts + int(part < found.copies % found.parts))
+"""
 
 
 def _shift(value: Column, bits: Column) -> Column:
@@ -38,6 +44,11 @@ def _cell(bits: int) -> Column:
     return F.shiftright("path", PATH_BITS - bits)
 
 
+def _undivided() -> tuple[Column, Column]:
+    """``parts`` and ``copies`` of a shard that is not dealt out."""
+    return F.lit(1).cast("long").alias("parts"), F.lit(1).cast("long").alias("copies")
+
+
 def _fitting(cells: DataFrame, top: int, bits: int, limit: int) -> DataFrame:
     """Each cell's shard: the shortest prefix, from ``top`` to ``bits`` long, that fits the limit."""
     levels = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(top), F.lit(bits))).alias("depth"))
@@ -50,7 +61,7 @@ def _fitting(cells: DataFrame, top: int, bits: int, limit: int) -> DataFrame:
     return (
         levels.join(fits, ["depth", "prefix"])
         .groupBy("cell")
-        .agg(F.min(F.struct("depth", "prefix", "shard_bytes", F.lit(1).alias("parts"))).alias("shard"))
+        .agg(F.min(F.struct("depth", "prefix", "shard_bytes", *_undivided())).alias("shard"))
     )
 
 
@@ -58,7 +69,7 @@ def directory(sized: DataFrame, limit: int = SHARD_BYTES) -> list[tuple[int, Dat
     """The directory for a stored table of ``path`` and ``bytes``.
 
     A list of (bits, table); each table maps the cells of so many bits to their
-    ``shard``: depth, prefix, bytes and parts.  Cells that need more bits are in the
+    ``shard``: depth, prefix, bytes, parts and copies.  Cells that need more bits are in the
     next table.  Almost always there is one.
     """
     total = sized.agg(F.sum("bytes")).first()[0] or 0
@@ -73,11 +84,13 @@ def directory(sized: DataFrame, limit: int = SHARD_BYTES) -> list[tuple[int, Dat
             ),
             "shard-cells",
         )
+        fitting_copies = F.greatest(F.lit(1), F.expr(f"{limit} * rows div greatest(bytes, 1)"))
         whole = F.struct(
             F.lit(bits).alias("depth"),
             F.col("cell").alias("prefix"),
             F.col("bytes").alias("shard_bytes"),
-            F.least(F.ceil(F.col("bytes") / limit), "rows").cast("int").alias("parts"),
+            F.ceil(F.col("rows") / fitting_copies).alias("parts"),
+            F.col("rows").alias("copies"),
         )
         found = cells.join(_fitting(cells, top, bits, limit), "cell", "left")
         found = found.select("cell", F.coalesce("shard", F.when(F.col("alone"), whole)).alias("shard"))
@@ -90,6 +103,19 @@ def directory(sized: DataFrame, limit: int = SHARD_BYTES) -> list[tuple[int, Dat
         top, bits = bits + 1, min(PATH_BITS, bits + 8)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Adds ``part``: copies that exceed the limit together take turns, other rows have none.
+
+    The copies are stored first, which fixes the number that tells them apart.
+    """
+    divided = F.coalesce(F.col("found.parts") > 1, F.lit(False))
+    copies = staged(rows.filter(divided).withColumn("at", F.monotonically_increasing_id()), "shard-copies")
+    turn = F.row_number().over(Window.partitionBy("found.depth", "found.prefix").orderBy("at")) - 1
+    turns = copies.select("at", F.pmod(turn, F.col("found.parts")).alias("part"))
+    dealt = copies.join(lookup(turns), "at").drop("at")
+    return rows.filter(~divided).withColumn("part", F.lit(None).cast("long")).unionByName(dealt)
+
+
 def assign(rows: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
     """Replaces the column ``path`` by ``shard`` (its bits as text), ``depth`` and ``shard_bytes``."""
     rows = rows.withColumn("found", F.lit(None))
@@ -100,15 +126,17 @@ def assign(rows: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
             .withColumn("found", F.coalesce("found", "next"))
             .drop("cell", "next")
         )
+    if any(not level.filter("shard.parts > 1").isEmpty() for _, level in levels):
+        rows = _dealt(rows)
+    else:
+        rows = rows.withColumn("part", F.lit(None).cast("long"))
     bits = F.lpad(F.bin("found.prefix"), F.col("found.depth"), F.lit("0"))
     bits = F.when(F.col("found.depth") == 0, "").otherwise(bits)
-    # Copies of one document that exceed the limit together: any row may go to any part.
-    part = F.pmod(F.monotonically_increasing_id(), F.col("found.parts")).cast("string")
     return rows.select(
-        *(c for c in rows.columns if c not in ("found", "path")),
-        F.when(F.col("found.parts") > 1, F.concat_ws("-", bits, part)).otherwise(bits).alias("shard"),
+        *(c for c in rows.columns if c not in ("found", "path", "part")),
+        F.when(F.col("part").isNotNull(), F.concat_ws("-", bits, F.col("part").cast("string"))).otherwise(bits).alias("shard"),
         F.col("found.depth").alias("depth"),
-        F.col("found.shard_bytes").alias("shard_bytes"),
+        F.when(F.col("part").isNotNull(), F.expr(PART_BYTES)).otherwise(F.col("found.shard_bytes")).alias("shard_bytes"),
     )
 
 
