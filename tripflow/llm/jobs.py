@@ -15,6 +15,7 @@ from tripflow.llm import (
     extendible_sharding,
     fair_mixing,
     fingerprints,
+    language_id,
     language_model,
     preference_quality,
     rule_ledger,
@@ -130,3 +131,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), held_out)
     toxic = F.col("score") >= 0.5
     return scores.select("doc_id", held_out.alias("held_out"), "score", toxic.cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by character models; a third is held out from learning."""
+    docs, held_out = _table(spark, folder, "documents"), fold("doc_id", 3) == 1
+    found = language_id.languages(docs, language_id.fit(docs, held_out))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted"
+    )
