@@ -76,10 +76,8 @@ def test_read_named_csv_and_positional_csv_files(spark, tmp_path):
     path.write_text(text)
     named = csv_lines.read_named_csv(spark, str(path)).first()
     assert (named.start_station_name, named.end_station_name, named.birth_year) == ("Mill St", "Oak, Avenue", "\\N")
-    typed = csv_lines.read_trips_csv(spark, str(path), header=True).first()
+    (typed,) = csv_lines.read_trips_csv(spark, str(path)).collect()
     assert (typed.tripduration, typed.end_station_name, typed.birth_year, typed.end_station_latitude) == (600, "Oak, Avenue", None, 40.72)
-    headless = csv_lines.read_trips_csv(spark, str(path), header=False).collect()
-    assert len(headless) == 2 and headless[0].tripduration is None
 
 
 def test_for_each_batch_feeds_two_outputs(spark, tmp_path):
@@ -102,7 +100,7 @@ def test_for_each_batch_feeds_two_outputs(spark, tmp_path):
 def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     from tripflow.__main__ import jobs, main
 
-    assert len(jobs()) == 53
+    assert len(jobs()) == 59
     assert main(["list"]) == 0
     assert "trip_report_batch" in capsys.readouterr().out
     out = str(tmp_path / "steadiest")

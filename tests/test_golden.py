@@ -34,7 +34,7 @@ GOLDEN = """tripduration,starttime,stoptime,start station id,start station name,
 def golden(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("golden") / "trips.csv"
     path.write_text(GOLDEN)
-    return read_trips_csv(spark, str(path), header=True).cache()
+    return read_trips_csv(spark, str(path)).cache()
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.sources import messages as msg
 from tripflow.streaming import windows as win
 from tripflow.streaming.jobs import WindowJob
+from tripflow.streaming.store import TripStore
 
 BASE = dt.datetime(2013, 9, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -38,15 +39,12 @@ def _rows(offsets_seconds, station="Elm Ave", value=None):
 
 def _job(tmp, folder, lateness="0 seconds", contains="Ave"):
     return WindowJob(
-        source=folder,
-        decode=msg.decode_text_messages,
+        store=TripStore(f"{tmp}/store", msg.classify_text_messages, folder, max_files_per_trigger=1),
         build=lambda t: win.windowed_duration_stats(t, contains, "5 seconds"),
         every="5 seconds",
         results=f"{tmp}/results",
-        rejects=f"{tmp}/rejects",
         checkpoint=f"{tmp}/checkpoint",
         lateness=lateness,
-        max_files_per_trigger=1,
     )
 
 
@@ -86,7 +84,7 @@ def test_rejects_go_to_their_folder_and_the_stream_goes_on(spark, scratch):
     # "{oops" is a made-up malformed message.
     _write_file(spark, folder, _rows([(0, 1), (1, 2)]) + _rows([(2, 3)], value=b"{oops"))
     job.run_available(spark)
-    rejects = spark.read.parquet(job.rejects).collect()
+    rejects = job.store.rejects(spark).collect()
     assert [(r.offset, r.reason) for r in rejects] == [(2, "value is not valid JSON")]
     assert _counts(spark, job) == {0: 2}
 
@@ -191,17 +189,18 @@ def test_started_job_writes_closed_windows_as_data_arrives(spark, scratch):
     job = _job(scratch, folder, lateness="0 seconds")
     job.publish = publish
     _write_file(spark, folder, _rows([(0, 1), (1, 7)]))
-    rejects, results = job.start(spark)
+    stored, results = job.start(spark)
     try:
+        stored.processAllAvailable()
         results.processAllAvailable()
         # A later file moves the watermark past the first two windows.
         _write_file(spark, folder, _rows([(2, 12)]))
+        stored.processAllAvailable()
         results.processAllAvailable()
-        rejects.processAllAvailable()
         points = [r.value for r in spark.read.text(f"{scratch}/metrics").collect()]
     finally:
         results.stop()
-        rejects.stop()
+        stored.stop()
     assert _counts(spark, job) == {0: 1, 5: 1}
     start = int(BASE.timestamp())
     assert sorted(points) == [f"trips predictions=1i {start + at}000000000" for at in (0, 5)]

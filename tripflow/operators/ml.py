@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.schema import parse_double
+
 FEATURE_COLUMNS = ["start_station_latitude", "start_station_longitude"]
 SEED = 1337
 TRAIN_SHARE = 0.8
@@ -120,7 +123,7 @@ def training_rows(named_text_rows: DataFrame) -> DataFrame:
     rows = named_text_rows.select(
         "file_name",
         "line_no",
-        *[F.col(c).try_cast("double").alias(c) for c in FEATURE_COLUMNS],
+        *[parse_double(c).alias(c) for c in FEATURE_COLUMNS],
         "usertype",
     )
     return two_main_types(rows.filter(usable() & F.col("usertype").isNotNull()))
@@ -188,4 +191,10 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The model saved at a path; ``FileNotFoundError`` where there is none."""
+    try:
+        return PipelineModel.load(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        raise FileNotFoundError(f"no saved model at {path}; train one first, for example with rider_type_training") from missing

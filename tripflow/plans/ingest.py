@@ -12,6 +12,7 @@ from tripflow.session import job_dir
 from tripflow.sources import csv_lines
 from tripflow.sources import messages as msg
 from tripflow.sources.tables import read_raw_rides
+from tripflow.streaming.store import TripStore
 
 
 def csv_lines_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +45,15 @@ def rides_from_typed_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.decode_typed_messages(typed_topic(spark, folder)).drop("topic")
 
 
-def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Undecodable messages of both topics."""
-    both = text_topic(spark, folder).unionByName(typed_topic(spark, folder))
-    return msg.message_rejects(both)
+def message_rejects(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Undecodable messages of both topics, stored apart from the trips while these are taken in."""
+    state = state or job_dir(spark, "message_rejects", folder, fresh=True)
+    topics = {"ride_text_messages": msg.classify_text_messages, "ride_typed_messages": msg.classify_typed_messages}
+    stores = [TripStore(f"{state}/{name}", classify, table(folder, name)) for name, classify in topics.items()]
+    for running in [store.start(spark) for store in stores]:
+        running.awaitTermination()
+    text, typed = (store.rejects(spark) for store in stores)
+    return text.unionByName(typed)
 
 
 def unified_trips(spark: SparkSession, folder: str) -> DataFrame:

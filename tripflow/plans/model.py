@@ -6,20 +6,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import ml
 from tripflow.plans.ingest import csv_lines_table, rides_from_text_messages
 from tripflow.plans.reports import TRIPS_CTE, table, trips
-from tripflow.plans.streams import TEXT, state_partitions
+from tripflow.plans.streams import TEXT, window_job
 from tripflow.session import job_dir, model_path
 from tripflow.sinks.metrics import metric_lines, write_metric_points
 from tripflow.sources import csv_lines
 from tripflow.sources import messages as msg
 from tripflow.streaming import windows as win
 from tripflow.streaming.jobs import EPOCH, WindowJob
+from tripflow.streaming.store import TripStore
 
 
 def rider_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,28 +64,31 @@ def rider_type_training(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The model saved by training on this folder's exports; trains it when absent."""
+def saved_model(spark: SparkSession, folder: str, model: str | None = None) -> PipelineModel:
+    """The saved model at the path ``model``, which must be there.
+
+    Without a path, the model that belongs to this folder's exports, trained on first use.
+    """
+    if model is not None:
+        return ml.load_model(model)
     path = model_path(spark, folder)
     try:
         return ml.load_model(path)
-    except AnalysisException as missing:
-        if "PATH_NOT_FOUND" not in str(missing):
-            raise
+    except FileNotFoundError:
         rider_type_training(spark, folder)
         return ml.load_model(path)
 
 
-def score_rides(spark: SparkSession, folder: str) -> DataFrame:
-    model = saved_model(spark, folder)
-    return ml.score_trips(rider_features(spark, folder).drop("features"), model).select(
+def score_rides(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    loaded = saved_model(spark, folder, model)
+    return ml.score_trips(rider_features(spark, folder).drop("features"), loaded).select(
         *ml.FEATURE_COLUMNS, "usertype", "label", "prediction", "probability"
     )
 
 
-def prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Scored, correct and accuracy per rider type and overall (``overall`` true)."""
-    scored = score_rides(spark, folder)
+    scored = score_rides(spark, folder, model)
     counts = scored.rollup("usertype").agg(
         F.count("prediction").alias("scored"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
@@ -148,74 +151,74 @@ def scored_window_counts(model: PipelineModel, every: str = "2 seconds"):
     return build
 
 
-def middle_samples(
-    source: str | None,
-    every: str = "2 seconds",
-    source_format: str = "parquet",
-    source_options: dict | None = None,
-):
-    """Adds each closed window's middle trip, read back from the stored topic.
-
-    The closed windows of a batch span a short time range; the messages of
-    that range are read again (a timestamp filter the Parquet scan prunes by)
-    and the middle trip of each window is picked as in ``window_middle_trip``,
+def middle_samples(store: TripStore, every: str = "2 seconds"):
+    """Adds each closed window's middle trip, from the stored trips.
+
+    The closed windows of a batch span a short time; only the stored hours of that time
+    are read, and the middle trip of each window is picked as in ``window_middle_trip``,
     so no window's trips are ever held in the stream's state.
     """
     fields = ",".join(f"{c}:{'int' if c == 'tripduration' else 'double'}" for c in win.MIDDLE_FIELDS)
     sample_type = f"struct<{fields}>"
 
     def enrich(rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
         # As numbers, since Spark hands timestamps to Python as local times without a zone.
         bounds = rows.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_end"))).first()
         if bounds[0] is None:
             return rows.withColumn("sample", F.lit(None).cast(sample_type))
         lo, hi = (EPOCH + dt.timedelta(microseconds=micros) for micros in bounds)
-        messages = msg.read_message_range(spark, source, lo, hi, source_format, **(source_options or {}))
-        middle = win.middle_trip(msg.decode_text_messages(messages), every)
+        middle = win.middle_trip(store.trips(rows.sparkSession, lo, hi), every)
         samples = middle.select("window_start", F.struct(*win.MIDDLE_FIELDS).alias("sample"))
         return rows.join(samples, "window_start", "left")
 
     return enrich
 
 
-def scoring_job(spark: SparkSession, folder: str, name: str) -> WindowJob:
-    """A stream job scoring text-topic trips, one row per 2 s window.
+def scoring_job(
+    spark: SparkSession,
+    source: str | None,
+    state: str,
+    model: str | PipelineModel,
+    every: str = "2 seconds",
+    **reading,
+) -> WindowJob:
+    """A stream job scoring text-topic trips, one row and one monitoring point per window.
 
-    The model is loaded once, before the query starts.  The stream's state
-    holds counts per window; when windows close, their middle trips are added
-    from the stored topic, and their monitoring points go to the metrics folder.
+    ``model`` is a saved model's path or a model; it is loaded once, before the query starts.
+    The stream's state holds counts per window; when windows close, their middle trips are
+    added from the stored trips, and their monitoring points go to the metrics folder.
     """
-    model = saved_model(spark, folder)
-    base = job_dir(spark, name, folder, fresh=True)
-    source = table(folder, TEXT)
-    return WindowJob(
-        source=source,
-        decode=msg.decode_text_messages,
-        build=scored_window_counts(model),
-        every="2 seconds",
-        results=f"{base}/results",
-        rejects=f"{base}/rejects",
-        checkpoint=f"{base}/checkpoint",
-        state_partitions=state_partitions(spark),
-        enrich=middle_samples(source),
-        publish=lambda rows, version: write_metric_points(monitoring_points(rows), f"{base}/metrics", version),
-    )
+    loaded = ml.load_model(model) if isinstance(model, str) else model
+    build = scored_window_counts(loaded, every)
+    job = window_job(spark, msg.classify_text_messages, source, state, build, every, **reading)
+    job.enrich = middle_samples(job.store, every)
+    job.publish = lambda rows, version: write_metric_points(monitoring_points(rows), metrics_folder(state), version)
+    return job
 
 
-def window_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_folder(state: str) -> str:
+    """Where a scoring job with this state folder writes its monitoring points."""
+    return f"{state}/metrics"
+
+
+def _scoring_run(spark: SparkSession, folder: str, name: str, model: str | None) -> WindowJob:
+    state = job_dir(spark, name, folder, fresh=True)
+    job = scoring_job(spark, table(folder, TEXT), state, saved_model(spark, folder, model))
+    job.run_available(spark)
+    return job
+
+
+def window_prediction_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Per 2 s window of the text topic: trips scored, correct, and accuracy."""
-    model = saved_model(spark, folder)
-    base = job_dir(spark, "window_prediction_counts", folder, fresh=True)
-    job = WindowJob(
-        source=table(folder, TEXT),
-        decode=msg.decode_text_messages,
-        build=lambda t: ml.windowed_scoring(t, model, "2 seconds"),
-        every="2 seconds",
-        results=f"{base}/results",
-        rejects=f"{base}/rejects",
-        checkpoint=f"{base}/checkpoint",
-        state_partitions=state_partitions(spark),
+    loaded, every = saved_model(spark, folder, model), "2 seconds"
+    state = job_dir(spark, "window_prediction_counts", folder, fresh=True)
+    job = window_job(
+        spark,
+        msg.classify_text_messages,
+        table(folder, TEXT),
+        state,
+        lambda t: ml.windowed_scoring(t, loaded, every),
+        every,
     )
     job.run_available(spark)
     return job.read_results(spark).select("window_start", "window_end", "scored", "correct", "accuracy")
@@ -232,20 +235,18 @@ def monitoring_points(results: DataFrame) -> DataFrame:
     )
 
 
-def rider_type_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
+def rider_type_scoring_stream(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """One monitoring point per 2 s window: the middle trip and the counts.
 
     Points also go to the metrics folder as time-series text lines, as windows close.
     """
-    job = scoring_job(spark, folder, "rider_type_scoring_stream")
-    job.run_available(spark)
+    job = _scoring_run(spark, folder, "rider_type_scoring_stream", model)
     return monitoring_points(job.read_results(spark))
 
 
-def metric_point_lines(spark: SparkSession, folder: str) -> DataFrame:
+def metric_point_lines(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The monitoring points rendered as time-series text-protocol lines."""
-    job = scoring_job(spark, folder, "metric_point_lines")
-    job.run_available(spark)
+    job = _scoring_run(spark, folder, "metric_point_lines", model)
     return metric_lines(monitoring_points(job.read_results(spark)))
 
 

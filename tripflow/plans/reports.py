@@ -47,7 +47,7 @@ def filtered(
 
     The report jobs pass on the bounds of ``filter_trips``: ``min_start_lat``,
     ``max_end_lon`` and ``started_after``.  With ``exports``, a path or pattern of
-    export files with a header line, they report on those instead of the trip table.
+    export files of any dialect, they report on those instead of the trip table.
     """
     if exports:
         rides = read_trips_csv(spark, exports)
@@ -128,8 +128,20 @@ def trip_report_batch(spark: SparkSession, folder: str, **bounds) -> DataFrame:
     stored as a table; the text report (one line per row, section then position
     order) is written from that table, overwriting the previous report.
     """
-    base = job_dir(spark, "trip_report", folder)
-    trips_kept = filtered(spark, folder, **bounds)
+    return _report(spark, filtered(spark, folder, **bounds), job_dir(spark, "trip_report", folder))
+
+
+def export_trip_report(spark: SparkSession, folder: str, report: str | None = None, **bounds) -> DataFrame:
+    """The report of ``trip_report_batch`` straight from a folder of export files, in any mix of dialects.
+
+    ``report`` names the folder that gets the report as ``rows`` and ``text``.
+    """
+    return _report(
+        spark, filtered(spark, folder, exports=folder, **bounds), report or job_dir(spark, "export_trip_report", folder)
+    )
+
+
+def _report(spark: SparkSession, trips_kept: DataFrame, base: str) -> DataFrame:
     report_aggregates(trips_kept).write.mode("overwrite").parquet(f"{base}/aggregates")
     shared = spark.read.parquet(f"{base}/aggregates")
     report_lines(trips_kept, aggregates=shared).write.mode("overwrite").parquet(f"{base}/rows")
@@ -325,6 +337,7 @@ JOBS = [
     "bike_gender_usage",
     "top_female_bikes",
     "trip_report_batch",
+    "export_trip_report",
     "avenue_duration_stats",
     "ave_duration_summary",
     "destination_counts",

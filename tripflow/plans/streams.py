@@ -1,28 +1,42 @@
 """Windowed jobs over the message topics, as batch jobs and as streams.
 
 The batch jobs compute windows over a stored topic.  The stream jobs run the
-same builders as checkpointed Structured Streaming queries over the topic
-(read from its earliest position), upsert each closed window into a results
-table and route undecodable messages to a rejects folder; each call here is
-one complete run over what the topic holds, and returns the stored results.
+same builders as checkpointed Structured Streaming queries: one stores the topic's
+messages as trips and rejects, one upserts each closed window into a results table.
+
+``*_job`` functions set a job up over a topic and a ``state`` folder that keeps its store,
+checkpoints and results; started again with that folder, a job goes on where it
+stopped.  The functions named after a result run a job over all that a topic holds and
+return the stored results, in a new folder unless ``state`` is given.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.operators.history import exact_medians
 from tripflow.plans.ingest import TEXT_TRIPS_CTE, TYPED_TRIPS_CTE
 from tripflow.plans.reports import table
 from tripflow.session import job_dir
 from tripflow.sinks.upsert import UpsertTable
 from tripflow.sources import messages as msg
+from tripflow.sources.tables import read_raw_rides
 from tripflow.streaming import windows as win
 from tripflow.streaming.jobs import WindowJob
+from tripflow.streaming.store import TripStore, trigger
 
 TEXT = "ride_text_messages"
 TYPED = "ride_typed_messages"
 
+ROUTE = ["start_station_id", "end_station_id"]
+ALERT_SCHEMA = (
+    "partition int, offset long, arrival_ts timestamp, bikeid int, start_station_id int, end_station_id int, "
+    "tripduration int, usual_duration double"
+)
 TOP_COLUMNS = ["station_1", "trips_1", "station_2", "trips_2", "station_3", "trips_3"]
 
 
@@ -56,16 +70,14 @@ def padded_top_destination_windows(spark: SparkSession, folder: str) -> DataFram
 # ---------------------------------------------------------------- streams
 
 
-def _job(spark: SparkSession, folder: str, name: str, topic: str, decode, build, every: str) -> WindowJob:
-    base = job_dir(spark, name, folder, fresh=True)
+def window_job(spark: SparkSession, classify, source: str | None, state: str, build, every: str, **reading) -> WindowJob:
+    """A job over the topic in ``source``; ``reading`` gives ``source_format`` and ``source_options``."""
     return WindowJob(
-        source=table(folder, topic),
-        decode=decode,
+        store=TripStore(f"{state}/store", classify, source, **reading),
         build=build,
         every=every,
-        results=f"{base}/results",
-        rejects=f"{base}/rejects",
-        checkpoint=f"{base}/checkpoint",
+        results=f"{state}/results",
+        checkpoint=f"{state}/checkpoint",
         state_partitions=state_partitions(spark),
     )
 
@@ -80,53 +92,78 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def avenue_stats_job(
-    spark: SparkSession, folder: str, contains: str = "Avenue", every: str = "2 seconds"
+    spark: SparkSession,
+    source: str | None,
+    state: str,
+    contains: str = "Avenue",
+    every: str = "2 seconds",
+    **reading,
 ) -> WindowJob:
-    return _job(
+    """Duration statistics of text-topic trips ending at a station that contains a text."""
+    return window_job(
         spark,
-        folder,
-        "avenue_duration_stats_stream",
-        TEXT,
-        msg.decode_text_messages,
+        msg.classify_text_messages,
+        source,
+        state,
         lambda t: win.windowed_duration_stats(t, contains, every),
         every,
+        **reading,
     )
 
 
 def avenue_duration_stats_stream(
-    spark: SparkSession, folder: str, contains: str = "Avenue", every: str = "2 seconds"
+    spark: SparkSession, folder: str, contains: str = "Avenue", every: str = "2 seconds", state: str | None = None
 ) -> DataFrame:
-    job = avenue_stats_job(spark, folder, contains, every)
+    state = state or job_dir(spark, "avenue_duration_stats_stream", folder, fresh=True)
+    job = avenue_stats_job(spark, table(folder, TEXT), state, contains, every)
     job.run_available(spark)
     return job.read_results(spark).select(
         "window_start", "window_end", "end_station", "max_duration", "min_duration", "trips", "stddev_pop_duration"
     )
 
 
-def top_destinations_stream(spark: SparkSession, folder: str, every: str = "2 seconds") -> DataFrame:
-    job = _job(
+def top_destinations_job(
+    spark: SparkSession, source: str | None, state: str, every: str = "2 seconds", **reading
+) -> WindowJob:
+    """The three most frequent end stations of text-topic trips."""
+    return window_job(
         spark,
-        folder,
-        "top_destinations_stream",
-        TEXT,
-        msg.decode_text_messages,
+        msg.classify_text_messages,
+        source,
+        state,
         lambda t: win.windowed_top_destinations(t, 3, every),
         every,
+        **reading,
     )
+
+
+def top_destinations_stream(
+    spark: SparkSession, folder: str, every: str = "2 seconds", state: str | None = None
+) -> DataFrame:
+    state = state or job_dir(spark, "top_destinations_stream", folder, fresh=True)
+    job = top_destinations_job(spark, table(folder, TEXT), state, every)
     job.run_available(spark)
     return job.read_results(spark).select("window_start", "window_end", *TOP_COLUMNS)
 
 
-def window_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
-    job = _job(
+def window_summary_job(
+    spark: SparkSession, source: str | None, state: str, contains: str = "Ave", every: str = "5 seconds", **reading
+) -> WindowJob:
+    """Durations and top destinations of typed-topic trips ending at a station that contains a text."""
+    return window_job(
         spark,
-        folder,
-        "window_summary_stream",
-        TYPED,
-        msg.decode_typed_messages,
-        lambda t: win.windowed_summary(t, "Ave", 3, "5 seconds"),
-        "5 seconds",
+        msg.classify_typed_messages,
+        source,
+        state,
+        lambda t: win.windowed_summary(t, contains, 3, every),
+        every,
+        **reading,
     )
+
+
+def window_summary_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    state = state or job_dir(spark, "window_summary_stream", folder, fresh=True)
+    job = window_summary_job(spark, table(folder, TYPED), state)
     job.run_available(spark)
     return job.read_results(spark).select(
         "window_start",
@@ -155,21 +192,24 @@ def _top_rows(combined: DataFrame) -> DataFrame:
     return combined.select("window_start", "window_end", *TOP_COLUMNS)
 
 
-def trip_statistics_job(spark: SparkSession, folder: str) -> WindowJob:
-    job = _job(
+def trip_statistics_job(
+    spark: SparkSession, source: str | None, state: str, contains: str = "Avenue", every: str = "2 seconds", **reading
+) -> WindowJob:
+    """Duration statistics and top destinations of text-topic trips, each in its own table."""
+    job = window_job(
         spark,
-        folder,
-        "trip_statistics_stream",
-        TEXT,
-        msg.decode_text_messages,
-        lambda t: win.trip_statistics(t, "Avenue", 3, "2 seconds"),
-        "2 seconds",
+        msg.classify_text_messages,
+        source,
+        state,
+        lambda t: win.trip_statistics(t, contains, 3, every),
+        every,
+        **reading,
     )
     job.splits = {"duration_stats": _duration_stats_rows, "top_destinations": _top_rows}
     return job
 
 
-def trip_statistics_stream(spark: SparkSession, folder: str) -> DataFrame:
+def trip_statistics_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """One read of the text topic feeds the Avenue duration statistics and the
     top destinations; every micro-batch upserts both tables by window.
 
@@ -177,7 +217,8 @@ def trip_statistics_stream(spark: SparkSession, folder: str) -> DataFrame:
     destinations beside the Avenue statistics (zero trips and nulls when no
     trip ended at an Avenue station).
     """
-    job = trip_statistics_job(spark, folder)
+    state = state or job_dir(spark, "trip_statistics_stream", folder, fresh=True)
+    job = trip_statistics_job(spark, table(folder, TEXT), state)
     job.run_available(spark)
     return job.read_results(spark).select(
         "window_start",
@@ -191,6 +232,71 @@ def trip_statistics_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@dataclass
+class AlertJob:
+    """Reports trips that took far longer than usual on their route, as they arrive.
+
+    ``usual`` holds each route's median duration; Spark broadcasts it only if it is small.
+    """
+
+    store: TripStore
+    usual: DataFrame
+    state: str
+    factor: float = 3
+
+    def _start(self, spark: SparkSession, available_now: bool) -> StreamingQuery:
+        trips = self.store.trip_stream(spark)
+        late = trips.join(self.usual, ROUTE).filter(F.col("tripduration") > self.factor * F.col("usual_duration"))
+        writer = (
+            late.select("partition", "offset", "arrival_ts", "bikeid", *ROUTE, "tripduration", "usual_duration")
+            .writeStream.format("parquet")
+            .option("path", f"{self.state}/alerts")
+            .option("checkpointLocation", f"{self.state}/checkpoint/alerts")
+        )
+        return trigger(writer, available_now).start()
+
+    def start(self, spark: SparkSession) -> tuple[StreamingQuery, StreamingQuery]:
+        return self.store.start(spark, available_now=False), self._start(spark, available_now=False)
+
+    def run_available(self, spark: SparkSession, close_open_windows: bool = True) -> None:
+        self.store.run_available(spark)
+        self._start(spark, available_now=True).awaitTermination()
+
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ALERT_SCHEMA).parquet(f"{self.state}/alerts")
+
+
+def long_trip_alerts_job(
+    spark: SparkSession,
+    source: str | None,
+    state: str,
+    rides: str,
+    factor: float = 3,
+    min_trips: int = 5,
+    **reading,
+) -> AlertJob:
+    """Alerts on text-topic trips over ``factor`` times the median of their route in the trip table ``rides``.
+
+    Only routes with ``min_trips`` durations or more have a median.
+    """
+    usual = exact_medians(read_raw_rides(spark, rides), ROUTE, "tripduration", int(min_trips))
+    usual = usual.withColumnRenamed("median", "usual_duration")
+    usual.write.mode("overwrite").parquet(f"{state}/usual_durations")
+    stored = spark.read.schema(usual.schema).parquet(f"{state}/usual_durations")
+    store = TripStore(f"{state}/store", msg.classify_text_messages, source, **reading)
+    return AlertJob(store, stored, state, float(factor))
+
+
+def long_trip_alerts_stream(
+    spark: SparkSession, folder: str, factor: float = 3, min_trips: int = 5, state: str | None = None
+) -> DataFrame:
+    """Trips of the text topic that took far longer than usual on their route, so that staff can check the bike."""
+    state = state or job_dir(spark, "long_trip_alerts_stream", folder, fresh=True)
+    job = long_trip_alerts_job(spark, table(folder, TEXT), state, table(folder, "rides"), factor, min_trips)
+    job.run_available(spark)
+    return job.alerts(spark)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 WINDOW_DESTINATION_COUNTS_SQL = TEXT_TRIPS_CTE + """
@@ -260,6 +366,16 @@ SELECT s.window_start, s.window_start + INTERVAL 5 SECOND AS window_end,
        station_1, trips_1, station_2, trips_2, station_3, trips_3
 FROM stats s JOIN top3 t ON t.window_start = s.window_start"""
 
+LONG_TRIP_ALERTS_SQL = TEXT_TRIPS_CTE + """
+, usual AS (
+  SELECT start_station_id, end_station_id, median(tripduration)::DOUBLE AS usual_duration FROM rides
+  WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL AND tripduration IS NOT NULL
+  GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT "partition", "offset", arrival_ts, bikeid, start_station_id, end_station_id, tripduration, usual_duration
+FROM text_trips JOIN usual USING (start_station_id, end_station_id)
+WHERE tripduration > 3 * usual_duration"""
+
 PADDED_TOP_DESTINATION_WINDOWS_SQL = TEXT_TRIPS_CTE + _TOP3.format(secs=2, source="text_trips", where="") + """
 , span AS (
   SELECT time_bucket(INTERVAL 2 SECOND, min("timestamp")) AS lo,
@@ -284,4 +400,5 @@ JOBS = [
     "top_destinations_stream",
     "window_summary_stream",
     "trip_statistics_stream",
+    "long_trip_alerts_stream",
 ]

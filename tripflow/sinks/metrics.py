@@ -8,7 +8,7 @@ escaped with a backslash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FLOAT_FIELDS = [
@@ -49,3 +49,22 @@ def write_metric_points(points: DataFrame, path: str, version: int) -> None:
     """
     lines = metric_lines(points).orderBy("window_start").select("line")
     lines.write.mode("overwrite").text(f"{path}/version={int(version)}")
+
+
+def read_metric_points(spark: SparkSession, path: str) -> DataFrame:
+    """The stored points as columns, one per measurement and time: ``time``, ``measurement`` and every field.
+
+    As in a time-series database, a point written again replaces the earlier one.
+    """
+    stored = spark.read.schema("value string, version long").text(path)
+    # The fields hold no blank, so the last two blanks part name, fields and time.
+    name, fields, nanos = (F.regexp_extract("value", r"^(.*) (\S*) (-?\d+)$", i) for i in (1, 2, 3))
+    points = stored.select(
+        F.timestamp_micros((nanos.cast("long") / 1000).cast("long")).alias("time"),
+        F.regexp_replace(name, r"\\([ ,])", "$1").alias("measurement"),
+        F.str_to_map(fields, F.lit(","), F.lit("=")).alias("fields"),
+        "version",
+    )
+    latest = points.groupBy("time", "measurement").agg(F.max_by("fields", "version").alias("fields"))
+    ints = [F.regexp_replace(F.col("fields")[n], "i$", "").cast("long").alias(n) for n in INT_FIELDS]
+    return latest.select("time", "measurement", *[F.col("fields")[n].cast("double").alias(n) for n in FLOAT_FIELDS], *ints)

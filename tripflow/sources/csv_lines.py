@@ -14,15 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.operators.joins import join_stored
-from tripflow.schema import (
-    RAW_TRIP_SCHEMA,
-    TRIP_COLUMNS,
-    canonical_from_raw,
-    from_text_fields,
-)
+from tripflow.schema import TRIP_COLUMNS, from_text_fields
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -35,6 +29,12 @@ def _text() -> Column:
     return F.regexp_replace(F.col("line"), "\r$", "")
 
 
+def _closed(text: Column) -> Column:
+    """A line without its last field where a cut leaves that field's quotes open."""
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    return F.when(quotes % 2 == 1, F.regexp_replace(text, '(^|,)"(?:[^"]++|"")*+$', "$1")).otherwise(text)
+
+
 def _is_blank(text: Column) -> Column:
     return F.trim(text) == F.lit("")
 
@@ -56,13 +56,16 @@ def positional_rows(lines: DataFrame) -> DataFrame:
     """Export lines read by position into the fifteen typed trip columns.
 
     Header lines and blank lines are skipped; a field that does not convert
-    becomes null; missing fields are null and extra fields are ignored.
+    becomes null, and so does one that a cut line leaves open; missing fields are
+    null and extra fields are ignored.
     """
-    parsed = _data_lines(lines).select(
-        "file_name", "line_no", F.from_csv(_text(), _POSITIONAL, CSV_OPTIONS).alias("r")
-    )
+    return _by_position(_data_lines(lines), "file_name", "line_no")
+
+
+def _by_position(lines: DataFrame, *keep: str) -> DataFrame:
+    parsed = lines.select(*keep, F.from_csv(_closed(_text()), _POSITIONAL, CSV_OPTIONS).alias("r"))
     names = {c: f"r.{c}" for c in TRIP_COLUMNS}
-    return parsed.select("file_name", "line_no", *from_text_fields(parsed, names))
+    return parsed.select(*keep, *from_text_fields(parsed, names))
 
 
 def normalise_header_name(name: Column) -> Column:
@@ -104,29 +107,15 @@ def named_rows(lines: DataFrame) -> DataFrame:
     return joined.select("file_name", "line_no", *values)
 
 
-def typed_from_named(rows: DataFrame) -> DataFrame:
-    """Named text rows converted to the canonical typed columns."""
-    keep = [c for c in rows.columns if c not in TRIP_COLUMNS]
-    return rows.select(*keep, *from_text_fields(rows))
-
+def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads export files of any dialect, also mixed in one folder, into canonical trips.
 
-def read_trips_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Reads export files by position into canonical trips.
-
-    The fixed schema is applied by position, so a header line is skipped only
-    when ``header`` says the files have one; ``\\N`` reads as a missing year.
+    Fields are taken by position, the same in all dialects.  A header is told by its first
+    field, so files need no line numbers and large ones are read in parallel.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_TRIP_SCHEMA.fields])
-    raw = spark.read.options(**CSV_OPTIONS).csv(path, schema=text_schema, header=header)
-    typed = raw.select(
-        *[
-            F.col(f.name).try_cast(f.dataType).alias(f.name)
-            if f.dataType != T.StringType()
-            else F.col(f.name)
-            for f in RAW_TRIP_SCHEMA.fields
-        ]
-    )
-    return typed.select(*canonical_from_raw())
+    lines = spark.read.schema("line string").text(path)
+    named = F.coalesce(_first_field(_text()) == F.lit("tripduration"), F.lit(False))
+    return _by_position(lines.filter(~_is_blank(_text()) & ~named))
 
 
 def read_named_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -112,34 +112,6 @@ def read_message_stream(
     return reader.load(path)
 
 
-def read_message_range(
-    spark: SparkSession,
-    path: str | None,
-    start,
-    end,
-    format: str = "parquet",
-    **options: str,
-) -> DataFrame:
-    """Stored messages with ``start <= timestamp < end``, as a table.
-
-    A folder is read with a timestamp filter that Parquet can prune row groups
-    by; a Kafka topic is read from the offsets of ``start`` to those of ``end``.
-    """
-    if format == "kafka":
-        lo_ms = int(start.timestamp() * 1000)
-        hi_ms = int(end.timestamp() * 1000)
-        messages = (
-            spark.read.format("kafka")
-            .options(**options)
-            .option("startingTimestamp", str(lo_ms))
-            .option("endingTimestamp", str(hi_ms))
-            .load()
-        )
-    else:
-        messages = spark.read.schema(BUS_SCHEMA).format(format).options(**options).load(path)
-    return messages.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-
-
 # ---------------------------------------------------------------- decoding
 
 
@@ -217,6 +189,38 @@ def _json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def _meta_names() -> list[str]:
+    return ["topic", "partition", "offset", "arrival_ts"]
+
+
+def _parsed_once(messages: DataFrame, kind: T.DataType) -> DataFrame:
+    """Each message with its object as ``_parsed``, or with its ``value`` and a reject ``reason``."""
+    found = messages.select(*_meta(), "value", _json_value(kind).alias("_found"))
+    sound = F.is_valid_utf8(_value_text()) & _is_one_value(F.col("_found")) & F.get("_found", F.lit(0)).isNotNull()
+    # Only a message that gave no object is parsed again, to tell why.
+    checked = found.withColumn("reason", F.when(~F.coalesce(sound, F.lit(False)), reject_reason()))
+    return checked.select(
+        *_meta_names(),
+        F.when(F.col("reason").isNull(), F.get("_found", F.lit(0))).alias("_parsed"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "reason",
+    )
+
+
+def classify_text_messages(messages: DataFrame) -> DataFrame:
+    """Every text-topic message once: as a canonical trip, or with its ``value`` and a reject ``reason``."""
+    kept = [*_meta_names(), "value", "reason"]
+    raw = _parsed_once(messages, _TEXT_JSON).select(*kept, *text_fields(F.col("_parsed")))
+    return raw.select(*kept, *from_text_fields(raw))
+
+
+def classify_typed_messages(messages: DataFrame) -> DataFrame:
+    """Every typed-topic message once: as a canonical trip, or with its ``value`` and a reject ``reason``."""
+    return _parsed_once(messages, _TYPED_JSON).select(
+        *_meta_names(), "value", "reason", *typed_fields(F.col("_parsed"))
+    )
+
+
 def decode_text_messages(messages: DataFrame) -> DataFrame:
     """Text-topic messages that are JSON objects, as canonical trips.
 
@@ -226,12 +230,7 @@ def decode_text_messages(messages: DataFrame) -> DataFrame:
     good = messages.filter(reject_reason().isNull())
     parsed = good.select(*_meta(), F.get(_json_value(_TEXT_JSON), F.lit(0)).alias("_parsed"))
     raw = parsed.select(*_meta_names(), *text_fields(F.col("_parsed")))
-    names = {c: c for c in TRIP_COLUMNS}
-    return raw.select(*_meta_names(), *from_text_fields(raw, names))
-
-
-def _meta_names() -> list[str]:
-    return ["topic", "partition", "offset", "arrival_ts"]
+    return raw.select(*_meta_names(), *from_text_fields(raw))
 
 
 def decode_typed_messages(messages: DataFrame) -> DataFrame:

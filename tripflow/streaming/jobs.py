@@ -1,17 +1,18 @@
 """Running windowed statistics as checkpointed Structured Streaming queries.
 
-A job reads a topic (or a folder in the bus layout), decodes the messages,
-sends undecodable ones to a rejects folder, and keeps its windowed results
-in an upsert table keyed by ``window_start``:
+A job has two queries.  The first stores the topic's messages, decoded once, as
+trips and rejects (see ``store``).  The second reads the stored trips as a stream and
+keeps windowed results in an upsert table keyed by ``window_start``:
 
 * results are emitted in append mode, so a window is written once, after the
   watermark (the latest arrival minus the allowed lateness) has passed it;
-* the checkpoint records offsets and aggregation state, so a stopped job
+* the checkpoints record offsets and aggregation state, so a stopped job
   resumes where it stopped, and a batch that ran but was not committed runs
   again with the same messages and overwrites its own output;
-* when the input is bounded (``availableNow``), the end of the input closes
-  every window that is still open: those windows are computed from the
-  stored messages by the same builder and written after the last batch.
+* when the input is bounded, its end closes every window that is still open:
+  those windows are computed from the stored trips by the same builder and written
+  after the last batch.  Should more messages come after all, the stream's own
+  rows for these windows replace them.
 """
 
 from __future__ import annotations
@@ -25,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.sinks.upsert import UpsertTable
-from tripflow.sources import messages as msg
+from tripflow.streaming.store import TripStore, trigger
 
 LATENESS = "2 minutes"
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-_FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -39,30 +39,25 @@ def _interval(text: str) -> dt.timedelta:
     amount, unit = text.split()
     return dt.timedelta(seconds=float(amount) * _UNITS[unit.rstrip("s")])
 
-Decoder = Callable[[DataFrame], DataFrame]
+
 Builder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
 class WindowJob:
-    """A windowed statistics job over one topic.
+    """A windowed statistics job over the stored trips of one topic.
 
-    ``build`` turns decoded trips into one row per window with
-    ``window_start`` and ``window_end``; ``every`` is its window length, used
-    to find the windows still open at the end of a bounded input.
+    ``build`` turns trips into one row per window with ``window_start`` and
+    ``window_end``; ``every`` is its window length, used to find the windows
+    still open at the end of a bounded input.
     """
 
-    source: str
-    decode: Decoder
+    store: TripStore
     build: Builder
     every: str
     results: str
-    rejects: str
     checkpoint: str
     lateness: str = LATENESS
-    source_format: str = "parquet"
-    source_options: dict | None = None
-    max_files_per_trigger: int | None = None
     # Extra upsert tables fed from the same rows: folder name -> projection.
     splits: dict | None = None
     # Partitions of the aggregation state; fixed for the life of a checkpoint.
@@ -104,50 +99,24 @@ class WindowJob:
             for df in cached:
                 df.unpersist()
 
-    def batch_writer(self):
-        def write_batch(rows: DataFrame, batch_id: int) -> None:
-            self.write(rows, 2 * int(batch_id))
-
-        return write_batch
-
-    def _stream(self, spark: SparkSession) -> DataFrame:
-        return msg.read_message_stream(
-            spark,
-            self.source,
-            format=self.source_format,
-            max_files_per_trigger=self.max_files_per_trigger,
-            **(self.source_options or {}),
-        )
-
-    def start_rejects(self, spark: SparkSession, available_now: bool = True) -> StreamingQuery:
-        """Writes undecodable messages to the rejects folder (exactly once)."""
-        writer = (
-            msg.message_rejects(self._stream(spark))
-            .writeStream.format("parquet")
-            .option("path", self.rejects)
-            .option("checkpointLocation", f"{self.checkpoint}/rejects")
-            .outputMode("append")
-        )
-        return _trigger(writer, available_now).start()
-
     def start_results(self, spark: SparkSession, available_now: bool = True) -> StreamingQuery:
         """Windowed results, appended as windows close, upserted by window."""
-        decoded = self.decode(self._stream(spark)).withWatermark("arrival_ts", self.lateness)
+        trips = self.store.trip_stream(spark).withWatermark("arrival_ts", self.lateness)
         writer = (
-            self.build(decoded)
+            self.build(trips)
             .writeStream.outputMode("append")
-            .foreachBatch(self.batch_writer())
+            .foreachBatch(lambda rows, batch_id: self.write(rows, 2 * int(batch_id)))
             .option("checkpointLocation", f"{self.checkpoint}/results")
         )
         if self.state_partitions is None:
-            return _trigger(writer, available_now).start()
+            return trigger(writer, available_now).start()
         # A query takes its shuffle partitions from the session when it starts
         # (and keeps them in its checkpoint), so set them just for the start.
         key = "spark.sql.shuffle.partitions"
         previous = spark.conf.get(key)
         spark.conf.set(key, str(int(self.state_partitions)))
         try:
-            return _trigger(writer, available_now).start()
+            return trigger(writer, available_now).start()
         finally:
             spark.conf.set(key, previous)
 
@@ -155,13 +124,13 @@ class WindowJob:
         """Starts the job for good: both queries run every 2 seconds until
         stopped, and a window is written once the watermark passes it.
 
-        Returns the rejects query and the results query.
+        Returns the query that stores messages and the one that writes results.
         """
-        rejects = self.start_rejects(spark, available_now=False)
+        stored = self.store.start(spark, available_now=False)
         try:
-            return rejects, self.start_results(spark, available_now=False)
+            return stored, self.start_results(spark, available_now=False)
         except Exception:
-            rejects.stop()
+            stored.stop()
             raise
 
     def run_available(self, spark: SparkSession, close_open_windows: bool = True) -> None:
@@ -170,32 +139,25 @@ class WindowJob:
         With ``close_open_windows`` the end of the input closes the windows the
         watermark has not yet passed.
         """
-        rejects = self.start_rejects(spark)
+        self.store.run_available(spark)
+        results = self.start_results(spark)
         try:
-            results = self.start_results(spark)
-            try:
-                results.awaitTermination()
-            finally:
-                if results.isActive:
-                    results.stop()
-            rejects.awaitTermination()
+            results.awaitTermination()
         finally:
-            if rejects.isActive:
-                rejects.stop()
+            if results.isActive:
+                results.stop()
         if close_open_windows:
             self.close_open_windows(spark, results)
 
     def close_open_windows(self, spark: SparkSession, query: StreamingQuery) -> None:
+        """Writes the windows that the last run left open, from the stored trips."""
         progress = [p for p in query.recentProgress if p.get("batchId") is not None]
         last_batch = max((int(p["batchId"]) for p in progress), default=-1)
         watermark = _watermark(progress)
         # Rows of windows that end after the watermark; one window length of
         # slack keeps every row of such a window.
-        start = (watermark - _interval(self.every)) if watermark is not None else EPOCH
-        stored = msg.read_message_range(
-            spark, self.source, start, _FAR_FUTURE, self.source_format, **(self.source_options or {})
-        )
-        rows = self.build(self.decode(stored))
+        start = (watermark - _interval(self.every)) if watermark is not None else None
+        rows = self.build(self.store.trips(spark, start))
         if watermark is not None:
             rows = rows.filter(F.col("window_end") > F.lit(watermark))
         self.write(rows, 2 * last_batch + 1)
@@ -204,12 +166,6 @@ class WindowJob:
         return self.table.read(spark)
 
 
-def _trigger(writer, available_now: bool):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime="2 seconds")
-
-
 def _watermark(progress: list[dict]) -> dt.datetime | None:
     """The event-time watermark used by the last batch, if any batch ran."""
     for p in reversed(progress):
@@ -238,10 +194,10 @@ def for_each_batch(stream: DataFrame, fn, checkpoint: str, available_now: bool =
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def write_console(stream: DataFrame, output_mode: str = "append", available_now: bool = False) -> StreamingQuery:
     """Prints each micro-batch's rows in full (no truncation)."""
     writer = stream.writeStream.format("console").outputMode(output_mode).option("truncate", False)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
