@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder and the folder's path in it, inside tasks."""
+    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a Parquet table and read back, so that lost executors never repeat its work."""
     path = new_path(df.sparkSession, name)
@@ -32,6 +38,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(path: str) -> None:
+    """Deletes a table that this run wrote under a ``new_path`` and needs no more."""
+    system, folder = file_system(path)
+    system.delete_dir(folder)
+
+
 def lookup(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """A stored table of narrow rows as a join's small side: broadcast up to ``max_rows``, else joined by shuffle."""
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table

@@ -5,6 +5,7 @@ A store is a folder:
 ``payload/*.ids``
     Raw little-endian ids, 2 bytes each if the vocabulary fits, else 4; documents in
     ascending ``doc_id`` order within a shard and over the shards, each closed by an end id.
+    A shard ends with the batch of texts that takes it to ``SHARD_TEXT_BYTES``.
 ``documents/``
     Parquet: ``doc_id``, ``shard`` (number), ``file``, ``first`` (ids before it in its
     shard) and ``n_tokens``, for scans.
@@ -27,6 +28,7 @@ from __future__ import annotations
 import io
 import itertools
 import os
+import string
 import uuid
 from collections.abc import Iterator
 
@@ -41,6 +43,7 @@ from tokenizers import Tokenizer
 
 from tripflow.llm.batches import by_text
 from tripflow.llm.perfect_hash import PerfectHash
+from tripflow.llm.stage import file_system
 from tripflow.llm.words import unicode_words
 
 END_ID = 1
@@ -48,13 +51,17 @@ SHARD_TEXT_BYTES = 32 << 20
 KEYS_PER_PART = 100_000
 #: Distinct words whose ids a task remembers; at the limit it starts anew.
 REMEMBERED_WORDS = 600_000
+#: Marks that may close a word; most words that aren't letters alone end in some of them.
+CLOSING = string.punctuation.replace("'", "")
 
 
 class WordEncoder:
     """Ids of texts under a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once.  Words of letters alone are encoded many at a
-    time; their ids are cut apart at the tokens that end a word.
+    time; their ids are cut apart at the tokens that end a word.  Where the tokenizer itself
+    parts closing marks from a word, they are encoded apart, and where it takes A-Z for a-z,
+    both are one word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,15 +72,30 @@ class WordEncoder:
         self.ends = np.zeros(size, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
+        # A word of letters ends before the marks only if the tokenizer cuts there, by kinds of characters.
+        whole, word, marks = self._encode([f"word{CLOSING}", "word", CLOSING])
+        self.closing = CLOSING if [*whole] == [*word, *marks] else ""
+        large, small = self._encode([" ".join(string.ascii_uppercase), " ".join(string.ascii_lowercase)])
+        self.folds = [*large] == [*small]
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind) for e in encoded]
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w.isalpha()]
-        rest = [w for w in words if not w.isalpha()]
+    def _learn(self, words: set[str]) -> None:
+        mixed = [w for w in words if not w.isalpha()]
+        plain, rest, closed = words.difference(mixed), [], []
+        for word in mixed:
+            stem = word.rstrip(self.closing)
+            # The dot of U+0130 parts from its letter in lower case and would join the marks.
+            if len(stem) < len(word) and stem.isalpha() and stem[-1] != "\u0130":
+                closed.append((word, stem, word[len(stem) :]))
+            else:
+                rest.append(word)
+        plain = list(plain.union(stem for _, stem, _ in closed).difference(self.known))
+        rest += {marks for _, _, marks in closed}.difference(self.known, rest)
         groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
         for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
             cuts = np.flatnonzero(self.ends[ids]) + 1
@@ -84,15 +106,23 @@ class WordEncoder:
             starts = itertools.chain([0], (cuts[:-1] * size).tolist())
             self.known.update((w, raw[a:b]) for w, a, b in zip(group, starts, (cuts * size).tolist()))
         self.known.update((w, ids.tobytes()) for w, ids in zip(rest, self._encode(rest)))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in closed)
+
+    def _folded(self, text: str | None) -> str:
+        """The text with A-Z in lower case, unless that makes a special token of it."""
+        if not text or not self.folds:
+            return text or ""
+        small = text.encode().lower().decode()
+        return text if any(small.count(s) != text.count(s) for s in self.specials) else small
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as raw bytes."""
-        split = [unicode_words(text) for text in texts]
+        split = [unicode_words(self._folded(text)) for text in texts]
         new = set(itertools.chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = set(itertools.chain.from_iterable(split))
-        self._learn(list(new))
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -104,7 +134,7 @@ def _key_hashes(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _folder(uri: str, name: str) -> tuple[fs.FileSystem, str]:
-    system, path = fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    system, path = file_system(uri)
     system.create_dir(f"{path}/{name}", recursive=True)
     return system, f"{path}/{name}"
 
@@ -119,22 +149,27 @@ def write_store(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first, shard = None, 0, TaskContext.get().partitionId()
+        encoder, out, shard = None, None, TaskContext.get().partitionId() << 32
         system, path = _folder(folder, "payload")
-        name, out = f"{shard:06d}-{uuid.uuid4().hex[:8]}.ids", None
         for batch in by_text(batches):
             encoder = encoder or WordEncoder(tokenizer_json)
-            out = out or system.open_output_stream(f"{path}/{name}")
+            if out is None:
+                name, first, held = f"{shard:016x}-{uuid.uuid4().hex[:8]}.ids", 0, 0
+                out = system.open_output_stream(f"{path}/{name}")
             end = np.array([end_id], encoder.kind).tobytes()
-            rows = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
+            texts = batch.column("text").to_pylist()
+            rows = [ids + end for ids in encoder.encode(texts)]
             out.write(b"".join(rows))
             lengths = np.array([len(r) for r in rows], np.int64) // encoder.kind.itemsize
             starts = first + np.cumsum(lengths) - lengths
-            first += int(lengths.sum())
+            first, held = first + int(lengths.sum()), held + sum(len(t or "") for t in texts)
             columns = [np.full(len(rows), shard), [name] * len(rows), starts, lengths]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "shard", "file", "first", "n_tokens"]
             )
+            if held >= SHARD_TEXT_BYTES:
+                out.close()
+                out, shard = None, shard + 1
         if out:
             out.close()
 
