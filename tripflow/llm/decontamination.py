@@ -4,16 +4,17 @@ An item counts as leaked where a passage of a document turns into it with word e
 of at most a fifth of its length.  Windows as long as the item are embedded by the CGK
 random walk (Chakraborty, Goldenberg, Koucky): the walk copies a word and then, by a
 random bit of that word and step, stays or moves on, so that few edits leave few
-differing places.  Bit sampling compares a few random places; it is repeated with
-fresh walks until an item at the limit is met with the target recall.  Every pair that
-meets is verified by its exact edit distance.
+differing places.  Bit sampling compares a few random places where the walks still read
+words; it is repeated with fresh walks until an item at the limit is met with the target
+recall.  Few other pairs meet, and every pair that does is verified by its exact edit distance.
 
 Only windows that can match are embedded: of ``k + 1`` separate pieces of an item, ``k``
 edits leave one intact, so a window starts where such a piece puts it.  No window
 within the limit is lost by that.
 
-Items are taken in blocks of bounded size, and each block is sent to every task, so
-the benchmark may be of any size.
+Items are dealt to blocks of bounded size.  Tasks index each block and store it in the shared
+folder, from where the tasks that search documents read it; so the benchmark may be of any
+size, and none of it passes through the driver.
 
 Defined results: null and blank texts hold and are no item; equal items are found
 each under its own id; repeated documents are reported once for each row.
@@ -23,27 +24,42 @@ from __future__ import annotations
 
 import itertools
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.llm.batches import by_text
+from tripflow.llm.stage import file_system, new_path, shared_folder
 from tripflow.llm.words import python_words
 
 EDITS = 0.2
 TARGET_RECALL = 0.99
-#: Places compared in one repetition, and the share of places that agree at the limit of edits.
-SAMPLED, AGREEING = 2, 0.4
+#: Places compared in one repetition; they lie in so many steps per word, while walks read words.
+SAMPLED, STEPS_A_WORD = 3, 1.6
 PIECE_WORDS = 4
-BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 16 << 20
+#: Words of passages compared with items at once.
+COMPARED_WORDS = 1 << 18
 SEED = 11
 
 
-def repetitions(recall: float = TARGET_RECALL) -> int:
-    """Walks needed for an item at the limit to meet its window with the target recall."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEING**SAMPLED))
+def meeting(length: int) -> float:
+    """The chance that one walk brings an item at the limit of edits to its window.
+
+    Measured on random texts with word frequencies as in prose: 0.40 for 5 words, 0.26 for 20,
+    0.18 for 40, 0.11 for 80 and 0.06 for 150; this falls below all of them.
+    """
+    return 10 / (length + 22)
+
+
+def repetitions(length: int, recall: float = TARGET_RECALL) -> int:
+    """Walks needed for an item of this length at the limit to meet its window with the target recall."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - meeting(length)))
 
 
 class Items:
@@ -57,7 +73,7 @@ class Items:
         self.words = [np.array([self.vocabulary[w] for w in ws]) for _, ws in rows]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.limits = (self.lengths * edits).astype(np.int64)
-        self.walks = repetitions(recall)
+        self.recall = recall
         self._index_pieces()
         self._index_walks()
 
@@ -91,10 +107,10 @@ class Items:
     def embedded(self, words: np.ndarray, starts: np.ndarray, n: int) -> list[np.ndarray]:
         """For windows of ``n`` words: the sampled places of each CGK walk, as one number."""
         rng = np.random.default_rng((SEED, n))
-        keys = []
-        for _ in range(self.walks):
-            places = set(rng.choice(3 * n, min(SAMPLED, 3 * n), replace=False).tolist())
-            steps = rng.integers(1, 1 << 62, 3 * n, np.int64) | 1
+        keys, span = [], int(STEPS_A_WORD * n)
+        for _ in range(repetitions(n, self.recall)):
+            places = set(rng.choice(span, min(SAMPLED, span), replace=False).tolist())
+            steps = rng.integers(1, 1 << 62, span, np.int64) | 1
             at, key = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
             for j in range(max(places) + 1):
                 symbol = np.where(at < n, words[starts + np.minimum(at, n - 1)], -1)
@@ -156,7 +172,7 @@ class Items:
                 each = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 pairs.append(np.stack([np.repeat(np.arange(len(key)), count), items[each]], 1))
             pairs = np.unique(np.concatenate(pairs), axis=0)
-            for part in np.array_split(pairs, len(pairs) // 4096 + 1):
+            for part in np.array_split(pairs, len(pairs) * n // COMPARED_WORDS + 1):
                 if not len(part):
                     continue
                 begin, of = mine[part[:, 0], 0], mine[part[:, 0], 1]
@@ -169,22 +185,44 @@ class Items:
         return [(*pair, *hit) for pair, hit in sorted(found.items())]
 
 
-def item_blocks(items: DataFrame, size: int = BLOCK_ITEMS) -> Iterator[Items]:
-    """The benchmark table (``item_id``, ``text``) in blocks of bounded size."""
-    rows = items.select("item_id", "text").toLocalIterator()
-    while block := list(itertools.islice(rows, size)):
-        yield Items([(r[0], r[1]) for r in block])
+def item_blocks(items: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[str]:
+    """Indexes the benchmark table (``item_id``, ``text``) in blocks; returns the path of each."""
+    spark = items.sparkSession
+    folder = new_path(spark, "benchmark-blocks")
+    rows = items.select("item_id", "text").filter("text IS NOT NULL")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("text", "item_id"), F.lit(size // block_bytes + 1))
+
+    def index(table: pa.Table) -> pa.Table:
+        made = Items(list(zip(table["item_id"].to_pylist(), table["text"].to_pylist())))
+        system, path = file_system(folder)
+        system.create_dir(path, recursive=True)
+        name = f"{path}/{uuid.uuid4().hex}"
+        with system.open_output_stream(name) as out:
+            out.write(cloudpickle.dumps(made))
+        return pa.table({"path": [name]})
+
+    found = rows.withColumn("block", block).groupBy("block").applyInArrow(index, "path string")
+    return [row["path"] for row in found.collect()]
+
+
+def read_block(folder: str, path: str) -> Items:
+    """A stored block, inside a task."""
+    with file_system(folder)[0].open_input_file(path) as file:
+        return cloudpickle.loads(file.read())
 
 
-def leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def leaks(docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits`` and ``first_word`` for each item that a document holds."""
     spark: SparkSession = docs.sparkSession
+    shared = shared_folder(spark)
     doc_kind, item_kind = (df.schema[c].dataType for df, c in ((docs, "doc_id"), (items, "item_id")))
     schema = f"doc_id {doc_kind.simpleString()}, item_id {item_kind.simpleString()}, edits int, first_word long"
     out = spark.createDataFrame([], schema)
-    for block in item_blocks(items, block_items):
+    for path in item_blocks(items, block_bytes):
 
-        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], path=path) -> Iterator[pa.RecordBatch]:
+            block = read_block(shared, path)
             for batch in by_text(batches):
                 hits = block.find(batch.column("text").to_pylist())
                 if hits:
@@ -203,11 +241,13 @@ def leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS) ->
     return out
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def without_leaks(docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents that hold no item, with their own columns."""
-    for block in item_blocks(items, block_items):
+    shared = shared_folder(docs.sparkSession)
+    for path in item_blocks(items, block_bytes):
 
-        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], path=path) -> Iterator[pa.RecordBatch]:
+            block = read_block(shared, path)
             for batch in by_text(batches):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[hit[0] for hit in block.find(batch.column("text").to_pylist())]] = False
