@@ -69,34 +69,24 @@ def _characters(text: Column, pattern: str) -> Column:
 def _repeated_positions(docs: DataFrame) -> DataFrame:
     """Adds ``twice``: the sorted positions of three-word windows that occur again in the text.
 
-    Each window becomes one long, its hash above its position, and sorting the
-    longs brings equal windows together.  The hash keeps every bit that the
-    positions of this text don't need.
+    Sorting the windows by their hash, which keeps all its bits, brings equal ones together.
     """
-    words, bits, windows = F.col("words"), F.col("bits"), F.col("windows")
+    words, windows = F.col("words"), F.col("windows")
 
     def window(i: Column) -> Column:
-        hashed = F.xxhash64(*(F.get(words, i + k) for k in range(3)))
-        return F.call_function("shiftleft", hashed, bits).bitwiseOR(i.cast("long"))
-
-    def same(x: Column, other: Column) -> Column:
-        differing = F.call_function("shiftrightunsigned", x.bitwiseXOR(other), bits)
-        return F.coalesce(differing == 0, F.lit(False))
+        return F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(3))).alias("hash"), i.cast("long").alias("at"))
 
     def again(x: Column, i: Column) -> Column:
-        return same(x, F.when(i > 0, F.get(windows, i - 1))) | same(x, F.get(windows, i + 1))
+        beside = [F.when(i > 0, F.get(windows, i - 1)), F.get(windows, i + 1)]
+        return F.coalesce(x["hash"] == beside[0]["hash"], F.lit(False)) | F.coalesce(
+            x["hash"] == beside[1]["hash"], F.lit(False)
+        )
 
     starts = F.when(F.size(words) > 2, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(
         F.array().cast("array<int>")
     )
-    position = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    return (
-        docs.withColumn("bits", F.length(F.bin(F.size(words).cast("long"))))
-        .withColumn("windows", F.sort_array(F.transform(starts, window)))
-        .withColumn(
-            "twice",
-            F.sort_array(F.transform(F.filter(windows, again), lambda x: x.bitwiseAND(position))),
-        )
+    return docs.withColumn("windows", F.sort_array(F.transform(starts, window))).withColumn(
+        "twice", F.sort_array(F.transform(F.filter(windows, again), lambda x: x["at"]))
     )
 
 
