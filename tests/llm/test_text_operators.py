@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import re
 import zlib
 from collections import Counter
@@ -14,7 +15,16 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tripflow.llm import context_tree, decontamination, language_model, rule_ledger, token_counts, token_store
+from tripflow.llm import (
+    batches,
+    context_tree,
+    decontamination,
+    language_model,
+    rule_ledger,
+    token_counts,
+    token_store,
+    toxicity,
+)
 from tripflow.llm.perfect_hash import PerfectHash
 from tripflow.llm.stage import new_path
 
@@ -138,7 +148,7 @@ def test_words_encode_as_whole_texts_do():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = token_store.WordEncoder(file.read())
     rng = random.Random(4)
-    parts = ["a", "The", "don't", "7", "!!", "é", "e\u0301", "İ", "中文", "<|endoftext|>", *" \n\x0b\x1c\x1f\x85\xa0\u180e\u200b\u2028\u3000"]
+    parts = ["a", "The", "don't", "7", "!!", ",", ".", ")", "é", "e\u0301", "İ", "中文", "<|endoftext|>", "<|EndOfText|>", "Σ", "LL", "'S", *" \n\x0b\x1c\x1f\x85\xa0\u180e\u200b\u2028\u3000"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000)]
     plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert encoder.encode(texts) == [np.array(e.ids, encoder.kind).tobytes() for e in plain]
@@ -175,8 +185,93 @@ def test_leaks_with_edits(spark, docs):
         rows.append((item, "before it " + " ".join(words) + " after"))
     made = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for block in (100, 3):
+    for block in (decontamination.BLOCK_BYTES, 500):
         found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(made, bench, block).collect()}
         assert {(i, i) for i in range(1, 7)} <= found
         assert all(item in (0, doc) for doc, item in found)
     assert {r["doc_id"] for r in decontamination.without_leaks(made, bench).collect()} == {100, 101}
+
+
+def fewest_edits(item: list[str], text: list[str]) -> int:
+    """Word edits between an item and its nearest passage of a text, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+    return min(row)
+
+
+def test_hashing_selects_pairs_and_loses_few_at_the_limit():
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    weights = [1 / (i + 1) for i in range(3000)]
+    items = [(i, rng.choices(words, weights, k=(10, 20, 40, 80)[i % 4])) for i in range(120)]
+    index = decontamination.Items([(i, " ".join(item)) for i, item in items])
+    texts = []
+    for _, item in items:
+        edited = list(item)
+        for place in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            edited[place : place + 1] = rng.choice(([], ["new"], [edited[place], "new"]))
+        texts.append(rng.choices(words, weights, k=15) + edited + rng.choices(words, weights, k=15))
+    found = {(text, item): edits for text, item, edits, _ in index.find([" ".join(t) for t in texts])}
+    exact = {(i, i): fewest_edits(item, texts[i]) for i, item in items}
+    assert all(exact[i, i] <= len(item) // 5 for i, item in items)
+    assert sum(pair in found for pair in exact) >= 0.95 * len(exact)
+    assert all(edits == fewest_edits(items[item][1], texts[text]) for (text, item), edits in found.items())
+    for n, meetings in index.meetings.items():
+        of = [i for i, (_, item) in enumerate(items) if len(item) == n]
+        met = {(a, b) for keys, held in meetings for k in set(keys) for a in held[keys == k] for b in held[keys == k] if a < b}
+        assert len(met) < 0.05 * len(of) * (len(of) - 1) / 2 + 3
+
+
+def test_shards_end_at_their_limit_and_start_after_each_other(spark, monkeypatch):
+    monkeypatch.setattr(token_store, "SHARD_TEXT_BYTES", 4000)
+    monkeypatch.setattr(batches, "TEXT_BYTES", 2000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    # A run of long texts among short ones.
+    made = [(i, "some words, " * (150 if 40 <= i < 60 else 2)) for i in range(100)]
+    store = new_path(spark, "store-test")
+    token_store.write_store(spark.createDataFrame(made, "doc_id long, text string"), store, definition)
+    stored = spark.read.parquet(f"{store}/documents").join(token_store.shard_starts(spark, store), "file").orderBy("doc_id").collect()
+    expected = 0
+    for row in stored:
+        assert row["before"] + row["first"] == expected
+        expected += row["n_tokens"]
+    sizes: dict[str, int] = {}
+    for row in stored:
+        sizes[row["file"]] = sizes.get(row["file"], 0) + len(made[row["doc_id"]][1])
+    assert len(sizes) > 5 and max(sizes.values()) < 4000 + 2000 + 1800
+
+
+def test_repeated_windows_of_a_long_text_are_counted_exactly(spark):
+    rng = random.Random(6)
+    words = rng.choices([f"w{i}" for i in range(90)], k=400_000)
+    places: dict[tuple, list[int]] = {}
+    for i in range(len(words) - 2):
+        places.setdefault(tuple(words[i : i + 3]), []).append(i)
+    covered = {i + k for found in places.values() if len(found) > 1 for i in found for k in range(3)}
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert rule_ledger.ledger(docs).first()["n_repeat_words"] == len(covered)
+
+
+def test_shouting_takes_linear_time():
+    start = time.perf_counter()
+    assert not toxicity.shouts("WORD " * 200_000)
+    assert toxicity.shouts("WORD " * 200_000 + "!")
+    assert not toxicity.shouts("fooBARS! Go! " * 50_000)
+    assert time.perf_counter() - start < 1
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.leaks(docs, items).count() == decontamination.without_leaks(docs, items).count() == 0
+    assert language_model.score_documents(docs, F.lit(True)).count() == 0
+    pieces = token_counts.UnigramVocabulary.ranked(["<unk>", "a", "b"])
+    assert token_counts.token_counts(docs, pieces).count() == 0
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        store = new_path(spark, "store-test")
+        token_store.write_store(docs, store, file.read())
+    assert token_store.locate(docs, store).count() == 0

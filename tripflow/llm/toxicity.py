@@ -35,10 +35,26 @@ N_STEMS = 512
 MIN_EVIDENCE = 20.0
 #: Correlation within a label from which voters count as repeating each other.
 REPEATING = 0.6
-PATTERNS = {
-    "shouting": re.compile(r"\b[A-Z]{4,}\b[^a-z]*!"),
-    "you_are": re.compile(r"(?i)\byou(?:'re| are) (?:an? |such )"),
-}
+_SMALL = re.compile("[a-z]+")
+_CAPITALS = re.compile(r"\b[A-Z]{4,}\b")
+_YOU_ARE = re.compile(r"(?i)\byou(?:'re| are) (?:an? |such )")
+
+
+def shouts(text: str) -> bool:
+    """Whether an exclamation mark follows a word in capitals with no small letter between them.
+
+    Takes time in proportion to the text, also for one long run of capitals.
+    """
+    if "!" in text:
+        for i, run in enumerate(_SMALL.split(text)):
+            # Behind a small letter, capitals are the rest of a word.
+            run = "a" + run if i else run
+            if "!" in run and _CAPITALS.search(run, 0, run.rindex("!")):
+                return True
+    return False
+
+
+PATTERNS = {"shouting": shouts, "you_are": _YOU_ARE.search}
 _EDGES = "\"'()[]{}.,;:!?*_-"
 
 
@@ -61,7 +77,7 @@ class Voters:
     def speaking(self, text: str | None) -> list[int]:
         """The voters that speak on a text."""
         found = [self.known[stem] for stem in stems(text, self.heads) if stem in self.known]
-        return found + [i for i, pattern in self.patterns if pattern.search(text or "")]
+        return found + [i for i, found_in in self.patterns if found_in(text or "")]
 
 
 def stem_counts(sample: DataFrame) -> DataFrame:
