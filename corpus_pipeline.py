@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm import decontamination, extendible_sharding, fair_mixing, fingerprints, rule_ledger
-from tripflow.llm.stage import staged
+from tripflow.llm.stage import discard, new_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +47,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's ``documents``, each stored before the next begins."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """All stages over the folder's ``documents``, each stored before the next begins.
+
+    A stage's table is deleted once the next one is stored, so only the result remains.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = new_path(spark, name.replace(" ", "-"))
+        stage(spark, docs, folder).write.parquet(path)
+        if before:
+            discard(before)
+        docs, before = spark.read.parquet(path), path
     return docs
