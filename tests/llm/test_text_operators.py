@@ -8,7 +8,7 @@ import random
 import time
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -115,7 +115,7 @@ def test_context_tree_is_a_distribution():
     stream = rng.integers(97, 100, 400, dtype=np.uint8)
     depth = context_tree.DEPTH
     keys, counts = np.unique(context_tree.gram_keys(stream, np.arange(depth, 400)), return_counts=True)
-    crown = context_tree.Crown(*context_tree.subtree_root(keys, counts))
+    crown = context_tree.Crown(*context_tree.handed_up(keys, counts))
     for context in (int(keys[0]) >> 8, 0):
         every = (context << 8) + np.arange(256)
         asked = np.union1d(keys, every)
@@ -130,6 +130,65 @@ def test_context_tree_is_a_distribution():
     assert ours == pytest.approx(exact, abs=1e-9)
 
 
+def plain_context_tree(learned: list[bytes], asked: bytes) -> float:
+    """Log10-probability of a text, by weighting each decision's contexts one at a time."""
+    depth = context_tree.DEPTH
+    counts: dict = {}
+
+    def decisions(text: bytes):
+        text = b"\n" * depth + text
+        for at in range(depth, len(text)):
+            bits = f"{text[at]:08b}"
+            for place in range(8):
+                yield text[at - depth : at], bits[:place], int(bits[place])
+
+    for text in learned:
+        for context, before, bit in decisions(text):
+            for length in range(depth + 1):
+                counts.setdefault((context[depth - length :], before), [0, 0])[bit] += 1
+    longer = defaultdict(list)
+    for context, before in counts:
+        if context:
+            longer[context[1:], before].append((context, before))
+
+    def estimated(zeros: int, ones: int) -> float:
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    weighted, odds = {}, {}
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        own = estimated(*counts[node])
+        if len(node[0]) == depth:
+            weighted[node] = own
+            continue
+        below = sum(weighted[child] for child in longer[node])
+        odds[node] = own - below
+        weighted[node] = np.logaddexp(own, below) - math.log(2)
+
+    total = 0.0
+    for context, before, bit in decisions(asked):
+        p = None
+        for length in range(depth, -1, -1):
+            node = context[depth - length :], before
+            if node in counts:
+                own = (counts[node][bit] + 0.5) / (sum(counts[node]) + 1)
+                trust = 1.0 if p is None else 1 / (1 + math.exp(-max(-500.0, min(500.0, odds[node]))))
+                p = trust * own + (0 if p is None else (1 - trust) * p)
+        total += math.log10(0.5 if p is None else p)
+    return total
+
+
+@pytest.mark.parametrize("group_keys", [1 << 16, 50])
+def test_scores_match_a_plain_context_tree(spark, monkeypatch, group_keys):
+    monkeypatch.setattr(language_model, "GROUP_KEYS", group_keys)
+    rng = random.Random(8)
+    texts = [_prose(rng, 12) for _ in range(12)] + ["", "KA lo", "zzz \x7f", "ka " * 50]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
+    bodies = [b" ".join(t.encode().lower().split()) + b"\n" for t in texts]
+    learned = [body for i, body in enumerate(bodies) if i % 3]
+    assert found == pytest.approx({i: plain_context_tree(learned, body) for i, body in enumerate(bodies)})
+
+
 def test_token_store_round_trip(spark, docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()

@@ -7,16 +7,17 @@ own estimator and half by the product over the contexts one byte longer; after
 learning, these weights tell how far each depth is to be trusted for each decision.
 
 The counts of all contexts follow from the counts of (context, next byte) at full depth.
-Keys of these have the latest byte first, so that all contexts that end in the same two
-bytes form one range of keys: a subtree that one task weights on its own.
+Keys of these have the latest byte first, so that all contexts that end in the same three
+bytes form one range of keys: a subtree that one task weights on its own.  What subtrees
+hand up is summed by shorter context, which gives the crown of the tree.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 5
-ROOT_DEPTH = 2
+DEPTH = 6
+ROOT_DEPTH = 3
 
 
 def gram_keys(stream: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -52,11 +53,15 @@ class Level:
         self.odds = None if longer is None else own - longer
         self.weighted = own if longer is None else np.logaddexp(own, longer) - np.log(2)
 
+    def handed_up(self) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+        """What makes the level one byte up, and the place there of each decision here."""
+        names, up = np.unique((self.names >> 16 << 8) | (self.names & 255), return_inverse=True)
+        return (names, *(np.bincount(up, w, len(names)) for w in (self.zeros, self.ones, self.weighted))), up
+
     def shorter(self) -> tuple[Level, np.ndarray]:
         """The level one byte up, and the place there of each decision here."""
-        names, up = np.unique((self.names >> 16 << 8) | (self.names & 255), return_inverse=True)
-        sums = (np.bincount(up, w, len(names)) for w in (self.zeros, self.ones, self.weighted))
-        return Level(names, *sums), up
+        parts, up = self.handed_up()
+        return Level(*parts), up
 
     def mixed(self, at: np.ndarray, bit: np.ndarray, longer: np.ndarray | None, known: np.ndarray | None) -> np.ndarray:
         """Probability of each bit, mixed with that of the longer contexts where those are known."""
@@ -77,32 +82,32 @@ def _bottom(keys: np.ndarray, counts: np.ndarray, place: int) -> tuple[Level, np
     return Level(names, zeros, ones, None), at, bit
 
 
-def subtree_root(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For the decisions in contexts of ``ROOT_DEPTH`` bytes: names, zeros, ones and weighted log-probability."""
-    roots = []
+def handed_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What whole subtrees add to the decisions one byte above their roots.
+
+    Names, zeros, ones and the weighted log-probability of the longer contexts.
+    """
+    parts = []
     for place in range(8):
         level = _bottom(keys, counts, place)[0]
         for _ in range(DEPTH - ROOT_DEPTH):
             level = level.shorter()[0]
-        roots.append((level.names, level.zeros, level.ones, level.weighted))
-    return tuple(map(np.concatenate, zip(*roots)))
+        parts.append(level.handed_up()[0])
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 class Crown:
     """The tree above the subtrees; at most 65,536 contexts of 255 decisions, whatever the corpus."""
 
-    def __init__(self, names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray):
+    def __init__(self, names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray):
         order = np.argsort(names)
-        level = Level(names[order], zeros[order], ones[order], None)
-        level.weighted = weighted[order]
-        self.levels = []
-        for _ in range(ROOT_DEPTH):
-            level, _ = level.shorter()
-            self.levels.append(level)
+        self.levels = [Level(names[order], zeros[order], ones[order], longer[order])]
+        for _ in range(ROOT_DEPTH - 1):
+            self.levels.append(self.levels[-1].shorter()[0])
 
 
 def log_probabilities(keys: np.ndarray, counts: np.ndarray, crown: Crown) -> np.ndarray:
-    """Base-10 logarithm of each key's byte given its context, for the keys of one subtree.
+    """Base-10 logarithm of each key's byte given its context, for the keys of whole subtrees.
 
     A key may have a count of zero: it is scored, not learned from.
     """

@@ -38,7 +38,8 @@ from tripflow.llm.words import python_words
 SENT_KEYS = 1 << 20
 #: Distinct keys that a task holds before it passes their counts on.
 HELD_KEYS = 1 << 21
-SUBTREE_GROUPS = 128
+#: Keys that a group of subtrees has on average; a task weights one group at a time.
+GROUP_KEYS = 1 << 16
 WORD, BYTE = 0, 1
 END = b"\n"
 
@@ -116,24 +117,27 @@ def _counts(docs: DataFrame) -> DataFrame:
 
 def _byte_values(counts: DataFrame) -> DataFrame:
     """``key``, ``seen`` and ``value`` (log-probability) for every byte in its context."""
-    # Whole subtrees, some hundred to a group: few enough groups to be quick, small enough for any task.
+    grams = counts.filter(F.col("kind") == BYTE)
+    groups = 1 + grams.count() // GROUP_KEYS
     root = F.shiftright("key", 8 * (tree.DEPTH - tree.ROOT_DEPTH + 1))
-    grams = counts.filter(F.col("kind") == BYTE).select(
-        F.pmod(F.xxhash64(root), F.lit(SUBTREE_GROUPS)).alias("root"), "key", "learned", "seen"
-    )
+    grams = grams.select(F.pmod(F.xxhash64(root), F.lit(groups)).alias("group"), "key", "learned", "seen")
 
     def up(table: pa.Table) -> pa.Table:
-        parts = tree.subtree_root(table["key"].to_numpy(), table["learned"].to_numpy())
-        return pa.table(dict(zip(("name", "zeros", "ones", "weighted"), parts)))
+        parts = tree.handed_up(table["key"].to_numpy(), table["learned"].to_numpy())
+        return pa.table(dict(zip(("name", "zeros", "ones", "longer"), parts)))
 
-    roots = grams.groupBy("root").applyInArrow(up, "name long, zeros double, ones double, weighted double").toArrow()
-    crown = tree.Crown(*(roots[c].to_numpy() for c in ("name", "zeros", "ones", "weighted")))
+    parts = grams.groupBy("group").applyInArrow(up, "name long, zeros double, ones double, longer double")
+    # Decimals add up to the same sum in any order, so that every run weights alike.
+    longer = F.sum(F.col("longer").cast("decimal(28, 9)")).cast("double")
+    top = parts.groupBy("name").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), longer.alias("longer"))
+    top = top.toArrow()
+    crown = tree.Crown(*(top[c].to_numpy() for c in ("name", "zeros", "ones", "longer")))
 
     def down(table: pa.Table) -> pa.Table:
         values = tree.log_probabilities(table["key"].to_numpy(), table["learned"].to_numpy(), crown)
         return pa.table({"key": table["key"], "seen": table["seen"], "value": values})
 
-    return grams.groupBy("root").applyInArrow(down, "key long, seen long, value double")
+    return grams.groupBy("group").applyInArrow(down, "key long, seen long, value double")
 
 
 def _frequent(values: DataFrame, kind: int, most: int) -> KeyTable:
