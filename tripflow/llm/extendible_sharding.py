@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.stage import lookup, staged
+from tripflow.llm.stage import staged
 
 SHARD_BYTES = 64 << 20
+#: Full shards that a writing task gets on average.
+TASK_SHARDS = 8
 #: A cell has so many bits more than it takes to give every shard the limit on average.
 SPARE_BITS = 3
 PATH_BITS = 63
@@ -112,7 +114,7 @@ def _dealt(rows: DataFrame) -> DataFrame:
     copies = staged(rows.filter(divided).withColumn("at", F.monotonically_increasing_id()), "shard-copies")
     turn = F.row_number().over(Window.partitionBy("found.depth", "found.prefix").orderBy("at")) - 1
     turns = copies.select("at", F.pmod(turn, F.col("found.parts")).alias("part"))
-    dealt = copies.join(lookup(turns), "at").drop("at")
+    dealt = copies.join(turns, "at").drop("at")
     return rows.filter(~divided).withColumn("part", F.lit(None).cast("long")).unionByName(dealt)
 
 
@@ -120,7 +122,7 @@ def assign(rows: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
     """Replaces the column ``path`` by ``shard`` (its bits as text), ``depth`` and ``shard_bytes``."""
     rows = rows.withColumn("found", F.lit(None))
     for bits, level in levels:
-        level = lookup(level.withColumnRenamed("shard", "next"))
+        level = level.withColumnRenamed("shard", "next")
         rows = (
             rows.join(level, _cell(bits) == F.col("cell"), "left")
             .withColumn("found", F.coalesce("found", "next"))
@@ -148,12 +150,23 @@ def sizes(docs: DataFrame) -> DataFrame:
 
 def sharded(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """The documents with the columns ``shard``, ``depth`` and ``shard_bytes`` in place of any of these names."""
-    levels = directory(sizes(docs), limit)
+    return _with_shards(docs, directory(sizes(docs), limit))
+
+
+def _with_shards(docs: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), path().alias("path"))
     own = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("shard", "depth", "shard_bytes")]
     return assign(rows, levels).select(*own, "shard", "depth", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
-    """Writes each shard as one Parquet file in a folder ``shard=<bits>``; a task holds one shard."""
-    sharded(docs, limit).repartition("shard").write.partitionBy("shard").parquet(folder)
+    """Writes each shard as one Parquet file in a folder ``shard=<bits>`` of a new ``folder``.
+
+    Tasks follow the input: each writes a few shards, one after the other.  A lone shard has
+    no bits and stands in Spark's folder for an empty value.  Name ``shard`` as a string in the
+    schema when reading the folder, or Spark may take the bits for numbers.
+    """
+    sized = sizes(docs)
+    total = sized.agg(F.sum("bytes")).first()[0] or 0
+    rows = _with_shards(docs, directory(sized, limit))
+    rows.repartition(1 + total // (TASK_SHARDS * limit), "shard").write.partitionBy("shard").parquet(folder)

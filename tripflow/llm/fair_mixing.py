@@ -10,7 +10,8 @@ its queue again, up to ``max_repeats`` times.
 Because a source's queue is cut at one place, the outcome is a small table with a
 row per source: how often its whole queue is sent, and the last shuffle key of the
 pass that is cut.  Texts are never shuffled, and no task holds a whole source:
-running sums are taken within slices of a queue and carried over from slice totals.
+running sums are taken within slices of a queue and carried over from slice totals,
+which are summed the same way when there are many.
 
 Defined results: a null source is a source of its own, last in order; null and
 blank texts have size 0 and are sent with their place in the queue; rows that are
@@ -20,18 +21,19 @@ equal in id and text are sent or left out together; an empty table stays empty.
 from __future__ import annotations
 
 import functools
-import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.stage import lookup, staged
+from tripflow.llm.stage import staged
 from tripflow.llm.words import count_words
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 #: Rows that one task sorts; slices of this size follow the input, so it sets tasks, not results.
 SLICE_ROWS = 1_000
+#: Slices whose totals one task sums, as a power of two.
+BLOCK_BITS = 10
 #: Steps that a span of virtual time is cut into when looking for the place where the budget runs out.
 STEPS = 4_096
 
@@ -64,19 +66,27 @@ def targets(sources: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS)
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def _running(df: DataFrame, group: list[str], part: str, order: list, value: str) -> DataFrame:
-    """Adds ``running``: the sum of ``value`` up to each row of a group, whose rows are dealt to parts in order."""
-    sums = df.groupBy(*group, part).agg(F.sum(value).alias("part_sum"))
-    earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.withColumn("carried", F.coalesce(F.sum("part_sum").over(earlier), F.lit(0))).drop("part_sum")
-    names = {name: f"{name}_of_sums" for name in [*group, part]}
-    same = functools.reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in names.items()))
-    within = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _running(queue: DataFrame, bits: int, block_bits: int) -> DataFrame:
+    """Adds ``running``: the sum of ``size`` up to each row of its source's queue, in order of ``key``.
+
+    Rows are dealt to parts in order; a part's number has so many bits.  Part totals form a
+    shorter queue, whose running sums are found the same way until one block holds them.
+    """
+    totals = queue.groupBy("source", "part").agg(F.sum("size").alias("size")).withColumnRenamed("part", "key")
+    if bits > block_bits:
+        blocks = totals.withColumn("part", F.shiftright("key", block_bits))
+        totals = _running(blocks, bits - block_bits, block_bits)
+    else:
+        totals = totals.withColumn("running", F.sum("size").over(Window.partitionBy("source").orderBy("key")))
+    carried = totals.select(
+        F.col("source").alias("of"), F.col("key").alias("of_part"), (F.col("running") - F.col("size")).alias("carried")
+    )
+    within = F.sum("size").over(Window.partitionBy("source", "part").orderBy("key"))
     return (
-        df.withColumn("within", F.sum(value).over(within))
-        .join(sums.withColumnsRenamed(names), same)
+        queue.withColumn("within", within)
+        .join(carried, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
         .withColumn("running", F.col("within") + F.col("carried"))
-        .drop("within", "carried", *names.values())
+        .drop("within", "carried", "of", "of_part")
     )
 
 
@@ -115,7 +125,11 @@ def _within_budget(sent: DataFrame, budget: float, slice_rows: int) -> DataFrame
 
 
 def plan_mix(
-    sized: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, slice_rows: int = SLICE_ROWS
+    sized: DataFrame,
+    weights=WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+    slice_rows: int = SLICE_ROWS,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """What to send of each source, from a stored table of ``source``, ``size`` and ``key``.
 
@@ -129,11 +143,11 @@ def plan_mix(
         "mix-targets",
     )
     largest = sized.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    parts = 1 << max(0, (largest // slice_rows).bit_length())
+    bits = (largest // slice_rows).bit_length()
     # High bits of the key, so that parts follow the order of the queue.
-    part = F.floor((F.col("key") / 2.0**64 + 0.5) * parts)
+    part = F.shiftright("key", 64 - bits) if bits else F.lit(0).cast("long")
     queue = sized.groupBy("source", "key").agg(F.sum("size").alias("size")).withColumn("part", part)
-    queue = _running(queue, ["source"], "part", ["key"], "size")
+    queue = _running(queue, bits, block_bits)
     sources_again = sources.withColumnRenamed("source", "of")
     sent = (
         queue.join(sources_again, F.col("source").eqNullSafe(F.col("of")))
@@ -164,7 +178,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, source: Column, key: Column) -
     plan = plan.withColumnRenamed("source", "plan_source")
     copies = F.col("passes") + F.when(key <= F.col("last_key"), 1).otherwise(0)
     return (
-        docs.join(lookup(plan), source.eqNullSafe(F.col("plan_source")))
+        docs.join(plan, source.eqNullSafe(F.col("plan_source")))
         .withColumn("copies", copies)
         .drop("plan_source", "passes", "last_key")
     )

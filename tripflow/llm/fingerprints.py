@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
-from tripflow.llm.stage import lookup, staged
+from tripflow.llm.stage import staged
 from tripflow.llm.words import python_words
 
 SHINGLE_WORDS = 3
@@ -129,7 +129,7 @@ def _buckets(codes: DataFrame, most: int, blocks: int, crowded: int) -> DataFram
         for more in _agreeing([place for place in range(64) if not mask >> place & 1], 2 * most + 2, most)
     ]
     finer = F.broadcast(codes.sparkSession.createDataFrame(finer, "mask long, finer long"))
-    full = lookup(full.select("mask", "bucket"))
+    full = full.select("mask", "bucket")
     again = dealt.join(full, ["mask", "bucket"], "left_semi").join(finer, "mask")
     again = again.select(
         "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bucket")

@@ -7,7 +7,6 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +31,10 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a Parquet table and read back, so that lost executors never repeat its work."""
+    """``df`` written as a Parquet table and read back, so that lost executors never repeat its work.
+
+    Spark then knows the table's bytes and broadcasts it in joins only below its own threshold.
+    """
     path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -42,8 +44,3 @@ def discard(path: str) -> None:
     """Deletes a table that this run wrote under a ``new_path`` and needs no more."""
     system, folder = file_system(path)
     system.delete_dir(folder)
-
-
-def lookup(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """A stored table of narrow rows as a join's small side: broadcast up to ``max_rows``, else joined by shuffle."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
