@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 6
+DEPTH = 5
 ROOT_DEPTH = 3
 
 

@@ -52,14 +52,14 @@ class Batch:
         self.n_words = np.array([len(w) for w in split], np.int64)
         flat = itertools.chain.from_iterable(split)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), np.uint64, int(self.n_words.sum()))
-        self.words, self.word_text = hashes.view(np.int64), np.repeat(np.arange(len(texts)), self.n_words)
+        places = np.arange(len(texts), dtype=np.int32)
+        self.words, self.word_text = hashes.view(np.int64), np.repeat(places, self.n_words)
         bodies = [b" ".join(words) + END for words in split]
         start = END * tree.DEPTH
         stream = np.frombuffer(start + start.join(bodies), np.uint8)
         lengths = np.array([len(b) for b in bodies], np.int64)
-        self.byte_text = np.repeat(np.arange(len(texts)), lengths)
-        at = np.arange(len(self.byte_text)) + tree.DEPTH * (self.byte_text + 1)
-        self.bytes = tree.gram_keys(stream, at)
+        self.byte_text = np.repeat(places, lengths)
+        self.bytes = tree.gram_keys(stream, np.arange(len(self.byte_text)) + tree.DEPTH * (self.byte_text + 1))
 
 
 class Tally:
@@ -107,6 +107,7 @@ def _counts(docs: DataFrame) -> DataFrame:
             learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
             tallies[WORD].add(made.words, learn[made.word_text])
             tallies[BYTE].add(made.bytes, learn[made.byte_text])
+            del made
             if sum(t.merge() for t in tallies.values()) > HELD_KEYS:
                 yield from flush()
         yield from flush()
