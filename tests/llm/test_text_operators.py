@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -25,6 +26,7 @@ from tripflow.llm import (
     token_store,
     toxicity,
 )
+from tripflow.llm.key_table import KeyTable
 from tripflow.llm.perfect_hash import PerfectHash
 from tripflow.llm.stage import new_path
 
@@ -110,6 +112,20 @@ def test_language_model(docs, texts, monkeypatch):
     assert again == pytest.approx({i: row[-1] for i, row in found.items()})
 
 
+def test_key_tables_are_sent_apart_from_the_function(docs, monkeypatch):
+    sent, whole = [], type(docs).mapInArrow
+
+    def noted(df, run, schema):
+        sent.append(len(cloudpickle.dumps(run)))
+        return whole(df, run, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noted)
+    table = KeyTable(np.arange(100_000), np.ones(100_000))
+    found = language_model._looked_up(docs, table, table)
+    assert found.filter("key IS NULL").count() == docs.count()
+    assert len(sent) == 1 and sent[0] < 100_000
+
+
 def test_context_tree_is_a_distribution():
     rng = np.random.default_rng(1)
     stream = rng.integers(97, 100, 400, dtype=np.uint8)

@@ -157,8 +157,12 @@ def _looked_up(docs: DataFrame, words: KeyTable, grams: KeyTable) -> DataFrame:
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {doc_kind}, n_words long, n_known long, base double, score double, kind byte, key long, n long"
     names = [part.split()[0] for part in schema.split(", ")]
+    # As broadcast variables the tables are read straight into place; inside the function, each
+    # Python worker would hold them twice, packed and unpacked.
+    sent_words, sent_grams = map(docs.sparkSession.sparkContext.broadcast, (words, grams))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, grams = sent_words.value, sent_grams.value
         row = TaskContext.get().partitionId() << 40
         for batch in by_text(batches):
             made, n = Batch(batch.column("text").to_pylist()), batch.num_rows
