@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripflow.llm import extendible_sharding, fair_mixing, fingerprints, preference_quality, toxicity
 from tripflow.llm.components import components
+from tripflow.llm.logistic import fit_logistic
 
 SCHEMA = "doc_id long, text string, source string, path string, size string"
 
@@ -181,6 +184,35 @@ def test_quality_on_held_out_rows(spark):
     assert preference_quality.quality_scores(docs.limit(0), labels, held_out).count() == 0
 
 
+def test_quality_is_learned_from_all_labelled_rows(spark):
+    """Made-up texts; the only bad ones come last in the order of hashed ids."""
+    rank = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = spark.range(20_300).withColumnRenamed("id", "doc_id").withColumn("quality", (rank <= 20_000).cast("int"))
+    docs = rows.withColumn("text", F.when(F.col("quality") == 1, "ab cd ef").otherwise("ab### cd### ef###"))
+    scores = preference_quality.quality_scores(docs, rows, F.lit(False)).join(rows, "doc_id")
+    right = (F.col("score") >= preference_quality.AT_THRESHOLD) == (F.col("quality") == 1)
+    assert scores.filter(right).count() == 20_300
+
+
+def test_quality_weights_match_a_fit_over_all_pairs(spark, monkeypatch):
+    x = np.random.default_rng(2).random((150, len(preference_quality.FEATURES))).astype(np.float32)
+    good = x[:, 0] + x[:, 1] > 0.6
+    rows = [(i, bool(g), row.tolist()) for i, (g, row) in enumerate(zip(good, x))]
+    labelled = spark.createDataFrame(rows, "doc_id long, good boolean, features array<float>")
+    n_good, n_bad = int(good.sum()), int((~good).sum())
+    assert n_bad < n_good
+    model = preference_quality.fit_quality(labelled, n_good, n_bad)
+    cut = model.cut(pa.array(x.ravel())).astype(float)
+    pairs = (cut[good][:, None] - cut[~good][None, :]).reshape(-1, cut.shape[1])
+    expected = fit_logistic(pairs, np.ones(len(pairs)), penalty=n_good / preference_quality.PAIRS_PER_ROW)
+    assert model.weights == pytest.approx(expected, abs=1e-3)
+    # In smaller blocks, each good document is still in one, and each block has bad ones.
+    monkeypatch.setattr(preference_quality, "BLOCK_ROWS", 10)
+    blocks = preference_quality._blocks(labelled, n_good, n_bad).collect()
+    assert len(blocks) > 5 and all(b["worse"] for b in blocks)
+    assert sorted(v for b in blocks for v in b["better"]) == sorted(x[good].ravel().tolist())
+
+
 def test_toxicity_on_held_out_rows(spark):
     docs, labels = _labelled(spark, "toxic")
     held_out = F.col("doc_id") % 4 == 1

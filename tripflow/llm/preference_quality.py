@@ -6,7 +6,11 @@ difference of strengths is the probability of the preference.  The strength at t
 quantile that bad documents make up among the labelled rows becomes the threshold.
 
 Features are measured on whole texts, then cut into ranges at quantiles of the
-labelled sample, so that the sum can follow thresholds and not only slopes.
+labelled rows, so that the sum can follow thresholds and not only slopes.
+
+All labelled rows are learned from.  They are dealt into blocks, in which every good
+document is preferred to every bad one; tasks add up what the blocks say about the
+weights, and only these sums, whose size does not grow with the rows, are collected.
 
 Defined results: null and blank texts have features of zero and get a score; without
 labels of both kinds every document scores the share of good labels, or 1 if there
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.logistic import SAMPLE_ROWS, fit_logistic, labelled_sample, sigmoid
+from tripflow.llm.logistic import known_labels, newton, sigmoid
 from tripflow.llm.stage import staged
 
 FEATURES = (
@@ -33,8 +37,12 @@ FEATURES = (
 #: Score that a document at the threshold gets.
 AT_THRESHOLD = 0.7
 RANGES = 12
-#: Preferences drawn for each labelled document of the rarer kind.
+#: Weight in the fit of all preferences that a labelled document of the rarer kind is in.
 PAIRS_PER_ROW = 8
+#: Documents of the commoner kind in a block, and the least of the rarer kind, on average.
+BLOCK_ROWS, RARE_ROWS = 1024, 32
+#: Blocks that a task adds up.
+TASK_BLOCKS = 64
 
 _KINDS = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -83,54 +91,116 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 
 class QualityModel:
-    """Strengths by range of each feature, fitted on preferences."""
-
-    def __init__(self, x: np.ndarray, good: np.ndarray, seed: int = 7):
-        x = x.reshape(-1, len(FEATURES))
-        self.constant = None
-        if good.all() or not good.any():
-            self.constant = 1.0 if good.all() else 0.0
-            return
-        inner = np.linspace(0, 1, RANGES + 1)[1:-1]
-        # Bad documents are rare, so their quantiles are needed to cut where they begin.
-        self.edges = [
-            np.unique(np.concatenate([np.quantile(x[good == kind, j], inner) for kind in (False, True)]))
-            for j in range(x.shape[1])
-        ]
-        cut = self._cut(x)
-        rng = np.random.default_rng(seed)
-        draws = PAIRS_PER_ROW * min(good.sum(), (~good).sum())
-        better, worse = (rng.choice(np.flatnonzero(rows), draws) for rows in (good, ~good))
-        self.weights = fit_logistic(cut[better] - cut[worse], np.ones(draws))
-        self.threshold = float(np.quantile(cut @ self.weights, 1 - good.mean()))
-
-    def _cut(self, x: np.ndarray) -> np.ndarray:
-        """One column per edge: whether the feature reaches it."""
+    """Strengths by range of each feature; a document at the threshold scores ``AT_THRESHOLD``."""
+
+    def __init__(self, edges: list[np.ndarray]):
+        self.edges = edges
+        self.weights = np.zeros(sum(map(len, edges)))
+        self.threshold = 0.0
+
+    def cut(self, features: pa.Array) -> np.ndarray:
+        """A row per document with one column per edge: whether the feature reaches it."""
+        x = features.to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
         return np.concatenate([x[:, j : j + 1] >= edges for j, edges in enumerate(self.edges)], 1).astype(np.float32)
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """0 to 1; a document at the threshold gets ``AT_THRESHOLD``."""
-        if self.constant is not None:
-            return np.full(x.size // len(FEATURES), self.constant)
-        at = np.log(AT_THRESHOLD / (1 - AT_THRESHOLD))
-        return sigmoid(self._cut(x.reshape(-1, len(FEATURES))) @ self.weights - self.threshold + at)
+    def strengths(self, features: pa.Array) -> np.ndarray:
+        return np.round(self.cut(features) @ self.weights, 4)
+
+    def scores(self, features: pa.Array) -> np.ndarray:
+        return sigmoid(self.strengths(features) - self.threshold + np.log(AT_THRESHOLD / (1 - AT_THRESHOLD)))
+
+
+def _edges(labelled: DataFrame) -> list[np.ndarray]:
+    """Where to cut each feature: at quantiles of good and of bad documents.
+
+    Bad documents are rare, so their quantiles are needed to cut where they begin.
+    Equal values, to four decimals, are counted first, so that no task holds all rows.
+    """
+    values = labelled.select("good", F.posexplode("features").alias("feature", "value"))
+    counts = values.groupBy("good", "feature", (F.floor(F.col("value") * 10_000) / 10_000).alias("value")).count()
+    inner = [k / RANGES for k in range(1, RANGES)]
+    found = counts.groupBy("good", "feature").agg(F.percentile("value", inner, F.col("count")).alias("edges")).collect()
+    return [np.unique([e for row in found if row["feature"] == j for e in row["edges"]]) for j in range(len(FEATURES))]
+
+
+def _blocks(labelled: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """Blocks of labelled documents: the features of the good ones and of the bad ones, each in one array.
+
+    Documents of the commoner kind are in one block each, those of the rarer kind in
+    as many as are needed for every block to have some.
+    """
+    rare, common = sorted((n_good, n_bad))
+    blocks = -(-common // BLOCK_ROWS)
+    copies = min(blocks, -(-blocks * RARE_ROWS // rare))
+    turns = F.when(F.col("good") == F.lit(n_good < n_bad), copies).otherwise(1)
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    dealt = labelled.select("good", "features", first.alias("first"), F.explode(F.sequence(F.lit(0), turns - 1)).alias("turn"))
+    block = (F.col("first") + F.col("turn") * (blocks // copies)) % blocks
+    good, bad = (F.flatten(F.collect_list(F.when(kind, F.col("features")))) for kind in (F.col("good"), ~F.col("good")))
+    tasks = max(labelled.sparkSession.sparkContext.defaultParallelism, blocks // TASK_BLOCKS)
+    dealt = dealt.select(block.alias("block"), "good", "features").repartition(tasks, "block")
+    return dealt.groupBy("block").agg(good.alias("better"), bad.alias("worse")).select("better", "worse")
+
+
+def _fit(blocks: DataFrame, model: QualityModel, n_good: int, n_bad: int) -> np.ndarray:
+    """The weights under which the preferences in all blocks are likeliest."""
+    size = len(model.weights)
+    per_row = PAIRS_PER_ROW * min(n_good, n_bad) / max(n_good, n_bad)
+
+    def sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slope, curve = np.zeros(size), np.zeros((size, size))
+            for better, worse in (pair for batch in batches for pair in zip(*batch.columns)):
+                good, bad = model.cut(better.values), model.cut(worse.values)
+                weight = per_row / max(1, len(good) if n_good < n_bad else len(bad))
+                wrong = sigmoid((bad @ weights)[None, :] - (good @ weights)[:, None])
+                slope += weight * (wrong.sum(axis=0) @ bad - wrong.sum(axis=1) @ good)
+                unsure = (weight * wrong * (1 - wrong)).astype(np.float32)
+                across = good.T @ (unsure @ bad)
+                curve += (good.T * unsure.sum(axis=1)) @ good + (bad.T * unsure.sum(axis=0)) @ bad - across - across.T
+            values = np.concatenate([slope, curve.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+
+        parts = blocks.mapInArrow(run, "place long, value double")
+        table = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
+        total = table["value"].to_numpy()
+        return total[:size], total[size:].reshape(size, size)
+
+    return newton(sums, size)
+
+
+def fit_quality(labelled: DataFrame, n_good: int, n_bad: int) -> QualityModel:
+    """The model of labelled documents of both kinds: ``doc_id``, ``good`` and ``features``."""
+    model = QualityModel(_edges(labelled))
+    model.weights = _fit(staged(_blocks(labelled, n_good, n_bad), "quality-blocks"), model, n_good, n_bad)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(model.strengths(batch.column(0).flatten()))], ["strength"])
+
+    counts = labelled.select("features").mapInArrow(run, "strength double").groupBy("strength").count()
+    model.threshold = counts.agg(F.percentile("strength", n_bad / (n_good + n_bad), F.col("count"))).first()[0]
+    return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id`` and ``score`` of every document.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); rows where ``held_out`` holds are
-    never learned from.  The fit takes at most ``sample_rows`` labelled documents.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); all its rows are learned from
+    but those where ``held_out`` holds.
     """
     measured = staged(with_features(docs), "quality-features")
-    sample = F.broadcast(labelled_sample(labels, "quality", held_out, sample_rows))
-    rows = measured.join(sample, F.col("doc_id") == F.col("labelled_id")).select("label", "features").toPandas()
-    x = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
-    model = QualityModel(x, rows["label"].to_numpy() == 1)
+    known = known_labels(labels, "quality", held_out)
+    labelled = measured.join(known, F.col("doc_id") == F.col("labelled_id"))
+    labelled = staged(labelled.select("doc_id", (F.col("label") == 1).alias("good"), "features"), "quality-labelled")
+    n_good, n_rows = labelled.agg(F.count_if("good"), F.count("*")).first()
+    if n_good in (0, n_rows):
+        return measured.select("doc_id", F.lit(1.0 if n_good == n_rows else 0.0).alias("score"))
+    model = fit_quality(labelled, n_good, n_rows - n_good)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score(batch.column(1).flatten().to_numpy())
+            scores = model.scores(batch.column(1).flatten())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
